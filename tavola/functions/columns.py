@@ -108,6 +108,11 @@ def trip_pay(distance: str | Column, per_km: float) -> Column:
     return F.round(col(distance).cast("decimal(28,10)") * rate, 2)
 
 
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def iso_weekday(ts: str | Column) -> Column:
     """ISO day of week: Monday 1 to Sunday 7."""
     return (F.weekday(col(ts)) + 1).cast("int")
