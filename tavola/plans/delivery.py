@@ -21,11 +21,9 @@ from tavola.plans.sql_fragments import with_cleaned
 from tavola.sources.tables import Tables
 
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def _epoch_micros(ts: str | F.Column) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, C.col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, C.col(ts))
 
 
 def order_rollup(items: DataFrame) -> DataFrame:
