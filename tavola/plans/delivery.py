@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
-from tavola.operators.cleaning import delivered
+from tavola.operators.cleaning import clean_trips, delivered
 from tavola.plans.sql_fragments import with_cleaned
 from tavola.sources.tables import Tables
 
@@ -495,7 +495,12 @@ def rating_distribution_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cancellation_reasons_job(spark: SparkSession, base: str) -> DataFrame:
-    return cancellation_reasons(Tables(spark, base).trips)
+    # Re-sent rows are exact copies, so filtering raw rows before the
+    # one-row-per-order step is equivalent and lets Parquet skip the rest.
+    raw = Tables(spark, base).runner_orders
+    reason = F.col("cancellation")
+    given = reason.isNotNull() & (reason != "") & (reason != "null")
+    return cancellation_reasons(clean_trips(raw.where(given)))
 
 
 def delivery_customer_summary_job(spark: SparkSession, base: str) -> DataFrame:
