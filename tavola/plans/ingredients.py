@@ -2,12 +2,11 @@
 
 Topping lists are comma-separated id texts; :func:`tavola.functions.columns.id_list`
 parses them (non-integer entries fail the job).  The catalogue tables
-(names, recipes, toppings) are small and broadcast; the pizza-level work is
-done once per distinct *configuration* ``(pizza_id, exclusions, extras)``:
-labels and ingredient bags depend only on it, there are far fewer
-configurations than pizzas, and a count per configuration carries the
-weight for totals.  Per-pizza outputs join the configuration results back
-to the pizzas with a null-safe equi-join.
+(names, recipes, toppings) are small and broadcast.  Pizza-level work is
+split by what it depends on: a label's parts depend on one list text each,
+an ingredient bag on (recipe minus exclusions) and on the extras text.  Each
+part is worked out once per distinct key - far fewer keys than pizzas - and
+totals carry a pizza count per key as weight.
 """
 
 from __future__ import annotations
@@ -20,24 +19,6 @@ from tavola.operators.cleaning import delivered
 from tavola.plans.sql_fragments import ITEMS_CTE, TRIPS_CTE, with_cleaned
 from tavola.sources.tables import Tables
 
-CONFIG = ("pizza_id", "exclusions", "extras")
-
-
-def _join_config(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on the configuration columns, NULL lists matching NULL lists."""
-    r = right.select(
-        *[F.col(c).alias(f"__{c}") for c in CONFIG],
-        *[c for c in right.columns if c not in CONFIG],
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in CONFIG]
-    return left.join(r, cond, how).drop(*[f"__{c}" for c in CONFIG])
-
-
-def configurations(items: DataFrame, *extra_keys: str) -> DataFrame:
-    """Distinct configurations (plus ``extra_keys``) with the number of pizzas having each."""
-    return items.groupBy(*CONFIG, *extra_keys).agg(F.count(F.lit(1)).alias("pizzas"))
-
-
 def recipe_sets(recipes: DataFrame) -> DataFrame:
     """One row per pizza_id: the distinct topping ids of all its recipe rows."""
     return recipes.groupBy("pizza_id").agg(
@@ -45,16 +26,6 @@ def recipe_sets(recipes: DataFrame) -> DataFrame:
     )
 
 
-def ingredient_bag(configs: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Adds ``bag``: (recipe set minus excluded ids) plus every extra entry."""
-    empty = F.array().cast("array<bigint>")
-    bag = F.concat(
-        F.array_except(F.coalesce(F.col("recipe"), empty), C.id_list("exclusions")),
-        C.id_list("extras"),
-    )
-    return configs.join(recipe_sets(recipes), "pizza_id", "left").withColumn("bag", bag).drop("recipe")
-
-
 def recipe_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One row per recipe entry whose pizza and topping are both known."""
     return (
@@ -171,42 +142,36 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY kind ORDER BY times DESC, toppin
 SELECT kind, CAST(position AS INTEGER) AS position, topping_name, times FROM r WHERE position <= 5"""
 
 
-def _config_label_lists(configs: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per configuration: names of distinct known excluded / extra ids, in id order."""
-    key = [F.col(c) for c in CONFIG]
-    entries = configs.select(
-        *key, F.lit("x").alias("kind"), F.explode(F.array_distinct(C.id_list("exclusions"))).alias("topping_id")
-    ).unionByName(
-        configs.select(
-            *key, F.lit("e").alias("kind"), F.explode(F.array_distinct(C.id_list("extras"))).alias("topping_id")
-        )
-    )
+def names_per_list(items: DataFrame, toppings: DataFrame, column: str, alias: str) -> DataFrame:
+    """Per distinct list text in ``column``: names of its distinct known ids in id order."""
+    texts = items.where(F.col(column).isNotNull()).select(column).distinct()
     return (
-        entries.join(toppings, "topping_id", "inner")
-        .groupBy(*CONFIG)
-        .agg(
-            F.expr("listagg(CASE WHEN kind = 'x' THEN topping_name END, ',') "
-                   "WITHIN GROUP (ORDER BY topping_id)").alias("excluded"),
-            F.expr("listagg(CASE WHEN kind = 'e' THEN topping_name END, ',') "
-                   "WITHIN GROUP (ORDER BY topping_id)").alias("added"),
-        )
+        texts.select(column, F.explode(F.array_distinct(C.id_list(column))).alias("topping_id"))
+        .join(toppings, "topping_id", "inner")
+        .groupBy(column)
+        .agg(F.expr("listagg(topping_name, ',') WITHIN GROUP (ORDER BY topping_id)").alias(alias))
     )
 
 
 def item_labels(items: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """'Name[ - Exclude a,b][ - Extra c,d]' for every pizza whose pizza_id is named."""
-    configs = items.select(*CONFIG).distinct()
-    lists = _config_label_lists(configs, toppings)
+    """'Name[ - Exclude a,b][ - Extra c,d]' for every pizza whose pizza_id is named.
+
+    The exclusion part depends only on the exclusions text and the extra part
+    only on the extras text, so each is worked out once per distinct text
+    (a small lookup the planner can broadcast) and joined to the pizzas.
+    """
     label = F.concat_ws(
         "",
         F.col("pizza_name"),
         F.when(F.col("excluded").isNotNull(), F.concat(F.lit(" - Exclude "), F.col("excluded"))),
         F.when(F.col("added").isNotNull(), F.concat(F.lit(" - Extra "), F.col("added"))),
     )
-    labels = _join_config(configs.join(names, "pizza_id", "inner"), lists, "left").select(
-        *CONFIG, label.alias("order_string")
+    return (
+        items.join(names, "pizza_id", "inner")
+        .join(names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", "left")
+        .join(names_per_list(items, toppings, "extras", "added"), "extras", "left")
+        .select("order_id", "customer_id", label.alias("order_string"))
     )
-    return _join_config(items, labels).select("order_id", "customer_id", "order_string")
 
 
 def _item_ids_cte() -> str:
@@ -226,33 +191,75 @@ SELECT ii.order_id, ii.customer_id,
 FROM ii JOIN pizza_names n ON ii.pizza_id = n.pizza_id LEFT JOIN l ON ii.item_id = l.item_id"""
 
 
-def _named_bag_counts(bags: DataFrame, toppings: DataFrame, keys: list[str]) -> DataFrame:
-    """Explode the bag, keep known toppings, count entries per (keys, topping_name)."""
+def _remaining_names(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per distinct (pizza_id, exclusions): names of the recipe ids left after exclusions."""
+    pairs = items.select("pizza_id", "exclusions").distinct()
     return (
-        bags.select(*keys, F.explode("bag").alias("topping_id"))
+        ingredient_bag_recipe_part(pairs, recipes)
+        .select("pizza_id", "exclusions", F.explode("remaining").alias("topping_id"))
         .join(toppings, "topping_id", "inner")
-        .groupBy(*keys, "topping_name")
-        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("pizza_id", "exclusions")
+        .agg(F.collect_list("topping_name").alias("base_names"))
+    )
+
+
+def _extra_names(items: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per distinct extras text: the name of every known entry, repeats kept."""
+    texts = items.where(F.col("extras").isNotNull()).select("extras").distinct()
+    return (
+        texts.select("extras", F.explode(C.id_list("extras")).alias("topping_id"))
+        .join(toppings, "topping_id", "inner")
+        .groupBy("extras")
+        .agg(F.collect_list("topping_name").alias("extra_names"))
+    )
+
+
+def _count_labels(bag: F.Column) -> F.Column:
+    """'name' or 'cxname' for each distinct name in ``bag``, sorted and joined with ','."""
+    labels = F.transform(
+        F.array_distinct(bag),
+        lambda n: F.when(
+            F.size(F.filter(bag, lambda x: x == n)) > 1,
+            F.concat(F.size(F.filter(bag, lambda x: x == n)).cast("string"), F.lit("x"), n),
+        ).otherwise(n),
     )
+    return F.array_join(F.array_sort(labels), ",")
 
 
 def item_ingredient_lists(
     items: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame
 ) -> DataFrame:
-    """'Name - 2xa,b,c' per named pizza with a non-empty bag; labels in code-point order."""
-    configs = items.select(*CONFIG).distinct().join(names, "pizza_id", "inner")
-    bags = ingredient_bag(configs, recipes)
-    counts = _named_bag_counts(bags, toppings, [*CONFIG, "pizza_name"])
-    label = F.when(F.col("c") > 1, F.concat(F.col("c").cast("string"), F.lit("x"), F.col("topping_name"))).otherwise(
-        F.col("topping_name")
-    )
+    """'Name - 2xa,b,c' per named pizza with a non-empty bag; labels in code-point order.
+
+    A bag's names come from two small lookups - recipe minus exclusions per
+    (pizza_id, exclusions), extras per extras text.  Counting and labelling
+    happen inside each row of the distinct (pizza_id, exclusions, extras)
+    configurations, and the finished lists are joined back to the pizzas.
+    """
+    empty = F.array().cast("array<string>")
+    base = _remaining_names(items, recipes, toppings)
+    configs = items.select("pizza_id", "exclusions", "extras").distinct()
+    bag = F.concat(F.coalesce("base_names", empty), F.coalesce("extra_names", empty))
     lists = (
-        counts.withColumn("label", label)
-        .groupBy(*CONFIG, "pizza_name")
-        .agg(F.expr("listagg(label, ',') WITHIN GROUP (ORDER BY label)").alias("labels"))
-        .select(*CONFIG, F.concat(F.col("pizza_name"), F.lit(" - "), F.col("labels")).alias("ingredient_list"))
+        _join_null_safe(configs.join(names, "pizza_id", "inner"), base, ["pizza_id", "exclusions"])
+        .join(_extra_names(items, toppings), "extras", "left")
+        .withColumn("bag", bag)
+        .where(F.size("bag") > 0)
+        .select(
+            "pizza_id", "exclusions", "extras",
+            F.concat(F.col("pizza_name"), F.lit(" - "), _count_labels(F.col("bag"))).alias("ingredient_list"),
+        )
+    )
+    return _join_null_safe(items, lists, ["pizza_id", "exclusions", "extras"], "inner").select(
+        "order_id", "customer_id", "ingredient_list"
     )
-    return _join_config(items, lists).select("order_id", "customer_id", "ingredient_list")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL (list texts are often NULL)."""
+    r = right.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return left.join(r, cond, how).drop(*[f"__{k}" for k in keys])
 
 
 def _bag_sql(source: str) -> str:
@@ -280,14 +287,41 @@ def _delivered_items(items: DataFrame, trips: DataFrame) -> DataFrame:
     return items.join(delivered(trips).select("order_id"), "order_id", "left_semi")
 
 
-def ingredient_usage(items: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Total entries of each topping name over the bags of delivered pizzas."""
-    bags = ingredient_bag(configurations(_delivered_items(items, trips)), recipes)
+def _usage_entries(pizzas: DataFrame, recipes: DataFrame, toppings: DataFrame, keys: list[str]) -> DataFrame:
+    """Bag entries per ``keys`` and topping name, weighted by pizza counts.
+
+    A bag is (recipe set - excluded ids) plus every extra, so its two parts
+    are counted separately: the recipe part per (pizza_id, exclusions) and
+    the extras part per extras text - both far fewer than pizzas.
+    """
+    base = ingredient_bag_recipe_part(
+        pizzas.groupBy(*keys, "pizza_id", "exclusions").agg(F.count(F.lit(1)).alias("pizzas")), recipes
+    ).select(*keys, "pizzas", F.explode("remaining").alias("topping_id"))
+    added = (
+        pizzas.where(F.col("extras").isNotNull())
+        .groupBy(*keys, "extras")
+        .agg(F.count(F.lit(1)).alias("pizzas"))
+        .select(*keys, "pizzas", F.explode(C.id_list("extras")).alias("topping_id"))
+    )
     return (
-        bags.select("pizzas", F.explode("bag").alias("topping_id"))
+        base.unionByName(added)
         .join(toppings, "topping_id", "inner")
-        .groupBy(F.col("topping_name").alias("ingredient_name"))
-        .agg(F.sum("pizzas").alias("ingredient_usage_count"))
+        .groupBy(*keys, "topping_name")
+        .agg(F.sum("pizzas").alias("entries"))
+    )
+
+
+def ingredient_bag_recipe_part(groups: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Adds ``remaining``: the pizza's recipe set minus its excluded ids."""
+    empty = F.array().cast("array<bigint>")
+    remaining = F.array_except(F.coalesce(F.col("recipe"), empty), C.id_list("exclusions"))
+    return groups.join(recipe_sets(recipes), "pizza_id", "left").withColumn("remaining", remaining).drop("recipe")
+
+
+def ingredient_usage(items: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Total entries of each topping name over the bags of delivered pizzas."""
+    return _usage_entries(_delivered_items(items, trips), recipes, toppings, []).select(
+        F.col("topping_name").alias("ingredient_name"), F.col("entries").alias("ingredient_usage_count")
     )
 
 
@@ -303,12 +337,8 @@ def ingredient_demand_by_day(
 ) -> DataFrame:
     """Ingredient entries over delivered pizzas per order day."""
     dated = _delivered_items(items, trips).withColumn("order_date", F.to_date("order_time"))
-    bags = ingredient_bag(configurations(dated, "order_date"), recipes)
-    return (
-        bags.select("order_date", "pizzas", F.explode("bag").alias("topping_id"))
-        .join(toppings, "topping_id", "inner")
-        .groupBy("order_date", F.col("topping_name").alias("ingredient_name"))
-        .agg(F.sum("pizzas").alias("usage"))
+    return _usage_entries(dated, recipes, toppings, ["order_date"]).select(
+        "order_date", F.col("topping_name").alias("ingredient_name"), F.col("entries").alias("usage")
     )
 
 
