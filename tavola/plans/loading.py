@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,10 +61,19 @@ def write_items(customer_orders: DataFrame, table_root: str) -> DataFrame:
 
 
 def write_trips(runner_orders: DataFrame, table_root: str, keep_fraction: bool = False) -> DataFrame:
-    """Write trips and their quarantine of unreadable raw rows; return trips as read back."""
+    """Write trips and their quarantine of unreadable raw rows; return trips as read back.
+
+    The one-row-per-order input is computed once and kept (memory, spilling
+    to disk) for both writes; a lost executor's blocks are recomputed from
+    the source files.
+    """
     spark = runner_orders.sparkSession
-    store.write_snapshot(trip_quarantine(runner_orders, keep_fraction), f"{table_root}/trip_quarantine")
-    snap = store.write_snapshot(clean_trips(runner_orders, keep_fraction), f"{table_root}/trips")
+    one_per_order = runner_orders.dropDuplicates(["order_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_snapshot(trip_quarantine(one_per_order, keep_fraction), f"{table_root}/trip_quarantine")
+        snap = store.write_snapshot(clean_trips(one_per_order, keep_fraction), f"{table_root}/trips")
+    finally:
+        one_per_order.unpersist()
     return spark.read.schema(schemas.TRIPS).parquet(snap)
 
 
