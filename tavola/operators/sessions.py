@@ -17,39 +17,43 @@ def _gap_seconds(later: F.Column, earlier: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", earlier, later)
 
 
-def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
-    """One row per session: key, start (first ts), end (last ts), events.
+def _new_run(ts: F.Column, previous: F.Column, gap: int) -> F.Column:
+    return F.when(previous.isNull() | (_gap_seconds(ts, previous) >= gap), 1).otherwise(0)
+
+
+def session_events(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
+    """``events`` with ``session_start``: the first ``ts`` of the session each row belongs to.
 
-    Two consecutive events belong to one session when they are less than
-    ``gap_minutes`` apart; a gap of exactly ``gap_minutes`` or more starts a
-    new session.
+    Two consecutive events of a key belong to one session when they are less
+    than ``gap_minutes`` apart; a gap of exactly ``gap_minutes`` or more starts
+    a new session.
     """
     gap = gap_minutes * 60
-    day = F.to_date(F.col(ts)).alias("__day")
     local = Window.partitionBy(key, "__day").orderBy(ts)
     flagged = (
-        events.select(key, ts, day)
-        .withColumn("__prev", F.lag(ts).over(local))
-        .withColumn(
-            "__new",
-            F.when(F.col("__prev").isNull() | (_gap_seconds(F.col(ts), F.col("__prev")) >= gap), 1).otherwise(0),
-        )
-        .withColumn("__local", F.sum("__new").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+        events.withColumn("__day", F.to_date(F.col(ts)))
+        .withColumn("__new", _new_run(F.col(ts), F.lag(ts).over(local), gap))
+        .withColumn("__island", F.sum("__new").over(local.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    islands = flagged.groupBy(key, "__day", "__local").agg(
-        F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("events")
+    islands = flagged.groupBy(key, "__day", "__island").agg(
+        F.min(ts).alias("__first"), F.max(ts).alias("__last")
     )
-    across = Window.partitionBy(key).orderBy("start")
+    across = Window.partitionBy(key).orderBy("__first")
     merged = (
-        islands.withColumn("__prev_end", F.lag("end").over(across))
+        islands.withColumn("__new", _new_run(F.col("__first"), F.lag("__last").over(across), gap))
+        .withColumn("__session", F.sum("__new").over(across.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn(
-            "__new",
-            F.when(
-                F.col("__prev_end").isNull() | (_gap_seconds(F.col("start"), F.col("__prev_end")) >= gap), 1
-            ).otherwise(0),
+            "session_start",
+            F.min("__first").over(Window.partitionBy(key, "__session")),
         )
-        .withColumn("__session", F.sum("__new").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(key, "__day", "__island", "session_start")
     )
-    return merged.groupBy(key, "__session").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")
-    ).drop("__session")
+    return flagged.join(merged, [key, "__day", "__island"], "inner").drop("__day", "__island", "__new")
+
+
+def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
+    """One row per session: key, start (first ts), end (last ts), events."""
+    tagged = session_events(events.select(key, ts), key, ts, gap_minutes)
+    return tagged.groupBy(key, "session_start").agg(
+        F.max(ts).alias("end"), F.count(F.lit(1)).alias("events")
+    ).withColumnRenamed("session_start", "start")

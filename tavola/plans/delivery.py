@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.cleaning import clean_trips, delivered
+from tavola.operators.sessions import session_events
 from tavola.plans.sql_fragments import with_cleaned
 from tavola.sources.tables import Tables
 
@@ -432,6 +433,41 @@ def approx_wait_quantiles(items: DataFrame, trips: DataFrame, accuracy: int = 10
     )
 
 
+SHIFT_GAP_MINUTES = 45
+
+
+def runner_shift_report(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
+    """Per courier shift (pickups less than ``gap_minutes`` apart): deliveries, distance, mean speed.
+
+    Shifts are cut per (courier, day) and merged across midnight, so a busy
+    courier's pickups are never sorted in a single task.
+    """
+    done = delivered(trips).select("runner_id", "pickup_time", "distance", "duration")
+    moving = F.col("distance").isNotNull() & (F.col("duration") > 0)
+    return (
+        session_events(done, "runner_id", "pickup_time", gap_minutes)
+        .groupBy("runner_id", F.col("session_start").alias("shift_start"))
+        .agg(
+            F.max("pickup_time").alias("last_pickup"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.sum("distance").alias("distance_km"),
+            F.avg(F.when(moving, F.col("distance") / F.col("duration") * F.lit(60.0))).alias("avg_speed_km_h"),
+        )
+    )
+
+
+RUNNER_SHIFT_REPORT_SQL = with_cleaned("""
+, p AS (SELECT runner_id, pickup_time, distance, duration FROM trips WHERE pickup_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
+                       OR date_diff('second', LAG(pickup_time) OVER w, pickup_time) >= 2700 THEN 1 ELSE 0 END AS nw
+      FROM p WINDOW w AS (PARTITION BY runner_id ORDER BY pickup_time)),
+g AS (SELECT *, SUM(nw) OVER (PARTITION BY runner_id ORDER BY pickup_time ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT runner_id, MIN(pickup_time) AS shift_start, MAX(pickup_time) AS last_pickup, COUNT(*) AS deliveries,
+       SUM(distance) AS distance_km,
+       AVG(CASE WHEN distance IS NOT NULL AND duration > 0 THEN distance / duration * 60 END) AS avg_speed_km_h
+FROM g GROUP BY runner_id, sid""")
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -520,3 +556,7 @@ def duration_fit_job(spark: SparkSession, base: str) -> DataFrame:
 def approx_wait_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return approx_wait_quantiles(t.items, t.trips)
+
+
+def runner_shift_report_job(spark: SparkSession, base: str) -> DataFrame:
+    return runner_shift_report(Tables(spark, base).trips)

@@ -413,6 +413,41 @@ FROM l WHERE prev IS NOT NULL
 """
 
 
+CONVERSION_DAYS = 30
+
+
+def member_conversion(purchases: DataFrame, members: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+    """Per month of first purchase: buyers, those already members, and those who joined within ``days``.
+
+    A customer's first purchase is its earliest non-NULL order date; it
+    converts when its join date falls from that day to ``days`` days later.
+    conversion_pct is 100 * converted / customers.
+    """
+    first = purchases.where(F.col("order_date").isNotNull()).groupBy("customer_id").agg(
+        F.min("order_date").alias("first_visit")
+    )
+    joined = first.join(members, "customer_id", "left")
+    converted = F.col("join_date").between(F.col("first_visit"), F.date_add(F.col("first_visit"), days))
+    return joined.groupBy(F.trunc("first_visit", "month").alias("first_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("join_date") < F.col("first_visit")).alias("already_members"),
+        F.count_if(converted).alias("converted"),
+        (F.lit(100.0) * F.count_if(converted) / F.count(F.lit(1))).alias("conversion_pct"),
+    )
+
+
+MEMBER_CONVERSION_SQL = """
+WITH f AS (SELECT customer_id, MIN(order_date) AS first_visit FROM diner_purchases
+           WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', f.first_visit) AS DATE) AS first_month, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE mb.join_date < f.first_visit) AS already_members,
+       COUNT(*) FILTER (WHERE mb.join_date BETWEEN f.first_visit AND f.first_visit + 30) AS converted,
+       100.0 * COUNT(*) FILTER (WHERE mb.join_date BETWEEN f.first_visit AND f.first_visit + 30) / COUNT(*)
+         AS conversion_pct
+FROM f LEFT JOIN members mb ON f.customer_id = mb.customer_id GROUP BY 1
+"""
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -497,3 +532,8 @@ def membership_cohort_spend_job(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_intervals_job(spark: SparkSession, base: str) -> DataFrame:
     return visit_intervals(Tables(spark, base).purchases)
+
+
+def member_conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return member_conversion(t.purchases, t.members)
