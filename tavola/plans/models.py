@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.cleaning import delivered
+from tavola.sources import store
 from tavola.sources.tables import Tables
 
 TEST_SHARE_BUCKETS = 5  # one bucket in five is held out
@@ -88,7 +89,7 @@ CANCELLATION_FEATURES = [
 
 def cancellation_model(items: DataFrame, trips: DataFrame) -> DataFrame:
     """Probability that each dispatched order is cancelled, from a logistic model fit on the train split."""
-    data = cancellation_features(items, trips)
+    data = store.materialize(cancellation_features(items, trips))
     model = _pipeline(
         CANCELLATION_FEATURES,
         LogisticRegression(labelCol="cancelled", featuresCol="features", regParam=0.01, maxIter=50),
@@ -137,7 +138,7 @@ RATING_FEATURES = ["wait_minutes", "speed_km_h", "distance", "duration", "pizzas
 
 def rating_model(items: DataFrame, trips: DataFrame, ratings: DataFrame) -> DataFrame:
     """Predicted rating (1-5) per rated delivery from a linear model fit on the train split."""
-    data = rating_features(items, trips, ratings)
+    data = store.materialize(rating_features(items, trips, ratings))
     model = _pipeline(
         RATING_FEATURES, LinearRegression(labelCol="rating", featuresCol="features", regParam=0.01)
     ).fit(data.where(F.col("split") == "train"))
@@ -234,13 +235,14 @@ SEGMENT_FEATURES = ["log_spend", "log_visits", "log_items", "log_products", "top
 
 def customer_segments(purchases: DataFrame, menu: DataFrame, members: DataFrame, k: int = 4) -> DataFrame:
     """k-means segments of customers by spend, visit frequency and product mix."""
-    data = customer_features(purchases, menu, members).select(
+    features = customer_features(purchases, menu, members).select(
         "*",
         F.log1p("total_amount_spent").alias("log_spend"),
         F.log1p("number_of_visits").alias("log_visits"),
         F.log1p("items_bought").alias("log_items"),
         F.log1p("distinct_products").alias("log_products"),
     )
+    data = store.materialize(features)
     model = _pipeline(
         SEGMENT_FEATURES, KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")
     ).fit(data)

@@ -99,3 +99,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under :func:`work_root` for one run of one job."""
     root = work_root(spark)
     return f"{root}/{purpose}/run-{_new_stamp()}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Iterative consumers (model fitting) then read the stored rows instead of
+    re-running the joins behind them, and a lost executor recomputes from
+    the checkpoint files rather than from the full lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
