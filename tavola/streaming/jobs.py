@@ -122,45 +122,39 @@ _ORDER_STATE = T.StructType([
 ])
 
 
-def daily_revenue(
+def order_states(
     spark: SparkSession,
-    orders_source: str,
+    pizzas: DataFrame,
     trips_source: str,
-    names: DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Delivered pizzas and revenue per order day from two streams; return the current totals.
-
-    Pizzas and courier rows are unioned and aggregated per order_id in the
-    stream's state store (delivered flag from the trip row, the order's
-    pizzas as (day, price) pairs), so either may arrive first, days apart,
-    and re-sent trip copies change nothing.  Updated orders are stored per
-    micro-batch; the daily totals roll up the latest state of every
-    delivered order.
+    """Current state of every order from a pizza stream and the courier feed.
+
+    ``pizzas`` is a stream of (order_id, order_date, price).  Pizza and
+    courier rows are unioned and aggregated per order_id in the stream's
+    state store - ``delivered`` from the trip row (NULL until one arrives),
+    ``pizzas`` as (day, price) pairs - so either side may arrive first, days
+    apart, and re-sent trip copies change nothing.  Updated orders are stored
+    per micro-batch; the result is the latest state of every order.
     """
-    pizzas = (
-        clean_order_items(_stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files))
-        .join(names, "pizza_id", "inner")
-        .select(
-            "order_id",
-            F.lit(False).alias("is_trip"),
-            F.lit(None).cast("boolean").alias("delivered"),
-            F.to_date("order_time").alias("order_date"),
-            C.price_of("pizza_name", PRICES).alias("price"),
-        )
+    pizza_rows = pizzas.select(
+        "order_id",
+        F.lit(False).alias("is_trip"),
+        F.lit(None).cast("boolean").alias("delivered"),
+        "order_date",
+        "price",
     )
     pickup = F.when(F.col("pickup_time") != "null", F.col("pickup_time"))
-    trips = _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files).select(
+    trip_rows = _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files).select(
         "order_id",
         F.lit(True).alias("is_trip"),
         C.parse_pickup(pickup).isNotNull().alias("delivered"),
         F.lit(None).cast("date").alias("order_date"),
         F.lit(None).cast("bigint").alias("price"),
     )
-    events = pizzas.unionByName(trips)
-    per_order = events.groupBy("order_id").agg(
+    per_order = pizza_rows.unionByName(trip_rows).groupBy("order_id").agg(
         F.max(F.when(F.col("is_trip"), F.col("delivered"))).alias("delivered"),
         F.collect_list(F.when(~F.col("is_trip"), F.struct("order_date", "price"))).alias("pizzas"),
     )
@@ -170,7 +164,26 @@ def daily_revenue(
         .foreachBatch(runtime.batch_writer(out_dir))
     )
     runtime.run_until_caught_up(writer)
-    orders = runtime.latest_by_key(spark, out_dir, ["order_id"], ["delivered", "pizzas"], _ORDER_STATE)
+    return runtime.latest_by_key(spark, out_dir, ["order_id"], ["delivered", "pizzas"], _ORDER_STATE)
+
+
+def daily_revenue(
+    spark: SparkSession,
+    orders_source: str,
+    trips_source: str,
+    names: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Delivered pizzas and revenue per order day from two streams; return the current totals."""
+    pizzas = (
+        clean_order_items(_stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files))
+        .join(names, "pizza_id", "inner")
+        .select("order_id", F.to_date("order_time").alias("order_date"),
+                C.price_of("pizza_name", PRICES).alias("price"))
+    )
+    orders = order_states(spark, pizzas, trips_source, out_dir, checkpoint, max_files)
     return (
         orders.where(F.col("delivered"))
         .select(F.explode("pizzas").alias("p"))
@@ -182,6 +195,31 @@ def daily_revenue(
     )
 
 
+def cancellation_rate(
+    spark: SparkSession,
+    orders_source: str,
+    trips_source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Dispatched and cancelled orders per order day (earliest day of the order's pizzas)."""
+    pizzas = _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files).select(
+        "order_id", F.to_date("order_time").alias("order_date"), F.lit(None).cast("bigint").alias("price")
+    )
+    orders = order_states(spark, pizzas, trips_source, out_dir, checkpoint, max_files)
+    cancelled = F.count_if(~F.col("delivered"))
+    return (
+        orders.where(F.col("delivered").isNotNull() & (F.size("pizzas") > 0))
+        .groupBy(F.array_min(F.col("pizzas.order_date")).alias("order_date"))
+        .agg(
+            F.count(F.lit(1)).alias("dispatched_orders"),
+            cancelled.alias("cancelled_orders"),
+            (F.lit(100.0) * cancelled / F.count(F.lit(1))).alias("cancel_pct"),
+        )
+    )
+
+
 def runner_shifts(
     spark: SparkSession, source: str, pickups_dir: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
@@ -252,6 +290,17 @@ def stream_daily_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stream_cancellation_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    run = store.new_run_dir(spark, "stream_cancellation_rate")
+    return cancellation_rate(
+        spark,
+        runtime.source_path(spark, base, "customer_orders"),
+        runtime.source_path(spark, base, "runner_orders"),
+        f"{run}/orders",
+        f"{run}/checkpoint",
+    )
+
+
 def stream_runner_shifts_job(spark: SparkSession, base: str) -> DataFrame:
     run = store.new_run_dir(spark, "stream_runner_shifts")
     return runner_shifts(
@@ -284,3 +333,9 @@ f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
 g AS (SELECT *, SUM(nw) OVER (PARTITION BY runner_id ORDER BY pickup_time ROWS UNBOUNDED PRECEDING) AS sid FROM f)
 SELECT runner_id, MIN(pickup_time) AS shift_start, MAX(pickup_time) AS last_pickup, COUNT(*) AS deliveries
 FROM g GROUP BY runner_id, sid""")
+STREAM_CANCELLATION_RATE_SQL = with_cleaned("""
+, o AS (SELECT order_id, MIN(CAST(order_time AS DATE)) AS order_date FROM customer_orders GROUP BY 1)
+SELECT o.order_date, COUNT(*) AS dispatched_orders,
+       COUNT(*) FILTER (WHERE t.pickup_time IS NULL) AS cancelled_orders,
+       100.0 * COUNT(*) FILTER (WHERE t.pickup_time IS NULL) / COUNT(*) AS cancel_pct
+FROM o JOIN trips t ON o.order_id = t.order_id GROUP BY 1""")

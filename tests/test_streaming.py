@@ -114,3 +114,15 @@ def test_runner_shifts_match_sql(spark, small):
         out = jobs.runner_shifts(spark, _staged(parts, upto), f"{run}/pickups", f"{run}/ck", max_files=1)
     expected = duck_over(small).execute(jobs.STREAM_RUNNER_SHIFTS_SQL).fetchall()
     assert as_bag(out.collect()) == as_bag(expected)
+
+
+def test_cancellation_rate_with_trips_ahead_and_behind(spark, small):
+    orders = _split(small, "customer_orders", 3)
+    trips = _split(small, "runner_orders", 3)
+    run = tempfile.mkdtemp(prefix="tavola-cancel-")
+    for o, t in ((2, 1), (2, 3), (3, 3)):
+        out = jobs.cancellation_rate(
+            spark, _staged(orders, o), _staged(trips, t), f"{run}/orders", f"{run}/ck", max_files=1
+        )
+    expected = duck_over(small).execute(jobs.STREAM_CANCELLATION_RATE_SQL).fetchall()
+    assert as_bag(out.collect()) == as_bag(expected)
