@@ -83,6 +83,7 @@ def hourly_volume(
         .foreachBatch(runtime.batch_writer(out_dir))
     )
     runtime.run_until_caught_up(writer)
+    runtime.compact_if_needed(spark, out_dir, ["window_start"], ["window_end", "pizzas_ordered"], additive=False)
     return runtime.latest_by_key(spark, out_dir, ["window_start"], ["window_end", "pizzas_ordered"], _HOURLY)
 
 
@@ -107,6 +108,7 @@ def loyalty_points(
         .foreachBatch(runtime.batch_writer(out_dir))
     )
     runtime.run_until_caught_up(writer)
+    runtime.compact_if_needed(spark, out_dir, ["customer_id"], ["total_points"], additive=False)
     return runtime.latest_by_key(spark, out_dir, ["customer_id"], ["total_points"], _POINTS)
 
 
@@ -164,6 +166,7 @@ def order_states(
         .foreachBatch(runtime.batch_writer(out_dir))
     )
     runtime.run_until_caught_up(writer)
+    runtime.compact_if_needed(spark, out_dir, ["order_id"], ["delivered", "pizzas"], additive=False)
     return runtime.latest_by_key(spark, out_dir, ["order_id"], ["delivered", "pizzas"], _ORDER_STATE)
 
 

@@ -1,4 +1,10 @@
-"""Running stream queries and keeping their results durable and idempotent."""
+"""Running stream queries and keeping their results durable and idempotent.
+
+Aggregates kept current in update mode are stored one folder per
+micro-batch; the current table is the newest row per key.  Compaction
+periodically folds the batches into a base snapshot so readers do not
+re-read the whole history.
+"""
 
 from __future__ import annotations
 
@@ -55,33 +61,94 @@ def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
-    """The first committed snapshot of every batch folder under ``out_dir``."""
+def _batch_id(path: str) -> int:
+    return int(path.split("batch=")[1].split("/")[0])
+
+
+def committed_batches(spark: SparkSession, out_dir: str, after: int = -1) -> list[str]:
+    """The first committed snapshot of every batch folder under ``out_dir`` newer than ``after``."""
     fs, jpath, _ = store._fs(spark, out_dir)
     if not fs.exists(jpath):
         return []
     paths = []
     for status in fs.listStatus(jpath):
-        if status.isDirectory() and status.getPath().getName().startswith("batch="):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and int(name[len("batch="):]) > after:
             snaps = store.committed_snapshots(spark, status.getPath().toString())
             if snaps:
                 paths.append(snaps[0])
     return sorted(paths)
 
 
+def _base(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
+    """Newest committed compacted base under ``out_dir`` and the last batch folded into it."""
+    snaps = store.committed_snapshots(spark, f"{out_dir}/base")
+    if not snaps:
+        return None, -1
+    newest = snaps[-1]
+    return newest, int(spark.read.parquet(newest).agg(F.max("__upto")).first()[0])
+
+
+def _current_rows(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    base, upto = _base(spark, out_dir)
+    paths = committed_batches(spark, out_dir, after=upto)
+    parts = [spark.read.parquet(p) for p in paths]
+    if base is not None:
+        parts.insert(0, spark.read.parquet(base).drop("__upto"))
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
 def latest_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], schema) -> DataFrame:
     """Current value of every key: the row from the newest batch that updated it."""
-    paths = committed_batches(spark, out_dir)
-    if not paths:
+    rows = _current_rows(spark, out_dir)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(*paths)
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
 def sum_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], sums: Sequence[str], schema) -> DataFrame:
     """Totals per key over additive per-batch deltas."""
-    paths = committed_batches(spark, out_dir)
-    if not paths:
+    rows = _current_rows(spark, out_dir)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths).groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+    return rows.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+
+
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], additive: bool) -> None:
+    """Fold every committed batch into a new base snapshot that readers start from.
+
+    Batch folders are left in place; readers skip those already folded.  The
+    folded rows keep a batch id no older than the batches they replace, so a
+    later batch still wins for the keys it updates.
+    """
+    base, upto = _base(spark, out_dir)
+    newer = committed_batches(spark, out_dir, after=upto)
+    if not newer:
+        return
+    last = max(_batch_id(p) for p in newer)
+    if additive:
+        folded = sum_by_key(spark, out_dir, keys, values, None)
+    else:
+        folded = latest_by_key(spark, out_dir, keys, values, None)
+    folded = folded.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")).withColumn("__upto", F.lit(last))
+    store.write_snapshot(folded, f"{out_dir}/base")
+
+
+COMPACT_AFTER_BATCHES = 64
+
+
+def compact_if_needed(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], additive: bool,
+    threshold: int | None = None,
+) -> None:
+    """Compact once more than ``threshold`` (default COMPACT_AFTER_BATCHES) batches await folding."""
+    limit = COMPACT_AFTER_BATCHES if threshold is None else threshold
+    _, upto = _base(spark, out_dir)
+    if len(committed_batches(spark, out_dir, after=upto)) > limit:
+        compact(spark, out_dir, keys, values, additive)

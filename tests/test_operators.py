@@ -72,3 +72,23 @@ def test_snapshots_replace_without_deleting(spark):
     store.write_snapshot(spark.createDataFrame([(2,), (3,)], "x int"), table)
     assert sorted(r.x for r in store.read_current(spark, table).collect()) == [2, 3]
     assert len(store.committed_snapshots(spark, table)) == 2
+
+
+def test_compaction_keeps_latest_values_and_sums(spark):
+    out = tempfile.mkdtemp(prefix="tavola-compact-")
+    write = runtime.batch_writer(out)
+    schema = "k string, v bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    runtime.compact(spark, out, ["k"], ["v"], additive=False)
+    write(spark.createDataFrame([("b", 7)], schema), 2)
+    assert_same_rows(runtime.latest_by_key(spark, out, ["k"], ["v"], schema), [("a", 2), ("b", 7)])
+    runtime.compact(spark, out, ["k"], ["v"], additive=False)
+    assert_same_rows(runtime.latest_by_key(spark, out, ["k"], ["v"], schema), [("a", 2), ("b", 7)])
+
+    deltas = tempfile.mkdtemp(prefix="tavola-compact-sum-")
+    write = runtime.batch_writer(deltas)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    runtime.compact(spark, deltas, ["k"], ["v"], additive=True)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert_same_rows(runtime.sum_by_key(spark, deltas, ["k"], ["v"], schema), [("a", 3), ("b", 1)])

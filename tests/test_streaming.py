@@ -126,3 +126,16 @@ def test_cancellation_rate_with_trips_ahead_and_behind(spark, small):
         )
     expected = duck_over(small).execute(jobs.STREAM_CANCELLATION_RATE_SQL).fetchall()
     assert as_bag(out.collect()) == as_bag(expected)
+
+
+def test_hourly_volume_with_compaction_between_restarts(spark, small, monkeypatch):
+    from tavola.streaming import runtime
+
+    monkeypatch.setattr(runtime, "COMPACT_AFTER_BATCHES", 1)
+    parts = _split(small, "customer_orders", 5)
+    run = tempfile.mkdtemp(prefix="tavola-hourly-compact-")
+    for upto in (2, 4, 5):
+        out = jobs.hourly_volume(spark, _staged(parts, upto), f"{run}/updates", f"{run}/ck", max_files=1)
+    assert os.path.isdir(f"{run}/updates/base")
+    expected = duck_over(small).execute(jobs.STREAM_HOURLY_VOLUME_SQL).fetchall()
+    assert as_bag(out.collect()) == as_bag(expected)
