@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.cleaning import delivered
+from tavola.operators.joins import left_join_spreading_nulls
 from tavola.plans.sql_fragments import ITEMS_CTE, TRIPS_CTE, with_cleaned
 from tavola.sources.tables import Tables
 
@@ -158,7 +159,9 @@ def item_labels(items: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
 
     The exclusion part depends only on the exclusions text and the extra part
     only on the extras text, so each is worked out once per distinct text
-    (a small lookup the planner can broadcast) and joined to the pizzas.
+    (a small lookup the planner can broadcast) and joined to the pizzas;
+    pizzas without a list are spread over many partitions instead of all
+    landing on the NULL key.
     """
     label = F.concat_ws(
         "",
@@ -166,12 +169,14 @@ def item_labels(items: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
         F.when(F.col("excluded").isNotNull(), F.concat(F.lit(" - Exclude "), F.col("excluded"))),
         F.when(F.col("added").isNotNull(), F.concat(F.lit(" - Extra "), F.col("added"))),
     )
-    return (
-        items.join(names, "pizza_id", "inner")
-        .join(names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", "left")
-        .join(names_per_list(items, toppings, "extras", "added"), "extras", "left")
-        .select("order_id", "customer_id", label.alias("order_string"))
+    named = items.join(names, "pizza_id", "inner")
+    with_excluded = left_join_spreading_nulls(
+        named, names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", "order_id"
+    )
+    with_added = left_join_spreading_nulls(
+        with_excluded, names_per_list(items, toppings, "extras", "added"), "extras", "order_id"
     )
+    return with_added.select("order_id", "customer_id", label.alias("order_string"))
 
 
 def _item_ids_cte() -> str:
