@@ -171,10 +171,10 @@ def item_labels(items: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     )
     named = items.join(names, "pizza_id", "inner")
     with_excluded = left_join_spreading_nulls(
-        named, names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", "order_id"
+        named, names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", ["order_id"]
     )
     with_added = left_join_spreading_nulls(
-        with_excluded, names_per_list(items, toppings, "extras", "added"), "extras", "order_id"
+        with_excluded, names_per_list(items, toppings, "extras", "added"), "extras", ["order_id"]
     )
     return with_added.select("order_id", "customer_id", label.alias("order_string"))
 
@@ -245,9 +245,9 @@ def item_ingredient_lists(
     base = _remaining_names(items, recipes, toppings)
     configs = items.select("pizza_id", "exclusions", "extras").distinct()
     bag = F.concat(F.coalesce("base_names", empty), F.coalesce("extra_names", empty))
+    with_base = _join_null_safe(configs.join(names, "pizza_id", "inner"), base, ["pizza_id", "exclusions"])
     lists = (
-        _join_null_safe(configs.join(names, "pizza_id", "inner"), base, ["pizza_id", "exclusions"])
-        .join(_extra_names(items, toppings), "extras", "left")
+        left_join_spreading_nulls(with_base, _extra_names(items, toppings), "extras", ["pizza_id", "exclusions"])
         .withColumn("bag", bag)
         .where(F.size("bag") > 0)
         .select(

@@ -92,3 +92,15 @@ def test_compaction_keeps_latest_values_and_sums(spark):
     runtime.compact(spark, deltas, ["k"], ["v"], additive=True)
     write(spark.createDataFrame([("a", 2)], schema), 1)
     assert_same_rows(runtime.sum_by_key(spark, deltas, ["k"], ["v"], schema), [("a", 3), ("b", 1)])
+
+
+def test_left_join_spreading_nulls_matches_plain_left_join(spark):
+    from tavola.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame(
+        [(i, None if i % 3 else f"t{i % 2}") for i in range(30)] + [(99, "#5")], "id bigint, text string"
+    )
+    right = spark.createDataFrame([("t0", "zero"), ("t1", "one"), ("#5", "hash")], "text string, label string")
+    spread = left_join_spreading_nulls(left, right, "text", ["id"])
+    plain = left.join(right, "text", "left").select("id", "text", "label")
+    assert_same_rows(spread.select("id", "text", "label"), plain.collect())
