@@ -42,13 +42,6 @@ def id_list(c: str | Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.array().cast("array<bigint>")).otherwise(parsed)
 
 
-def id_list_or_null(c: str | Column) -> Column:
-    """Like :func:`id_list` but entries that are not integers become NULL (never fails)."""
-    c = col(c)
-    parsed = F.transform(F.split(c, ","), lambda x: F.trim(x).try_cast("bigint"))
-    return F.when(c.isNull() | (c == ""), F.array().cast("array<bigint>")).otherwise(parsed)
-
-
 def list_entry_count(c: str | Column) -> Column:
     """Number of comma-separated entries in a list text; 0 for NULL."""
     c = col(c)

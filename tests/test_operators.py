@@ -104,3 +104,12 @@ def test_left_join_spreading_nulls_matches_plain_left_join(spark):
     spread = left_join_spreading_nulls(left, right, "text", ["id"])
     plain = left.join(right, "text", "left").select("id", "text", "label")
     assert_same_rows(spread.select("id", "text", "label"), plain.collect())
+
+
+def test_recommended_settings_scale_with_cores():
+    from tavola.session import recommended_conf
+
+    conf = recommended_conf(4000)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 16000
+    assert int(recommended_conf(8)["spark.sql.shuffle.partitions"]) == 200
