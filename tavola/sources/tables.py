@@ -146,3 +146,19 @@ class Tables:
         from tavola.operators.cleaning import clean_trips
 
         return clean_trips(self.runner_orders)
+
+
+def register_views(spark: SparkSession, base: str) -> list[str]:
+    """Register every table under ``base`` plus the cleaned ``items`` and ``trips`` as temp views.
+
+    Lets SQL users query the same data the reports use, e.g.
+    ``spark.sql("SELECT runner_id, count(*) FROM trips WHERE pickup_time IS NOT NULL GROUP BY 1")``.
+    """
+    tables = Tables(spark, base)
+    names = []
+    for name in schemas.ALL_TABLES:
+        tables._get(name).createOrReplaceTempView(name)
+        names.append(name)
+    tables.items.createOrReplaceTempView("items")
+    tables.trips.createOrReplaceTempView("trips")
+    return names + ["items", "trips"]

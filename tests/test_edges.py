@@ -201,3 +201,14 @@ def test_extend_catalogue_appends(spark, seed_dir):
         "pizza_names": 3, "pizza_recipes": 3, "pizza_toppings": 13}
     assert dict(loading.extend_catalogue(spark, root, **new).collect()) == {
         "pizza_names": 4, "pizza_recipes": 4, "pizza_toppings": 14}
+
+
+def test_views_for_sql_users(spark, seed_dir):
+    from tavola.sources.tables import register_views
+
+    assert "trips" in register_views(spark, seed_dir)
+    rows = spark.sql(
+        "SELECT runner_id, count(*) AS n FROM trips WHERE pickup_time IS NOT NULL GROUP BY runner_id"
+    ).collect()
+    assert sorted((r.runner_id, r.n) for r in rows) == [(1, 4), (2, 3), (3, 1)]
+    assert spark.sql("SELECT count(*) FROM items WHERE extras IS NOT NULL").first()[0] == 4
