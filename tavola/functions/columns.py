@@ -65,7 +65,8 @@ def wait_micros(order_time: str | Column, pickup_time: str | Column) -> Column:
 
 
 def minutes(micros: Column) -> Column:
-    return micros / F.lit(float(MICROS_PER_MINUTE))
+    """Microseconds to minutes: seconds first, then divided by 60."""
+    return micros / F.lit(1_000_000.0) / F.lit(60.0)
 
 
 def mean_minutes_rounded(micros: str | Column) -> Column:

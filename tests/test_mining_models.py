@@ -86,7 +86,7 @@ def test_approx_wait_quantiles_ranks(spark, data_root):
     waits = collections.defaultdict(list)
     for r in rolled.select(
         "runner_id",
-        (F.timestamp_diff("MICROSECOND", "first_order_time", "pickup_time") / 60e6).alias("w"),
+        (F.timestamp_diff("MICROSECOND", "first_order_time", "pickup_time") / 1e6 / 60.0).alias("w"),
     ).collect():
         waits[r.runner_id].append(r.w)
     for r in delivery.approx_wait_quantiles(t.items, t.trips).collect():
