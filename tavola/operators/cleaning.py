@@ -56,14 +56,22 @@ def _one_row_per_order(runner_orders: DataFrame) -> DataFrame:
     return runner_orders.dropDuplicates(["order_id"])
 
 
-def clean_trips(runner_orders: DataFrame, keep_fraction: bool = False) -> DataFrame:
+def clean_trips(runner_orders: DataFrame, keep_fraction: bool = False, strict: bool = False) -> DataFrame:
     """Parse courier text into typed trips, one row per order_id.
 
     distance and duration take the leading run of ASCII digits ('13.4km' is 13)
     unless ``keep_fraction`` keeps one decimal fraction ('13.4km' is 13.4).
-    Unreadable values become NULL; see :func:`trip_quarantine`.
+    Unreadable values become NULL (see :func:`trip_quarantine`), or fail the
+    job with ``strict``.
     """
     parsed = _parsed_columns(keep_fraction)
+    if strict:
+        flags = _unreadable_flags(keep_fraction)
+        parsed = {
+            name: F.when(flags[name], F.raise_error(F.concat(F.lit(f"unreadable {name}: "), F.col(name))))
+            .otherwise(expr)
+            for name, expr in parsed.items()
+        }
     return _one_row_per_order(runner_orders).select(
         "order_id",
         "runner_id",

@@ -219,20 +219,25 @@ def _extra_names(items: DataFrame, toppings: DataFrame) -> DataFrame:
     )
 
 
-def _count_labels(bag: F.Column) -> F.Column:
-    """'name' or 'cxname' for each distinct name in ``bag``, sorted and joined with ','."""
-    labels = F.transform(
-        F.array_distinct(bag),
-        lambda n: F.when(
-            F.size(F.filter(bag, lambda x: x == n)) > 1,
-            F.concat(F.size(F.filter(bag, lambda x: x == n)).cast("string"), F.lit("x"), n),
-        ).otherwise(n),
-    )
-    return F.array_join(F.array_sort(labels), ",")
+def _count_labels(bag: F.Column, sort_by: str = "label") -> F.Column:
+    """'name' or 'cxname' for each distinct name in ``bag``, joined with ','.
+
+    Labels sort by their own text in code-point order ('2xEgg' before
+    'Basil'), or by topping name with ``sort_by='name'``.
+    """
+    def label(n: F.Column) -> F.Column:
+        count = F.size(F.filter(bag, lambda x: x == n))
+        return F.when(count > 1, F.concat(count.cast("string"), F.lit("x"), n)).otherwise(n)
+
+    if sort_by == "name":
+        ordered = F.transform(F.array_sort(F.array_distinct(bag)), label)
+    else:
+        ordered = F.array_sort(F.transform(F.array_distinct(bag), label))
+    return F.array_join(ordered, ",")
 
 
 def item_ingredient_lists(
-    items: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame
+    items: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame, sort_by: str = "label"
 ) -> DataFrame:
     """'Name - 2xa,b,c' per named pizza with a non-empty bag; labels in code-point order.
 
@@ -252,7 +257,9 @@ def item_ingredient_lists(
         .where(F.size("bag") > 0)
         .select(
             "pizza_id", "exclusions", "extras",
-            F.concat(F.col("pizza_name"), F.lit(" - "), _count_labels(F.col("bag"))).alias("ingredient_list"),
+            F.concat(F.col("pizza_name"), F.lit(" - "), _count_labels(F.col("bag"), sort_by)).alias(
+                "ingredient_list"
+            ),
         )
     )
     return _join_null_safe(items, lists, ["pizza_id", "exclusions", "extras"], "inner").select(

@@ -212,3 +212,23 @@ def test_views_for_sql_users(spark, seed_dir):
     ).collect()
     assert sorted((r.runner_id, r.n) for r in rows) == [(1, 4), (2, 3), (3, 1)]
     assert spark.sql("SELECT count(*) FROM items WHERE extras IS NOT NULL").first()[0] == 4
+
+
+def test_strict_cleaning_fails_on_unreadable_text(spark):
+    raw = frame(spark, "runner_orders", [(1, 1, "2020-01-01 10:00:00", "n/a", "10", None)])
+    assert clean_trips(raw).first().distance is None
+    with pytest.raises(Exception):
+        clean_trips(raw, strict=True).collect()
+    ok = frame(spark, "runner_orders", [(1, 1, "2020-01-01 10:00:00", "5km", "10", None)])
+    assert clean_trips(ok, strict=True).first().distance == 5.0
+
+
+def test_ingredient_labels_sorted_by_name(spark, seed):
+    items = clean_order_items(seed["customer_orders"])
+    rows = ingredients.item_ingredient_lists(
+        items, seed["pizza_recipes"], seed["pizza_names"], seed["pizza_toppings"], sort_by="name"
+    ).collect()
+    lists = {(r.order_id, r.ingredient_list) for r in rows}
+    # Code-point order puts 'BBQ Sauce' before 'Bacon'.
+    assert (5, "Meatlovers - BBQ Sauce,2xBacon,Beef,Cheese,Chicken,Mushrooms,Pepperoni,Salami") in lists
+    assert (10, "Meatlovers - 2xBacon,Beef,2xCheese,Chicken,Pepperoni,Salami") in lists
