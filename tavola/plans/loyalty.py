@@ -448,6 +448,39 @@ FROM f LEFT JOIN members mb ON f.customer_id = mb.customer_id GROUP BY 1
 """
 
 
+def visit_retention(purchases: DataFrame) -> DataFrame:
+    """Customers active in each month after the month of their first visit.
+
+    cohort is the first day of the month of a customer's first non-NULL
+    visit; month_offset counts calendar months from it (0 is the cohort
+    month); active_customers counts the cohort's customers with a visit that
+    month.  Work runs over distinct (customer, month) pairs.
+    """
+    months = (
+        purchases.where(F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return (
+        months.join(first, "customer_id", "inner")
+        .groupBy("cohort", offset.cast("int").alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+
+
+VISIT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM diner_purchases WHERE order_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY 1)
+SELECT f.cohort, CAST((year(m.month) - year(f.cohort)) * 12 + month(m.month) - month(f.cohort) AS INTEGER)
+         AS month_offset,
+       COUNT(*) AS active_customers
+FROM m JOIN f ON m.customer_id = f.customer_id GROUP BY 1, 2
+"""
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -537,3 +570,7 @@ def visit_intervals_job(spark: SparkSession, base: str) -> DataFrame:
 def member_conversion_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return member_conversion(t.purchases, t.members)
+
+
+def visit_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    return visit_retention(Tables(spark, base).purchases)
