@@ -107,6 +107,16 @@ def ntz(value) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The clock hour a ``timestamp_ntz`` falls in, computed without any time zone.
+
+    (``date_trunc`` would pass the value through the session time zone and
+    move hours that do not exist on a daylight-saving change.)
+    """
+    ts = col(ts)
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
 def iso_weekday(ts: str | Column) -> Column:
     """ISO day of week: Monday 1 to Sunday 7."""
     return (F.weekday(col(ts)) + 1).cast("int")

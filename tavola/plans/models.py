@@ -153,7 +153,7 @@ def rating_model(items: DataFrame, trips: DataFrame, ratings: DataFrame) -> Data
 
 def hourly_pizzas(items: DataFrame) -> DataFrame:
     """Pizzas per clock hour of order_time (hours without orders are absent)."""
-    return items.groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour")).agg(
+    return items.groupBy(C.hour_start("order_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("pizzas")
     )
 

@@ -232,3 +232,22 @@ def test_ingredient_labels_sorted_by_name(spark, seed):
     # Code-point order puts 'BBQ Sauce' before 'Bacon'.
     assert (5, "Meatlovers - BBQ Sauce,2xBacon,Beef,Cheese,Chicken,Mushrooms,Pepperoni,Salami") in lists
     assert (10, "Meatlovers - 2xBacon,Beef,2xCheese,Chicken,Pepperoni,Salami") in lists
+
+
+def test_hours_do_not_depend_on_session_time_zone(spark):
+    import datetime as dt
+
+    from tavola.plans import models
+
+    items = frame(spark, "customer_orders", [(1, 1, 1, None, None, "2020-03-08 02:30:00"),
+                                             (2, 1, 1, None, None, "2020-03-08 01:50:00")])
+    trips = frame(spark, "runner_orders", [(2, 1, "2020-03-08 03:10:00", "5", "10", None)])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        hours = {r.hour for r in models.hourly_pizzas(items).collect()}
+        assert hours == {dt.datetime(2020, 3, 8, 2, 0), dt.datetime(2020, 3, 8, 1, 0)}
+        waits = delivery.pickup_wait_by_runner(clean_order_items(items), clean_trips(trips)).collect()
+        assert [(r.runner_id, r.avg_pickup_time) for r in waits] == [(1, 80.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
