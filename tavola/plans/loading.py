@@ -54,24 +54,36 @@ def load_delivery_tables(spark: SparkSession, source: str, table_root: str) -> D
     return load_tables(spark, source, table_root, list(schemas.DELIVERY_TABLES))
 
 
-def write_items(customer_orders: DataFrame, table_root: str) -> DataFrame:
-    """Write the cleaned items table and return it as read back."""
-    snap = store.write_snapshot(clean_order_items(customer_orders), f"{table_root}/items")
+def write_items(customer_orders: DataFrame, table_root: str, buckets: int | None = None) -> DataFrame:
+    """Write the cleaned items table and return it as read back.
+
+    With ``buckets`` the table is bucketed by order_id, so joins with trips
+    bucketed the same way need no shuffle.
+    """
+    items = clean_order_items(customer_orders)
+    if buckets:
+        return store.write_bucketed_snapshot(items, f"{table_root}/items", "items", "order_id", buckets)
+    snap = store.write_snapshot(items, f"{table_root}/items")
     return customer_orders.sparkSession.read.schema(schemas.ITEMS).parquet(snap)
 
 
-def write_trips(runner_orders: DataFrame, table_root: str, keep_fraction: bool = False) -> DataFrame:
+def write_trips(
+    runner_orders: DataFrame, table_root: str, keep_fraction: bool = False, buckets: int | None = None
+) -> DataFrame:
     """Write trips and their quarantine of unreadable raw rows; return trips as read back.
 
     The one-row-per-order input is computed once and kept (memory, spilling
     to disk) for both writes; a lost executor's blocks are recomputed from
-    the source files.
+    the source files.  With ``buckets`` trips are bucketed by order_id.
     """
     spark = runner_orders.sparkSession
     one_per_order = runner_orders.dropDuplicates(["order_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_snapshot(trip_quarantine(one_per_order, keep_fraction), f"{table_root}/trip_quarantine")
-        snap = store.write_snapshot(clean_trips(one_per_order, keep_fraction), f"{table_root}/trips")
+        trips = clean_trips(one_per_order, keep_fraction)
+        if buckets:
+            return store.write_bucketed_snapshot(trips, f"{table_root}/trips", "trips", "order_id", buckets)
+        snap = store.write_snapshot(trips, f"{table_root}/trips")
     finally:
         one_per_order.unpersist()
     return spark.read.schema(schemas.TRIPS).parquet(snap)

@@ -57,8 +57,11 @@ def run_loyalty_reports(spark: SparkSession, source: str, table_root: str, out:
 def run_delivery_reports(spark: SparkSession, source: str, table_root: str, out: str) -> DataFrame:
     """Clean items and trips once (with the trip quarantine), then write all delivery reports."""
     raw = Tables(spark, source)
-    items = loading.write_items(raw.customer_orders, table_root)
-    trips = loading.write_trips(raw.runner_orders, table_root)
+    # Items and trips are bucketed alike by order_id: every report joining
+    # them then reads co-partitioned data instead of shuffling both sides.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    items = loading.write_items(raw.customer_orders, table_root, buckets)
+    trips = loading.write_trips(raw.runner_orders, table_root, buckets=buckets)
     runners, ratings = raw.runners, raw.ratings
     names = read_catalogue(spark, source, "pizza_names")
     recipes = read_catalogue(spark, source, "pizza_recipes")

@@ -54,6 +54,27 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def write_bucketed_snapshot(df: DataFrame, table_dir: str, name: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a new snapshot bucketed and sorted by ``key``; return the bucketed table.
+
+    The snapshot is registered in the session catalog under a name unique to
+    this write, so later joins on ``key`` between tables with the same
+    number of buckets read co-partitioned data and need no shuffle.
+    """
+    stamp = _new_stamp()
+    path = f"{table_dir.rstrip('/')}/{_SNAPSHOT}{stamp}"
+    table = f"{name}_{stamp.replace('-', '_')}"
+    (
+        df.write.mode("errorifexists")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
 def append_to_current(df: DataFrame, table_dir: str) -> str:
     """Append ``df`` to the newest snapshot (a new snapshot if there is none)."""
     spark = df.sparkSession

@@ -251,3 +251,23 @@ def test_hours_do_not_depend_on_session_time_zone(spark):
         assert [(r.runner_id, r.avg_pickup_time) for r in waits] == [(1, 80.0)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_report_runner_writes_the_same_rows_as_the_functions(spark, seed, seed_dir):
+    from tavola.plans import reports
+    from tavola.sources import store
+
+    root = tempfile.mkdtemp(prefix="tavola-reports-")
+    summary = dict(reports.run_delivery_reports(spark, seed_dir, f"{root}/tables", f"{root}/out").collect())
+    assert len(summary) == 28 and summary["item_labels"] == 14
+    items, trips = clean_order_items(seed["customer_orders"]), clean_trips(seed["runner_orders"])
+    expected = {
+        "item_labels": ingredients.item_labels(items, seed["pizza_names"], seed["pizza_toppings"]),
+        "delivery_report": delivery.delivery_report(items, trips, seed["runner_ratings"]),
+        "net_revenue": pricing.net_revenue(items, trips, seed["pizza_names"]),
+    }
+    for name, df in expected.items():
+        assert_same_rows(store.read_current(spark, f"{root}/out/{name}"), df.collect())
+    again = dict(reports.run_delivery_reports(spark, seed_dir, f"{root}/tables", f"{root}/out").collect())
+    assert again == summary
+    assert store.read_current(spark, f"{root}/out/item_labels").count() == 14
