@@ -456,6 +456,30 @@ def runner_shift_report(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES)
     )
 
 
+def runner_daily_load(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
+    """Per courier and pickup day: deliveries, minutes driving, kilometres and shifts started."""
+    done = delivered(trips).select("runner_id", "pickup_time", "distance", "duration")
+    tagged = session_events(done, "runner_id", "pickup_time", gap_minutes)
+    starts = F.col("pickup_time") == F.col("session_start")
+    return tagged.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("duration").alias("delivery_minutes"),
+        F.sum("distance").alias("distance_km"),
+        F.count_distinct(F.when(starts, F.col("session_start"))).alias("shifts_started"),
+    )
+
+
+RUNNER_DAILY_LOAD_SQL = with_cleaned("""
+, p AS (SELECT runner_id, pickup_time, distance, duration FROM trips WHERE pickup_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
+                       OR date_diff('second', LAG(pickup_time) OVER w, pickup_time) >= 2700 THEN 1 ELSE 0 END AS nw
+      FROM p WINDOW w AS (PARTITION BY runner_id ORDER BY pickup_time))
+SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS deliveries,
+       CAST(SUM(duration) AS BIGINT) AS delivery_minutes, SUM(distance) AS distance_km,
+       COUNT(DISTINCT CASE WHEN nw = 1 THEN pickup_time END) AS shifts_started
+FROM f GROUP BY 1, 2""")
+
+
 RUNNER_SHIFT_REPORT_SQL = with_cleaned("""
 , p AS (SELECT runner_id, pickup_time, distance, duration FROM trips WHERE pickup_time IS NOT NULL),
 f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
@@ -560,3 +584,7 @@ def approx_wait_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def runner_shift_report_job(spark: SparkSession, base: str) -> DataFrame:
     return runner_shift_report(Tables(spark, base).trips)
+
+
+def runner_daily_load_job(spark: SparkSession, base: str) -> DataFrame:
+    return runner_daily_load(Tables(spark, base).trips)
