@@ -24,6 +24,9 @@ from tavola.sources.tables import read_catalogue
 from tavola.streaming import runtime
 
 SHIFT_GAP_MINUTES = 45
+# Files per micro-batch: a backlog is worked off in bounded batches instead
+# of one batch holding everything that arrived while the job was down.
+MAX_FILES_PER_BATCH = 1000
 
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -34,7 +37,7 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: i
 
 
 def ingest_orders(
-    spark: SparkSession, source: str, items_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, items_dir: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Append cleaned order rows to ``items_dir`` exactly once; return the items table.
 
@@ -47,7 +50,7 @@ def ingest_orders(
 
 
 def dedupe_trips(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Pass each order_id of the courier feed once, raw text unchanged; return the output table."""
     trips = _stream(spark, source, schemas.RUNNER_ORDERS, max_files).dropDuplicates(["order_id"])
@@ -64,7 +67,7 @@ _HOURLY = T.StructType([
 
 
 def hourly_volume(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Pizzas per clock hour of order_time, kept current as rows arrive; return current counts."""
     counts = (
@@ -91,7 +94,7 @@ _POINTS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructFi
 
 
 def loyalty_points(
-    spark: SparkSession, source: str, menu: DataFrame, out_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, menu: DataFrame, out_dir: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Running loyalty points per customer (menu joined to the stream); return current totals."""
     base = F.col("price").cast("bigint") * F.lit(POINTS_RATE)
@@ -130,7 +133,7 @@ def order_states(
     trips_source: str,
     out_dir: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Current state of every order from a pizza stream and the courier feed.
 
@@ -177,7 +180,7 @@ def daily_revenue(
     names: DataFrame,
     out_dir: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Delivered pizzas and revenue per order day from two streams; return the current totals."""
     pizzas = (
@@ -204,7 +207,7 @@ def cancellation_rate(
     trips_source: str,
     out_dir: str,
     checkpoint: str,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Dispatched and cancelled orders per order day (earliest day of the order's pizzas)."""
     pizzas = _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files).select(
@@ -224,7 +227,7 @@ def cancellation_rate(
 
 
 def runner_shifts(
-    spark: SparkSession, source: str, pickups_dir: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, pickups_dir: str, checkpoint: str, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Courier shifts from the courier feed.
 
