@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from tavola.sources import schemas
 
-# Largest on-disk size of a catalogue table that is still broadcast.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Largest on-disk size of a catalogue table that is still broadcast.  Parquet
+# expands several-fold in memory, so this stays well under what executors
+# can hold per broadcast.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
 class SchemaMismatchError(ValueError):
