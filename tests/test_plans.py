@@ -43,3 +43,14 @@ def test_catalogue_join_is_broadcast(spark, data_root):
 def test_filter_reaches_the_scan(spark, data_root):
     plan = _plan(delivery.cancellation_reasons_job(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(cancellation)" in plan or "IsNotNull(cancellation)" in plan
+
+
+def test_catalogue_broadcast_depends_on_checked_size(spark, data_root, monkeypatch):
+    from tavola.sources import tables
+
+    base = os.path.join(data_root, "sf0.001")
+    hinted = tables.read_catalogue(spark, base, "menu")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", 0)
+    plain = tables.read_catalogue(spark, base, "menu")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plain.lower()
