@@ -27,12 +27,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--tables", required=True, help="folder for loaded and cleaned tables")
     parser.add_argument("--out", help="folder for report outputs (report commands)")
+    parser.add_argument("--sort", action="store_true", help="write reports in their display order")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tavola {args.command}").getOrCreate()
     if args.command == "loyalty-reports":
-        summary = reports.run_loyalty_reports(spark, args.source, args.tables, args.out)
+        summary = reports.run_loyalty_reports(spark, args.source, args.tables, args.out, args.sort)
     elif args.command == "delivery-reports":
-        summary = reports.run_delivery_reports(spark, args.source, args.tables, args.out)
+        summary = reports.run_delivery_reports(spark, args.source, args.tables, args.out, args.sort)
     elif args.command == "load-loyalty":
         summary = loading.load_loyalty_tables(spark, args.source, args.tables)
     else:

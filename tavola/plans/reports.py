@@ -13,25 +13,85 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volumes
 from tavola.sources import schemas, store
 from tavola.sources.tables import Tables, read_catalogue
 
+def _asc(c: str) -> F.Column:
+    return F.col(c).asc_nulls_last()
+
+
+def _desc(c: str) -> F.Column:
+    return F.col(c).desc_nulls_first()
+
+
+# Presentation order of each report (NULLs last ascending, first descending).
+DISPLAY_ORDER: dict[str, list] = {
+    "customer_spend": [_asc("customer_id")],
+    "customer_visit_days": [_asc("customer_id")],
+    "first_purchases": [_asc("customer_id"), _asc("first_purchased_item")],
+    "favourite_products": [_asc("customer_id"), _asc("popular_item")],
+    "first_purchase_as_member": [_asc("customer_id")],
+    "last_purchase_before_joining": [_asc("customer_id")],
+    "spend_before_joining": [_asc("customer_id")],
+    "loyalty_points": [_asc("customer_id")],
+    "promo_points": [_asc("customer_id")],
+    "membership_ledger": [_asc("customer_id"), _asc("order_date"), _desc("price")],
+    "ranked_membership_ledger": [_asc("customer_id"), _asc("order_date"), _desc("price")],
+    "deliveries_by_runner": [_asc("runner_id")],
+    "delivered_by_product": [_asc("pizza_name")],
+    "customer_product_mix": [_asc("customer_id"), _asc("pizza_name")],
+    "volume_by_hour": [_asc("order_hour")],
+    "volume_by_weekday": [_asc("iso_weekday")],
+    "signups_by_week": [_asc("signup_week")],
+    "pickup_wait_by_runner": [_asc("runner_id")],
+    "prep_time_by_order_size": [_asc("pizza_count")],
+    "distance_by_customer": [_asc("customer_id")],
+    "delivery_speeds": [_asc("runner_id"), _asc("order_id")],
+    "delivery_success_rate": [_asc("runner_id")],
+    "recipe_ingredients": [_asc("pizza_name")],
+    "item_labels": [_asc("order_id"), _asc("customer_id"), _asc("order_string")],
+    "item_ingredient_lists": [_asc("order_id"), _asc("customer_id"), _asc("ingredient_list")],
+    "ingredient_usage": [_desc("ingredient_usage_count"), _asc("ingredient_name")],
+    "delivery_report": [_asc("order_id"), _asc("customer_id"), _asc("runner_id")],
+}
+
+
+def in_display_order(name: str, df: DataFrame) -> DataFrame:
+    """``df`` sorted the way report ``name`` is presented; unchanged if it has no order.
+
+    Sorting is a range-partitioned shuffle, so large outputs are better
+    written unsorted and ordered only when read for display.
+    """
+    spec = DISPLAY_ORDER.get(name)
+    return df.orderBy(*spec) if spec else df
+
+
 _COUNTS = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def write_reports(spark: SparkSession, out: str, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Write every report to ``<out>/<name>`` and return (report, rows written)."""
+def write_reports(
+    spark: SparkSession, out: str, reports: dict[str, Callable[[], DataFrame]], sort: bool = False
+) -> DataFrame:
+    """Write every report to ``<out>/<name>`` and return (report, rows written).
+
+    With ``sort`` each report is written in its display order (files in
+    part order hold the rows in order).
+    """
     written = []
     for name, build in reports.items():
-        snap = store.write_snapshot(build(), f"{out}/{name}")
+        df = in_display_order(name, build()) if sort else build()
+        snap = store.write_snapshot(df, f"{out}/{name}")
         written.append((name, spark.read.parquet(snap).count()))
     return spark.createDataFrame(written, _COUNTS)
 
 
-def run_loyalty_reports(spark: SparkSession, source: str, table_root: str, out: str) -> DataFrame:
+def run_loyalty_reports(
+    spark: SparkSession, source: str, table_root: str, out: str, sort: bool = False
+) -> DataFrame:
     """Load the loyalty tables, then write all twelve loyalty reports."""
     loading.load_loyalty_tables(spark, source, table_root)
     purchases = store.read_current(spark, f"{table_root}/diner_purchases", schemas.DINER_PURCHASES)
@@ -51,10 +111,12 @@ def run_loyalty_reports(spark: SparkSession, source: str, table_root: str, out:
         "membership_ledger": lambda: loyalty.membership_ledger(purchases, members, menu),
         "ranked_membership_ledger": lambda: loyalty.ranked_membership_ledger(purchases, members, menu),
     }
-    return write_reports(spark, out, reports)
+    return write_reports(spark, out, reports, sort)
 
 
-def run_delivery_reports(spark: SparkSession, source: str, table_root: str, out: str) -> DataFrame:
+def run_delivery_reports(
+    spark: SparkSession, source: str, table_root: str, out: str, sort: bool = False
+) -> DataFrame:
     """Clean items and trips once (with the trip quarantine), then write all delivery reports."""
     raw = Tables(spark, source)
     # Items and trips are bucketed alike by order_id: every report joining
@@ -96,7 +158,7 @@ def run_delivery_reports(spark: SparkSession, source: str, table_root: str, out:
         "delivery_report": lambda: delivery.delivery_report(items, trips, ratings),
         "net_revenue": lambda: pricing.net_revenue(items, trips, names),
     }
-    return write_reports(spark, out, reports)
+    return write_reports(spark, out, reports, sort)
 
 
 def _runs_root(spark: SparkSession) -> str:

@@ -271,3 +271,18 @@ def test_report_runner_writes_the_same_rows_as_the_functions(spark, seed, seed_d
     again = dict(reports.run_delivery_reports(spark, seed_dir, f"{root}/tables", f"{root}/out").collect())
     assert again == summary
     assert store.read_current(spark, f"{root}/out/item_labels").count() == 14
+
+
+def test_display_order(spark, seed):
+    from tavola.plans import reports
+
+    s, mb, m = seed["diner_purchases"], seed["members"], seed["menu"]
+    ledger = reports.in_display_order("membership_ledger", loyalty.membership_ledger(s, mb, m)).collect()
+    assert [(r.customer_id, str(r.order_date), r.price) for r in ledger[:3]] == [
+        ("A", "2021-01-01", 15), ("A", "2021-01-01", 10), ("A", "2021-01-07", 15)]
+    items = clean_order_items(seed["customer_orders"])
+    labels = reports.in_display_order(
+        "item_labels", ingredients.item_labels(items, seed["pizza_names"], seed["pizza_toppings"])
+    ).collect()
+    assert [r.order_id for r in labels] == sorted(r.order_id for r in labels)
+    assert [r.order_string for r in labels if r.order_id == 3] == ["Meatlovers", "Vegetarian"]
