@@ -20,16 +20,16 @@ from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volum
 from tavola.sources import schemas, store
 from tavola.sources.tables import Tables, read_catalogue
 
-def _asc(c: str) -> F.Column:
-    return F.col(c).asc_nulls_last()
+def _asc(c: str) -> tuple[str, str]:
+    return (c, "asc")
 
 
-def _desc(c: str) -> F.Column:
-    return F.col(c).desc_nulls_first()
+def _desc(c: str) -> tuple[str, str]:
+    return (c, "desc")
 
 
 # Presentation order of each report (NULLs last ascending, first descending).
-DISPLAY_ORDER: dict[str, list] = {
+DISPLAY_ORDER: dict[str, list[tuple[str, str]]] = {
     "customer_spend": [_asc("customer_id")],
     "customer_visit_days": [_asc("customer_id")],
     "first_purchases": [_asc("customer_id"), _asc("first_purchased_item")],
@@ -67,7 +67,11 @@ def in_display_order(name: str, df: DataFrame) -> DataFrame:
     written unsorted and ordered only when read for display.
     """
     spec = DISPLAY_ORDER.get(name)
-    return df.orderBy(*spec) if spec else df
+    if not spec:
+        return df
+    return df.orderBy(*[
+        F.col(c).asc_nulls_last() if way == "asc" else F.col(c).desc_nulls_first() for c, way in spec
+    ])
 
 
 _COUNTS = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
