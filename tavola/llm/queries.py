@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import simhash
+from tavola.llm import byte_bpe, simhash
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -20,3 +20,15 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the bytes decoded from them."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, base, "documents"), ranks), ranks)
+    return coded.select(
+        F.col("id").alias("doc_id"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
