@@ -46,43 +46,37 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     leaves = 1 << (n - 1).bit_length()
     tree = [NO_PAIR] * (2 * leaves)
+    rank_of = ranks.get
     for at in range(n - 1):
-        rank = ranks.get(piece[at : at + 2])
+        rank = rank_of(piece[at : at + 2])
         if rank is not None:
             tree[leaves + at] = rank << 32 | at
     for node in range(leaves - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
-    after = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-
-    def put(at: int, value: int) -> None:
-        node = leaves + at
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            if other < value:
-                value = other
-            if tree[node] == value:
-                return
-            tree[node] = value
-
-    def pair(at: int) -> int:
-        middle = after[at]
-        rank = ranks.get(piece[at : after[middle]]) if middle < n else None
-        return NO_PAIR if rank is None else rank << 32 | at
-
-    while tree[1] != NO_PAIR:
-        at = tree[1] & 0xFFFFFFFF
+    after = list(range(1, n + 2))
+    before = list(range(-1, n))
+    while (first := tree[1]) < NO_PAIR:
+        at = first & 0xFFFFFFFF
         gone = after[at]
-        after[at] = after[gone]
-        if after[gone] < n:
-            before[after[gone]] = at
-        put(gone, NO_PAIR)
-        put(at, pair(at))
-        if before[at] >= 0:
-            put(before[at], pair(before[at]))
+        end = after[at] = after[gone]
+        before[end] = at
+        changed = [(gone, NO_PAIR), (at, NO_PAIR)]
+        if end < n and (rank := rank_of(piece[at : after[end]])) is not None:
+            changed[1] = (at, rank << 32 | at)
+        if (left := before[at]) >= 0:
+            rank = rank_of(piece[left:end])
+            changed.append((left, NO_PAIR if rank is None else rank << 32 | left))
+        for leaf, value in changed:
+            node = leaves + leaf
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    break
+                other = tree[node ^ 1]
+                if other < value:
+                    value = other
+                node >>= 1
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : after[at]]])
