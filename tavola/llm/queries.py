@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, simhash
+from tavola.llm import byte_bpe, simhash, token_files
+from tavola.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -32,3 +33,12 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Position, length and checksum of each document's ids, read back from token files."""
+    path = new_folder(spark, "token-files")
+    token_files.write(_table(spark, base, "documents"), path, token_files.read_tokenizer(), end_id=2)
+    return token_files.read(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
