@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.chunks import ChunkedEncoder, ChunkStore
+from tavola.llm.workers import once
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -98,17 +100,6 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-#: The codec of this worker, by the id of the broadcast that holds its file.
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(broadcast, key: int) -> Codec:
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(broadcast.value)
-    return _codecs[key]
-
-
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_tokens`` and packed ``ids`` of every row, special tokens not recognised.
 
@@ -116,10 +107,10 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     ids. ``ranks`` is the contents of a rank file, sent once to each executor.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
-    key = hash(ranks)
+    key = str(zlib.crc32(ranks))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(sent, key)
+        codec = once("codec", key, lambda: Codec(sent.value))
         for batch in batches:
             for at in range(0, len(batch), ROWS_OUT):
                 part = batch.iloc[at : at + ROWS_OUT]
@@ -133,10 +124,10 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """The rows of :func:`encode` with the bytes their ids stand for as ``decoded``."""
     sent = encoded.sparkSession.sparkContext.broadcast(ranks)
-    key = hash(ranks)
+    key = str(zlib.crc32(ranks))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(sent, key)
+        codec = once("codec", key, lambda: Codec(sent.value))
         for batch in batches:
             for at in range(0, len(batch), ROWS_OUT):
                 part = batch.iloc[at : at + ROWS_OUT]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, simhash, token_files
+from tavola.llm import byte_bpe, language, simhash, token_files, toxicity
 from tavola.llm.storage import new_folder
 
 
@@ -42,3 +42,31 @@ def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
     return token_files.read(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def _fold(parts: int):
+    """A document's fold, by the checksum of its id written as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def toxicity_training_labels(labels: DataFrame) -> DataFrame:
+    """Labels to learn from; the other fifth is held out to measure the scores."""
+    return labels.where(_fold(5) != 0)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document under a lexicon learned from four fifths of the labels."""
+    docs = _table(spark, base, "documents")
+    lexicon = toxicity.train(docs, toxicity_training_labels(_table(spark, base, "labels")))
+    return toxicity.score(docs.select("doc_id", "text"), lexicon, score_col="score").select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of each document under a model learned from three of four folds."""
+    docs = _table(spark, base, "documents")
+    found = language.identify(docs, language.train(docs.where(_fold(4) != 2)))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+    )

@@ -10,27 +10,26 @@ block. ``doc_ids`` holds the documents of the block (NULL for a NULL id) and
 from __future__ import annotations
 
 import os
+import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tavola.llm.chunks import ChunkedEncoder
 from tavola.llm.range_coder import decode_block, encode_block
+from tavola.llm.workers import once
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A block is closed once it has this many ids; documents are never divided.
 BLOCK_IDS = 1 << 20
 STORE = "part int, block int, before long, n_ids long, vocabulary int, doc_ids array<long>, data binary"
 
-_encoders: dict[int, ChunkedEncoder] = {}
-
 
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file's contents; by default the one in ``TOKENIZER_DIR``."""
@@ -44,14 +43,10 @@ def load(contents: str) -> Tokenizer:
     return tokenizer
 
 
-def _encoder(broadcast, key: int) -> ChunkedEncoder:
-    if key not in _encoders:
-        tokenizer = load(broadcast.value)
-        _encoders.clear()
-        _encoders[key] = ChunkedEncoder(
-            lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        )
-    return _encoders[key]
+def encoder(contents: str) -> ChunkedEncoder:
+    """Packed ids of whole texts by the tokenizer with these file contents."""
+    tokenizer = load(contents)
+    return ChunkedEncoder(lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
 
 
 def write(
@@ -66,10 +61,11 @@ def write(
     """
     vocabulary = max(load(tokenizer).get_vocab_size(), end_id + 1)
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    key = hash(tokenizer)
+    key = str(zlib.crc32(tokenizer.encode()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = _encoder(sent, key), array("I", [end_id]).tobytes()
+        encode = once("tokenizer", key, lambda: encoder(sent.value))
+        end = array("I", [end_id]).tobytes()
         part, block, before = TaskContext.get().partitionId(), 0, 0
         names, coded, size = [], [], 0
 
