@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, language, simhash, token_files, toxicity
+from tavola.llm import byte_bpe, language, minhash, simhash, token_files, toxicity
 from tavola.llm.storage import new_folder
 
 
@@ -70,3 +70,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", (_fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """MinHash fingerprints of each document and of an edited version of it."""
+    return minhash.edit_response(_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
