@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, language, minhash, simhash, token_files, toxicity
+from tavola.llm import byte_bpe, language, minhash, mixing, simhash, token_files, toxicity, unigram
 from tavola.llm.storage import new_folder
 
 
@@ -75,3 +75,28 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """MinHash fingerprints of each document and of an edited version of it."""
     return minhash.edit_response(_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+#: Target shares of the corpus by domain.
+DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "forum": 0.2}
+
+
+def domain() -> Column:
+    """A source's domain: sources are numbered, and every fifth is a forum, as many are reference works."""
+    number = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int") % 5
+    return F.when(number == 4, "forum").when(number == 3, "reference").when(F.col("source").isNotNull(), "web")
+
+
+def mixture_plan(spark: SparkSession, base: str) -> DataFrame:
+    """How often each document goes into a corpus of the same size with target weights."""
+    levels = {"domain": domain(), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.plan_mixture(_table(spark, base, "documents"), levels, {"domain": DOMAIN_WEIGHTS}).withColumnRenamed(
+        "id", "doc_id"
+    )
+
+
+def unigram_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's number of tokens under a unigram vocabulary."""
+    return unigram.count_tokens(_table(spark, base, "documents"), unigram.read_vocabulary()).withColumnRenamed(
+        "id", "doc_id"
+    )
