@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, language, minhash, mixing, simhash, token_files, toxicity, unigram
+from tavola.llm import byte_bpe, embeddings, language, minhash, mixing, simhash, token_files, toxicity, unigram
 from tavola.llm.storage import new_folder
 
 
@@ -100,3 +100,12 @@ def unigram_token_counts(spark: SparkSession, base: str) -> DataFrame:
     return unigram.count_tokens(_table(spark, base, "documents"), unigram.read_vocabulary()).withColumnRenamed(
         "id", "doc_id"
     )
+
+
+def embedding_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's near-duplicate links and group; the smallest id of a group is kept."""
+    found = embeddings.near_duplicates(_table(spark, base, "embeddings"))
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
