@@ -21,6 +21,8 @@ TEMPER = 0.7
 #: Parts of a leaf's random order; only the part with the cut is sorted.
 SLICE_BITS = 10
 UNNAMED = "unknown"
+#: Trees with up to this many leaves are sent to every executor; larger ones are joined.
+SMALL_TREE = 10_000
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -84,52 +86,67 @@ def _share_out(nodes: DataFrame, parent: list[str], child: list[str], weight: st
     return nodes.join(shares, same).withColumn("_budget", F.col("_share")).drop("_share", *(f"_{i}" for i in range(len(child))))
 
 
-def plan_mixture(
+def _place(levels: Mapping[str, Column]) -> dict[str, Column]:
+    """The level columns under names that no document column has."""
+    return {f"_at_{name}": F.coalesce(column.cast("string"), F.lit(UNNAMED)) for name, column in levels.items()}
+
+
+def add_copies(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
     total: float | None = None, epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    copies_col: str = "copies",
 ) -> DataFrame:
-    """How often each document belongs in the mixture.
+    """``docs`` with the number of times each document belongs in the mixture, 0 to ``epochs``.
 
     ``levels`` names the tree's levels from the root down, each with the column
-    expression that places a document; NULL is the value ``unknown``. Returns
-    ``id``, the levels, ``n_tokens`` and ``copies``, from 0 to ``epochs``. A
-    leaf is used up as often as its budget allows; the rest comes from the
-    start of a random order seeded by ``seed`` and the number of that epoch, up
-    to the document that meets the budget. Rows with equal ids share one place
-    in that order, as do all with a NULL id. Documents without tokens go with
-    their leaf's order.
+    expression that places a document; NULL is the value ``unknown``. A leaf is
+    used up as often as its budget allows; the rest comes from the start of a
+    random order seeded by ``seed`` and the number of that epoch, up to the
+    document that meets the budget. Rows with equal ids share one place in that
+    order, as do all with a NULL id. Documents without tokens go with their
+    leaf's order. An existing column ``copies_col`` is replaced.
     """
-    names = list(levels)
-    rows = durable(docs.select(
-        F.col(id_col).alias("id"),
-        *(F.coalesce(column.cast("string"), F.lit(UNNAMED)).alias(name) for name, column in levels.items()),
-        estimated_tokens(F.col(text_col)).alias("n_tokens"),
-    ))
+    places = _place(levels)
+    names = list(places)
+    rows = durable(docs.select(F.col(id_col).alias("id"), *(c.alias(n) for n, c in places.items()), estimated_tokens(F.col(text_col)).alias("n_tokens")))
     leaves = durable(rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")))
     budgets = durable(
-        leaf_budgets(leaves, names, weights, total, epochs)
+        leaf_budgets(leaves, names, {f"_at_{name}": w for name, w in weights.items()}, total, epochs)
         .withColumn("whole", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1))
         .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens")))
-        .select(*(F.col(n).alias(f"_{n}") for n in names), "whole", "rest")
+        .select(*names, "whole", "rest")
     )
-    in_leaf = [F.col(n) == F.col(f"_{n}") for n in names]
-    drawn = rows.join(budgets, in_leaf).withColumn("draw", F.xxhash64("id", F.lit(seed), "whole"))
+    drawn = rows.join(budgets.where("rest >= 0.5"), names).withColumn("draw", _draw("id", seed, "whole"))
     drawn = drawn.withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS))
-    sliced = drawn.where("rest >= 0.5").groupBy(*names, "slice").agg(
-        F.sum("n_tokens").alias("size"), F.first("rest").alias("rest")
-    )
+    sliced = drawn.groupBy(*names, "slice").agg(F.sum("n_tokens").alias("size"), F.first("rest").alias("goal"))
     before = F.sum("size").over(Window.partitionBy(*names).orderBy("slice")) - F.col("size")
-    cut_slice = sliced.withColumn("before", before).where("before < rest and before + size >= rest").select(
-        *(F.col(n).alias(f"c_{n}") for n in names), F.col("slice").alias("cut_slice"), "before"
-    )
-    at_cut = drawn.join(cut_slice, [F.col(n) == F.col(f"c_{n}") for n in names] + [F.col("slice") == F.col("cut_slice")])
-    ordered = Window.partitionBy(*names).orderBy("draw")
-    taken = F.col("before") + F.sum("n_tokens").over(ordered) - F.col("n_tokens")
+    cut_slice = sliced.withColumn("before", before).where("before < goal and before + size >= goal")
+    taken = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("draw")) - F.col("n_tokens")
     cuts = (
-        at_cut.withColumn("taken", taken).where("taken < rest")
-        .groupBy(*(F.col(n).alias(f"c_{n}") for n in names)).agg(F.max("draw").alias("cut"))
+        drawn.join(cut_slice.select(*names, "slice", "before", "goal"), [*names, "slice"])
+        .withColumn("taken", taken).where("taken < goal").groupBy(*names).agg(F.max("draw").alias("_cut"))
+    )
+    rule = durable(
+        budgets.join(cuts, names, "left").select(*(F.col(n).alias(f"{n}_") for n in names), F.col("whole").alias("_whole"), "_cut")
     )
-    return drawn.join(cuts, [F.col(n) == F.col(f"c_{n}") for n in names], "left").select(
-        "id", *names, "n_tokens",
-        (F.col("whole") + F.coalesce((F.col("draw") <= F.col("cut")).cast("long"), F.lit(0))).cast("int").alias("copies"),
+    if rule.count() <= SMALL_TREE:
+        rule = F.broadcast(rule)
+    rest = F.coalesce((_draw(id_col, seed, "_whole") <= F.col("_cut")).cast("int"), F.lit(0))
+    kept = [c for c in docs.columns if c != copies_col]
+    return (
+        docs.join(rule, [column == F.col(f"{name}_") for name, column in places.items()])
+        .select(*kept, (F.col("_whole").cast("int") + rest).alias(copies_col))
     )
+
+
+def _draw(id_col: str, seed: int, epoch: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.lit(seed), F.col(epoch))
+
+
+def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]], **options) -> DataFrame:
+    """The mixture itself: each row of ``docs`` as often as :func:`add_copies` says, columns unchanged."""
+    copies = "_copies" + "_" * max(map(len, docs.columns))
+    counted = add_copies(docs, levels, weights, copies_col=copies, **options)
+    return counted.where(F.col(copies) > 0).withColumn(
+        copies, F.explode(F.sequence(F.lit(1), F.col(copies)))
+    ).select(*docs.columns)

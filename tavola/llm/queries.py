@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, embeddings, language, minhash, mixing, simhash, token_files, toxicity, unigram
+from tavola.llm import byte_bpe, embeddings, language, minhash, mixing, passages, simhash, token_files, toxicity, unigram
 from tavola.llm.storage import new_folder
 
 
@@ -87,11 +87,17 @@ def domain() -> Column:
     return F.when(number == 4, "forum").when(number == 3, "reference").when(F.col("source").isNotNull(), "web")
 
 
+def mixture_levels() -> dict[str, Column]:
+    return {"domain": domain(), "lang": F.col("lang"), "source": F.col("source")}
+
+
 def mixture_plan(spark: SparkSession, base: str) -> DataFrame:
     """How often each document goes into a corpus of the same size with target weights."""
-    levels = {"domain": domain(), "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.plan_mixture(_table(spark, base, "documents"), levels, {"domain": DOMAIN_WEIGHTS}).withColumnRenamed(
-        "id", "doc_id"
+    docs = _table(spark, base, "documents")
+    counted = mixing.add_copies(docs, mixture_levels(), {"domain": DOMAIN_WEIGHTS})
+    return counted.select(
+        "doc_id", domain().alias("domain"), "lang", "source",
+        mixing.estimated_tokens(F.col("text")).alias("n_tokens"), "copies",
     )
 
 
@@ -109,3 +115,10 @@ def embedding_groups(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages that stand in several documents, with the occurrence that is kept."""
+    return passages.repeated_passages(_table(spark, base, "documents")).withColumnsRenamed(
+        {"id": "doc_id", "kept_id": "kept_doc_id"}
+    )
