@@ -5,7 +5,7 @@ code assigns every 23-bit word to one codeword at most three bits away, so a
 segment and its one-bit neighbours name a few codewords (one or six), and two
 segments at most two bits apart always name a common one. Of two differing
 bits in a fingerprint, at least one segment has none; that segment taken
-exactly, with a codeword of each of the others, is a join key that two linked
+exactly, with a codeword of the next one, is a join key that two linked
 fingerprints are sure to share and that others rarely do.
 """
 
@@ -103,11 +103,9 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     near = [codewords(p, n) for p, (_, n) in zip(parts, SEGMENTS, strict=True)]
     rows, keys = [], []
     for exact in range(3):
-        a, b = near[(exact + 1) % 3], near[(exact + 2) % 3]
-        key = (parts[exact] << 26 | exact << 24)[:, None, None] | a[:, :, None] << 12 | b[:, None, :]
-        good = (a >= 0)[:, :, None] & (b >= 0)[:, None, :]
-        rows.append(np.nonzero(good)[0])
-        keys.append(key[good])
+        code = near[(exact + 1) % 3]
+        rows.append(np.nonzero(code >= 0)[0])
+        keys.append(((parts[exact] << 14 | exact << 12)[:, None] | code)[code >= 0])
     return np.concatenate(rows), np.concatenate(keys)
 
 
