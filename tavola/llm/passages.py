@@ -96,12 +96,14 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``key``, ``exact`` and how often the pair occurs, summed up within each batch."""
+    """``key``, ``exact`` and how often the pair occurs, summed up over a thousand texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [p for p in map(cut, batch["text"]) if p]
-            if found:
+            for at in range(0, len(batch), 1000):
+                found = [p for p in map(cut, batch["text"].iloc[at : at + 1000]) if p]
+                if not found:
+                    continue
                 exact, first, n = np.unique(np.concatenate([p.exact for p in found]), return_index=True, return_counts=True)
                 keys = np.concatenate([band_keys(p) for p in found])[first]
                 yield pd.DataFrame({
