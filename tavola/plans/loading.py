@@ -1,16 +1,15 @@
 """Loading jobs: typed tables, cleaned relations, ratings and catalogue appends.
 
-Tables are written under a *table root* as one folder per table, each write a
-new committed snapshot (see :mod:`tavola.sources.store`), so a rerun replaces
-the previous contents atomically instead of appending to them, and a job that
-fails half way leaves the previous tables readable.
+Tables are written under a *table root* as ``<name>.parquet``, the layout that
+all report jobs read. A rerun replaces the previous contents, and a job that
+fails half way leaves the previous tables readable (see
+:mod:`tavola.sources.store`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +38,8 @@ def load_tables(spark: SparkSession, source: str, table_root: str, names: Sequen
         check_schema(spark.read.parquet(table_path(source, name)).schema, schemas.ALL_TABLES[name], name)
     written = []
     for name in names:
-        snap = store.write_snapshot(read_table(spark, source, name), f"{table_root}/{name}")
-        written.append((name, spark.read.parquet(snap).count()))
+        store.replace_table(read_table(spark, source, name), table_path(table_root, name))
+        written.append((name, read_table(spark, table_root, name).count()))
     return _counts(spark, written)
 
 
@@ -62,9 +61,9 @@ def write_items(customer_orders: DataFrame, table_root: str, buckets: int | None
     """
     items = clean_order_items(customer_orders)
     if buckets:
-        return store.write_bucketed_snapshot(items, f"{table_root}/items", "items", "order_id", buckets)
-    snap = store.write_snapshot(items, f"{table_root}/items")
-    return customer_orders.sparkSession.read.schema(schemas.ITEMS).parquet(snap)
+        return store.replace_bucketed_table(items, table_path(table_root, "items"), "items", "order_id", buckets)
+    store.replace_table(items, table_path(table_root, "items"))
+    return customer_orders.sparkSession.read.schema(schemas.ITEMS).parquet(table_path(table_root, "items"))
 
 
 def write_trips(
@@ -72,30 +71,28 @@ def write_trips(
 ) -> DataFrame:
     """Write trips and their quarantine of unreadable raw rows; return trips as read back.
 
-    The one-row-per-order input is computed once and kept (memory, spilling
-    to disk) for both writes; a lost executor's blocks are recomputed from
-    the source files.  With ``buckets`` trips are bucketed by order_id.
+    Each reads the source: only unreadable rows are de-duplicated for the
+    quarantine, so nothing needs to be stored in between.  With ``buckets``
+    trips are bucketed by order_id.
     """
     spark = runner_orders.sparkSession
-    one_per_order = runner_orders.dropDuplicates(["order_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_snapshot(trip_quarantine(one_per_order, keep_fraction), f"{table_root}/trip_quarantine")
-        trips = clean_trips(one_per_order, keep_fraction)
-        if buckets:
-            return store.write_bucketed_snapshot(trips, f"{table_root}/trips", "trips", "order_id", buckets)
-        snap = store.write_snapshot(trips, f"{table_root}/trips")
-    finally:
-        one_per_order.unpersist()
-    return spark.read.schema(schemas.TRIPS).parquet(snap)
-
-
-def replace_ratings(ratings: DataFrame, table_dir: str) -> DataFrame:
+    unreadable = trip_quarantine(runner_orders, keep_fraction).dropDuplicates(["order_id"])
+    store.replace_table(unreadable, table_path(table_root, "trip_quarantine"))
+    trips = clean_trips(runner_orders, keep_fraction)
+    path = table_path(table_root, "trips")
+    if buckets:
+        return store.replace_bucketed_table(trips, path, "trips", "order_id", buckets)
+    store.replace_table(trips, path)
+    return spark.read.schema(schemas.TRIPS).parquet(path)
+
+
+def replace_ratings(ratings: DataFrame, path: str) -> DataFrame:
     """Recreate the ratings table from ``ratings`` (every row kept) and read it back."""
     typed = ratings.select(
         F.col("order_id").cast("bigint"), F.col("runner_id").cast("bigint"), F.col("rating").cast("int")
     )
-    snap = store.write_snapshot(typed, table_dir)
-    return ratings.sparkSession.read.schema(schemas.RUNNER_RATINGS).parquet(snap)
+    store.replace_table(typed, path)
+    return ratings.sparkSession.read.schema(schemas.RUNNER_RATINGS).parquet(path)
 
 
 def extend_catalogue(
@@ -117,10 +114,10 @@ def extend_catalogue(
     }
     counts = []
     for name, rows in added.items():
-        table_dir = f"{table_root}/{name}"
         if rows:
-            store.append_to_current(spark.createDataFrame(list(rows), schemas.ALL_TABLES[name]), table_dir)
-        counts.append((name, store.read_current(spark, table_dir, schemas.ALL_TABLES[name]).count()))
+            added_rows = spark.createDataFrame(list(rows), schemas.ALL_TABLES[name])
+            added_rows.write.mode("append").parquet(table_path(table_root, name))
+        counts.append((name, read_table(spark, table_root, name).count()))
     return _counts(spark, counts)
 
 
@@ -171,4 +168,4 @@ def clean_trips_keep_fraction_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replace_ratings_job(spark: SparkSession, base: str) -> DataFrame:
-    return replace_ratings(read_table(spark, base, "runner_ratings"), f"{_tables_root(spark)}/runner_ratings")
+    return replace_ratings(read_table(spark, base, "runner_ratings"), table_path(_tables_root(spark), "runner_ratings"))

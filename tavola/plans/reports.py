@@ -88,8 +88,8 @@ def write_reports(
     written = []
     for name, build in reports.items():
         df = in_display_order(name, build()) if sort else build()
-        snap = store.write_snapshot(df, f"{out}/{name}")
-        written.append((name, spark.read.parquet(snap).count()))
+        store.replace_table(df, f"{out}/{name}")
+        written.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(written, _COUNTS)
 
 
@@ -98,9 +98,8 @@ def run_loyalty_reports(
 ) -> DataFrame:
     """Load the loyalty tables, then write all twelve loyalty reports."""
     loading.load_loyalty_tables(spark, source, table_root)
-    purchases = store.read_current(spark, f"{table_root}/diner_purchases", schemas.DINER_PURCHASES)
-    members = store.read_current(spark, f"{table_root}/members", schemas.MEMBERS)
-    menu = store.read_current(spark, f"{table_root}/menu", schemas.MENU)
+    stored = Tables(spark, table_root)
+    purchases, members, menu = stored.purchases, stored.members, stored.menu
     reports = {
         "customer_spend": lambda: loyalty.customer_spend(purchases, menu),
         "customer_visit_days": lambda: loyalty.customer_visit_days(purchases),

@@ -1,11 +1,14 @@
-"""Replace-safe table writes: every write is a new, committed snapshot folder.
+"""Writes that replace a table, and snapshot folders for streaming results.
 
-A table folder holds ``snapshot=<stamp>`` sub-folders.  A write goes to a new
+:func:`replace_table` is for tables that other tools read: a folder of Parquet
+files with the present rows and nothing else.
+
+Streaming keeps snapshots. Such a folder holds ``snapshot=<stamp>`` sub-folders.  A write goes to a new
 snapshot; Spark's output committer only leaves ``_SUCCESS`` once every task has
 committed, so a job that dies half way leaves an incomplete folder that
 readers ignore, and the previous contents stay readable.  Readers take the
 newest committed snapshot, which gives "drop and recreate" semantics without
-ever deleting data mid-job.  Appends add files to the newest snapshot.
+ever deleting data mid-job.
 Nothing here deletes files.
 """
 
@@ -14,6 +17,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,35 +58,59 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
     return path
 
 
-def write_bucketed_snapshot(df: DataFrame, table_dir: str, name: str, key: str, buckets: int) -> DataFrame:
-    """Write ``df`` as a new snapshot bucketed and sorted by ``key``; return the bucketed table.
+def _beside(path: str, folder: str) -> str:
+    """A new path for the table at ``path`` in a folder next to it."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/{folder}/{name}/{_new_stamp()}"
+
+
+def _put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Move a finished table to ``path``; what was there moves to ``_replaced`` beside it."""
+    fs, target, jvm = _fs(spark, path)
+
+    def move(start: str, end: str) -> None:
+        goal = jvm.org.apache.hadoop.fs.Path(end)
+        fs.mkdirs(goal.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(start), goal):
+            raise OSError(f"cannot move {start} to {end}")
 
-    The snapshot is registered in the session catalog under a name unique to
-    this write, so later joins on ``key`` between tables with the same
-    number of buckets read co-partitioned data and need no shuffle.
+    if fs.exists(target):
+        move(path, _beside(path, "_replaced"))
+    move(staged, path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the only contents of the table at ``path``.
+
+    The rows are written beside the table and moved into place once complete,
+    so a failed write leaves the old table as it was, and any Parquet reader
+    sees the new rows alone. Earlier contents are kept in the folder
+    ``_replaced`` beside the table until someone removes them.
     """
-    stamp = _new_stamp()
-    path = f"{table_dir.rstrip('/')}/{_SNAPSHOT}{stamp}"
-    table = f"{name}_{stamp.replace('-', '_')}"
-    (
-        df.write.mode("errorifexists")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", path)
-        .format("parquet")
-        .saveAsTable(table)
-    )
-    return df.sparkSession.table(table)
+    staged = _beside(path, "_staged")
+    df.write.parquet(staged)
+    _put_in_place(df.sparkSession, staged, path)
+
 
+def replace_bucketed_table(df: DataFrame, path: str, name: str, key: str, buckets: int) -> DataFrame:
+    """As :func:`replace_table`, in ``buckets`` files by ``key``; returns the bucketed table.
 
-def append_to_current(df: DataFrame, table_dir: str) -> str:
-    """Append ``df`` to the newest snapshot (a new snapshot if there is none)."""
+    Joins on ``key`` between tables with the same number of buckets read
+    co-partitioned data and need no shuffle. The session catalog holds one
+    entry for each path, renewed by every write.
+    """
     spark = df.sparkSession
-    snaps = committed_snapshots(spark, table_dir)
-    if not snaps:
-        return write_snapshot(df, table_dir)
-    df.write.mode("append").parquet(snaps[-1])
-    return snaps[-1]
+    staged = _beside(path, "_staged")
+    table = f"{name}_{zlib.crc32(path.encode()):08x}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    (
+        df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        .option("path", staged).format("parquet").saveAsTable(table)
+    )
+    _put_in_place(spark, staged, path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:

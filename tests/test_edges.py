@@ -10,6 +10,7 @@ import pytest
 
 from tavola.operators.cleaning import clean_order_items, clean_trips, trip_quarantine
 from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volumes
+from tavola.sources import store
 from tavola.sources.tables import SchemaMismatchError
 from tests.conftest import assert_same_rows, frame
 
@@ -182,8 +183,45 @@ def test_load_twice_replaces(spark, seed_dir):
     first = dict(loading.load_loyalty_tables(spark, seed_dir, target).collect())
     second = dict(loading.load_loyalty_tables(spark, seed_dir, target).collect())
     assert first == second == {"diner_purchases": 15, "menu": 3, "members": 2}
-    from tavola.sources import store
-    assert store.read_current(spark, f"{target}/diner_purchases").count() == 15
+    stored = spark.read.parquet(f"{target}/diner_purchases.parquet")
+    assert stored.count() == 15 and stored.columns == ["customer_id", "order_date", "product_id"]
+
+
+def test_ingredient_reports_see_an_extended_catalogue(spark, seed_dir):
+    target = tempfile.mkdtemp(prefix="tavola-extend-")
+    loading.load_delivery_tables(spark, seed_dir, target)
+    loading.extend_catalogue(spark, target, [(3, "Supreme")], [(3, "1, 2")])
+    listed = {r.pizza_name for r in ingredients.recipe_ingredients_job(spark, target).collect()}
+    assert "Supreme" in listed
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    path = tempfile.mkdtemp(prefix="tavola-fail-") + "/t.parquet"
+    store.replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="broken row"):
+        store.replace_table(spark.range(9).selectExpr("if(id > 5, raise_error('broken row'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_bucketed_table_has_one_file_per_bucket(spark):
+    path = tempfile.mkdtemp(prefix="tavola-buckets-") + "/t.parquet"
+    rows = spark.range(0, 1000, 1, 16)
+    for _ in range(2):
+        table = store.replace_bucketed_table(rows, path, "bucket_test", "id", 5)
+        assert table.count() == 1000 == spark.read.parquet(path).count()
+        assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) <= 5
+
+
+def test_extras_count_alike_with_and_without_ansi_mode(spark, seed):
+    items, trips = clean_order_items(seed["customer_orders"]), clean_trips(seed["runner_orders"])
+    found = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            found.append(pricing.revenue_with_extras(items, trips, seed["pizza_names"]).collect())
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert found[0] == found[1]
 
 
 def test_replace_ratings_is_idempotent(spark, seed):
@@ -255,7 +293,6 @@ def test_hours_do_not_depend_on_session_time_zone(spark):
 
 def test_report_runner_writes_the_same_rows_as_the_functions(spark, seed, seed_dir):
     from tavola.plans import reports
-    from tavola.sources import store
 
     root = tempfile.mkdtemp(prefix="tavola-reports-")
     summary = dict(reports.run_delivery_reports(spark, seed_dir, f"{root}/tables", f"{root}/out").collect())
@@ -267,10 +304,10 @@ def test_report_runner_writes_the_same_rows_as_the_functions(spark, seed, seed_d
         "net_revenue": pricing.net_revenue(items, trips, seed["pizza_names"]),
     }
     for name, df in expected.items():
-        assert_same_rows(store.read_current(spark, f"{root}/out/{name}"), df.collect())
+        assert_same_rows(spark.read.parquet(f"{root}/out/{name}"), df.collect())
     again = dict(reports.run_delivery_reports(spark, seed_dir, f"{root}/tables", f"{root}/out").collect())
     assert again == summary
-    assert store.read_current(spark, f"{root}/out/item_labels").count() == 14
+    assert spark.read.parquet(f"{root}/out/item_labels").count() == 14
 
 
 def test_display_order(spark, seed):
