@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
@@ -57,15 +57,22 @@ def cancellation_features(items: DataFrame, trips: DataFrame) -> DataFrame:
         F.count_if(F.col("exclusions").isNotNull() | F.col("extras").isNotNull()).alias("modified"),
         F.min("order_time").alias("order_time"),
     )
-    orders = per_order.join(trips.select("order_id", "pickup_time"), "order_id", "inner").withColumn(
-        "cancelled", F.col("pickup_time").isNull().cast("int")
+    orders = per_order.join(trips.select("order_id", "pickup_time", "distance"), "order_id", "inner").withColumns({
+        "cancelled": F.col("pickup_time").isNull().cast("int"), "order_day": F.to_date("order_time"),
+    })
+    # Only orders of earlier days count as a customer's history. Sums per day
+    # come first, so a customer with very many orders is a few rows here.
+    earlier = Window.partitionBy("customer_id").orderBy("order_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = orders.groupBy("customer_id", "order_day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("cancelled").alias("cancels"),
+        F.sum("distance").alias("distance"), F.count("distance").alias("distances"),
     )
-    history = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("customer_orders"), F.sum("cancelled").alias("customer_cancels")
+    history = daily.select(
+        "customer_id", "order_day",
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in ("orders", "cancels", "distance", "distances")),
     )
-    others = F.col("customer_orders") - 1
     hour = F.hour("order_time")
-    return orders.join(history, "customer_id", "inner").select(
+    return orders.join(history, ["customer_id", "order_day"], "inner").select(
         "order_id",
         "customer_id",
         "cancelled",
@@ -74,16 +81,17 @@ def cancellation_features(items: DataFrame, trips: DataFrame) -> DataFrame:
         F.sin(hour * F.lit(2 * 3.141592653589793 / 24)).alias("hour_sin"),
         F.cos(hour * F.lit(2 * 3.141592653589793 / 24)).alias("hour_cos"),
         (C.iso_weekday("order_time") >= 6).cast("double").alias("weekend"),
-        F.log1p(others.cast("double")).alias("log_other_orders"),
-        F.coalesce(
-            (F.col("customer_cancels") - F.col("cancelled")) / F.when(others > 0, others), F.lit(0.0)
-        ).alias("other_cancel_rate"),
+        F.log1p(F.col("earlier_orders").cast("double")).alias("log_earlier_orders"),
+        F.coalesce(F.expr("earlier_cancels / nullif(earlier_orders, 0)"), F.lit(0.0)).alias("earlier_cancel_rate"),
+        F.coalesce(F.expr("earlier_distance / nullif(earlier_distances, 0)"), F.lit(0.0)).cast("double")
+        .alias("earlier_distance"),
         _split("order_id").alias("split"),
     )
 
 
 CANCELLATION_FEATURES = [
-    "pizzas", "modified_share", "hour_sin", "hour_cos", "weekend", "log_other_orders", "other_cancel_rate",
+    "pizzas", "modified_share", "hour_sin", "hour_cos", "weekend", "log_earlier_orders", "earlier_cancel_rate",
+    "earlier_distance",
 ]
 
 
@@ -158,38 +166,41 @@ def hourly_pizzas(items: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(items: DataFrame, weeks: int = 8, as_of: dt.datetime | None = None) -> DataFrame:
+#: What a week counts for next to the week after it.
+WEEKLY_FADE = 0.8
+
+
+def demand_forecast(items: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Pizzas expected in each hour of the week after the data ends (or after ``as_of``).
 
-    The forecast for an hour is the mean count of the same weekday and hour
-    over the last ``weeks`` weeks (missing hours count as zero), scaled by how
-    the last two weeks compare with that whole span.  The data's end time is
-    the one scalar brought to the driver; the 168 forecast hours are
-    generated from it on the cluster.
+    The forecast for an hour is the weighted mean count of the same weekday and
+    hour over the whole history; every week back weighs ``WEEKLY_FADE`` as much
+    as the one after it. Hours without orders count as zero from the first
+    order on. An hour of the week that the history does not reach gets the mean
+    of all hours. The first and last order time are the only values brought to
+    the driver; the 168 hours are generated from them on the cluster.
     """
     history = items if as_of is None else items.where(F.col("order_time") < C.ntz(as_of))
-    last = history.agg(F.max("order_time").alias("last")).first()["last"]
-    if last is None:
+    span = history.agg(F.min("order_time").alias("first"), F.max("order_time").alias("last")).first()
+    if span["last"] is None:
         return history.sparkSession.createDataFrame(
             [], "forecast_hour timestamp_ntz, iso_weekday int, order_hour int, forecast_pizzas double"
         )
-    end = last.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
-    start = end - dt.timedelta(weeks=weeks)
-    recent_start = end - dt.timedelta(weeks=2)
-    windowed = hourly_pizzas(history.where(F.col("order_time") >= C.ntz(start)))
-    profile = windowed.groupBy(
+    start = span["first"].replace(minute=0, second=0, microsecond=0)
+    end = span["last"].replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+    hourly = hourly_pizzas(history.where(F.col("order_time").isNotNull()))
+    weeks_back = F.floor((F.timestamp_diff("HOUR", F.col("hour"), C.ntz(end)) - 1) / (7 * 24))
+    profile = hourly.groupBy(
         C.iso_weekday("hour").alias("iso_weekday"), F.hour("hour").alias("order_hour")
-    ).agg((F.sum("pizzas") / F.lit(float(weeks))).alias("mean_pizzas"))
-    trend = F.coalesce(F.col("recent_week") / F.col("average_week"), F.lit(1.0))
-    hours = windowed.agg(
-        (F.sum(F.when(F.col("hour") >= C.ntz(recent_start), F.col("pizzas"))) / F.lit(2.0)).alias("recent_week"),
-        (F.sum("pizzas") / F.lit(float(weeks))).alias("average_week"),
-    ).select(
+    ).agg(F.sum(F.col("pizzas") * F.pow(F.lit(WEEKLY_FADE), weeks_back)).alias("weighted"))
+    hours = hourly.agg((F.sum("pizzas") / ((end - start) / dt.timedelta(hours=1))).alias("mean_hour")).select(
         F.explode(
             F.sequence(C.ntz(end), C.ntz(end + dt.timedelta(hours=167)), F.expr("INTERVAL 1 HOUR"))
         ).alias("forecast_hour"),
-        trend.alias("trend"),
+        "mean_hour",
     )
+    weeks = F.floor(F.timestamp_diff("HOUR", C.ntz(start), F.col("forecast_hour")) / (7 * 24))
+    total_weight = (1 - F.pow(F.lit(WEEKLY_FADE), weeks)) / (1 - WEEKLY_FADE)
     return (
         hours.withColumn("iso_weekday", C.iso_weekday("forecast_hour"))
         .withColumn("order_hour", F.hour("forecast_hour"))
@@ -198,7 +209,8 @@ def demand_forecast(items: DataFrame, weeks: int = 8, as_of: dt.datetime | None
             "forecast_hour",
             "iso_weekday",
             "order_hour",
-            (F.coalesce(F.col("mean_pizzas"), F.lit(0.0)) * F.col("trend")).alias("forecast_pizzas"),
+            F.when(weeks > 0, F.coalesce("weighted", F.lit(0.0)) / total_weight)
+            .otherwise(F.col("mean_hour")).alias("forecast_pizzas"),
         )
     )
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.plans import delivery, mining, models
+from tavola.sources import schemas
 from tavola.sources.tables import Tables
 from tests.conftest import duck_over, frame
 
@@ -140,6 +141,40 @@ def test_demand_forecast_beats_flat_mean_on_held_out_week(spark, mid):
     assert mae < flat_mae
 
 
+def test_cancellation_model_learns_a_known_relation(spark):
+    """Made-up orders in which only those of five and more pizzas are cancelled."""
+    start = dt.datetime(2020, 1, 6, 12)
+    sizes = {order: 1 + order * 7 % 8 for order in range(600)}
+    items = spark.createDataFrame(
+        [(o, o % 40, 1, None, None, start + dt.timedelta(hours=o)) for o, n in sizes.items() for _ in range(n)],
+        schemas.ITEMS,
+    )
+    trips = spark.createDataFrame(
+        [(o, 1, None if n >= 5 else start + dt.timedelta(hours=o), None if n >= 5 else 5.0, None, None)
+         for o, n in sizes.items()], schemas.TRIPS,
+    )
+    rows = models.cancellation_model(items, trips).collect()
+    chance = [next(v for v in r if isinstance(v, float)) for r in rows]
+    right = [(p > 0.5) == (sizes[r.order_id] >= 5) for p, r in zip(chance, rows, strict=True)]
+    assert len(rows) == 600 and sum(right) > 540
+
+
+def test_demand_forecast_of_one_week_is_that_week(spark):
+    start = dt.datetime(2020, 1, 6)
+    orders = [start + dt.timedelta(hours=h) for h in range(168) for _ in range(1 + h % 3)]
+    items = spark.createDataFrame([(t,) for t in orders], "order_time timestamp_ntz")
+    forecast = sorted(models.demand_forecast(items).collect())
+    assert [round(r.forecast_pizzas, 9) for r in forecast] == [1 + h % 3 for h in range(168)]
+
+
+def test_demand_forecast_counts_old_weeks(spark):
+    start = dt.datetime(2020, 1, 6)
+    items = spark.createDataFrame([(start + dt.timedelta(weeks=w),) for w in (0, 20)], "order_time timestamp_ntz")
+    old = spark.createDataFrame([(start,), (start,), (start + dt.timedelta(weeks=20),)], "order_time timestamp_ntz")
+    total = [sum(r.forecast_pizzas for r in models.demand_forecast(x).collect()) for x in (items, old)]
+    assert total[1] > total[0]
+
+
 def test_customer_segments_cover_every_customer_once(spark, mid):
     segments = models.customer_segments_job(spark, mid)
     n = Tables(spark, mid).purchases.select("customer_id").distinct().count()
