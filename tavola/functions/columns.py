@@ -45,7 +45,7 @@ def id_list(c: str | Column) -> Column:
 def list_entry_count(c: str | Column) -> Column:
     """Number of comma-separated entries in a list text; 0 for NULL."""
     c = col(c)
-    return F.coalesce(F.size(F.split(c, ",")), F.lit(0))
+    return F.coalesce(F.array_size(F.split(c, ",")), F.lit(0))
 
 
 def leading_number_text(c: str | Column, keep_fraction: bool = False) -> Column:

@@ -52,7 +52,8 @@ def _unreadable_flags(keep_fraction: bool) -> dict[str, F.Column]:
 
 def _one_row_per_order(runner_orders: DataFrame) -> DataFrame:
     # Rows sharing an order_id are re-sent copies of one dispatch, so any one
-    # of them stands for the order; partial aggregation keeps this cheap.
+    # of them stands for the order; partial aggregation keeps this cheap, and
+    # parsed numbers and times spare it the sort that text columns need.
     return runner_orders.dropDuplicates(["order_id"])
 
 
@@ -72,14 +73,14 @@ def clean_trips(runner_orders: DataFrame, keep_fraction: bool = False, strict: b
             .otherwise(expr)
             for name, expr in parsed.items()
         }
-    return _one_row_per_order(runner_orders).select(
+    return _one_row_per_order(runner_orders.select(
         "order_id",
         "runner_id",
         parsed["pickup_time"].alias("pickup_time"),
         parsed["distance"].alias("distance"),
         parsed["duration"].alias("duration"),
         C.missing_to_null("cancellation").alias("cancellation"),
-    )
+    ))
 
 
 def trip_quarantine(runner_orders: DataFrame, keep_fraction: bool = False) -> DataFrame:
@@ -93,8 +94,7 @@ def trip_quarantine(runner_orders: DataFrame, keep_fraction: bool = False) -> Da
     for flag in flags.values():
         any_bad = flag if any_bad is None else (any_bad | flag)
     return (
-        _one_row_per_order(runner_orders)
-        .where(any_bad)
+        _one_row_per_order(runner_orders.where(any_bad))
         .select(*runner_orders.columns, problem.alias("unreadable"))
     )
 

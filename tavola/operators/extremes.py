@@ -1,18 +1,15 @@
 """Rows that sit at the minimum or maximum of their group, ties kept.
 
-A window ``rank() over (partition by key order by value)`` sends every row of a
-key to one task, so a key holding a third of the table becomes one huge sort.
-Here the extreme is found with a partially-aggregated ``groupBy`` (a few bytes
-per key leave each task) and the rows are matched back with an equi-join on
-``(key, value)``; the join spreads a hot key's rows by value, and the
-adaptive planner broadcasts the per-key extremes when they are small.
+Only rank 1 is asked for, so Spark keeps each task's own best rows per key and
+shuffles no others (``WindowGroupLimit`` in the plan). The table is read once,
+and a key with a third of the rows sends only its ties for first place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,11 +26,8 @@ def rows_at_extreme(
     returned only for groups that have no real value.  Without it, NULL rows
     are never returned.
     """
-    agg = F.min if how == "min" else F.max
-    renamed = [F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]
-    extreme = df.groupBy(*renamed).agg(agg(value).alias("__extreme"))
-    if not nulls_last:
-        extreme = extreme.where(F.col("__extreme").isNotNull())
-    cond = [F.col(k) == F.col(f"__key{i}") for i, k in enumerate(keys)]
-    cond.append(F.col(value).eqNullSafe(F.col("__extreme")))
-    return df.join(extreme, cond, "inner").select(*df.columns)
+    order = F.col(value).asc_nulls_last() if how == "min" else F.col(value).desc_nulls_last()
+    ranked = df if nulls_last else df.where(F.col(value).isNotNull())
+    place = "_place_" + "_" * max(map(len, df.columns))
+    ranked = ranked.withColumn(place, F.rank().over(Window.partitionBy(*keys).orderBy(order)))
+    return ranked.where(F.col(place) == 1).select(*df.columns)
