@@ -9,7 +9,7 @@ from itertools import islice
 #: Spaces that the split pattern joins with other white space.
 LOOSE_SPACE = re.compile(r" \s")
 #: Chunks kept by a worker; beyond it the store starts anew.
-CAPACITY = 1 << 18
+CAPACITY = 1 << 19
 #: Longer chunks are encoded anew each time.
 LONGEST_KEPT = 64
 

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 from tavola.llm.components import connected_components
 from tavola.llm.minhash import ODD, WORDS, mix
 from tavola.llm.storage import durable
+from tavola.llm.workers import forget
 
 #: A cut's word pair has the smallest hash among so many on either side.
 REACH = 6
@@ -99,6 +100,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """``key``, ``exact`` and how often the pair occurs, summed up over a thousand texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 found = [p for p in map(cut, batch["text"].iloc[at : at + 1000]) if p]
@@ -117,6 +119,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """Every paragraph with its place in its document and its packed shingle hashes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]

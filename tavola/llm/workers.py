@@ -14,3 +14,8 @@ def once(kind: str, key: str, make: Callable[[], Any]) -> Any:
         _kept.pop(kind, None)
         _kept[kind] = (key, make())
     return _kept[kind][1]
+
+
+def forget() -> None:
+    """Frees the memory of kept objects, for operators that need it themselves."""
+    _kept.clear()
