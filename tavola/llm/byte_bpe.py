@@ -24,6 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = 1 << 62
 ROWS_OUT = 500
+#: A piece takes long to merge anew, a chunk of known pieces does not.
+PIECES_KEPT, CHUNKS_KEPT = 3 << 17, 1 << 17
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -92,9 +94,11 @@ class Codec:
     def __init__(self, contents: bytes) -> None:
         self.ranks = parse_ranks(contents)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pieces = ChunkStore(lambda piece: array("I", merge(piece.encode(), self.ranks)).tobytes())
+        self.pieces = ChunkStore(lambda piece: array("I", merge(piece.encode(), self.ranks)).tobytes(), PIECES_KEPT)
         self.find = regex.compile(PATTERN).findall
-        self.encode = ChunkedEncoder(lambda text: b"".join(map(self.pieces.__getitem__, self.find(text))))
+        self.encode = ChunkedEncoder(
+            lambda text: b"".join(map(self.pieces.__getitem__, self.find(text))), CHUNKS_KEPT
+        )
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))

@@ -8,23 +8,25 @@ from itertools import islice
 
 #: Spaces that the split pattern joins with other white space.
 LOOSE_SPACE = re.compile(r" \s")
-#: Chunks kept by a worker; beyond it the store starts anew.
-CAPACITY = 1 << 19
 #: Longer chunks are encoded anew each time.
 LONGEST_KEPT = 64
 
 
 class ChunkStore(dict):
-    """Packed ids by chunk; ``encode`` is asked for those not yet seen."""
+    """Packed ids by chunk; ``encode`` is asked for those not yet seen.
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    Beyond ``capacity`` chunks, of about 200 bytes each, the store starts anew.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], capacity: int) -> None:
         super().__init__()
+        self.capacity = capacity
         self.encode = encode
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.encode(chunk)
         if len(chunk) <= LONGEST_KEPT:
-            if len(self) >= CAPACITY:
+            if len(self) >= self.capacity:
                 self.clear()
             self[chunk] = ids
         return ids
@@ -38,9 +40,9 @@ class ChunkedEncoder:
     separately. Texts with other runs of white space are encoded as a whole.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], bytes], capacity: int) -> None:
         self.encode = encode
-        self.spaced = ChunkStore(lambda chunk: encode(" " + chunk))
+        self.spaced = ChunkStore(lambda chunk: encode(" " + chunk), capacity)
 
     def __call__(self, text: str) -> bytes:
         if not text or LOOSE_SPACE.search(text):

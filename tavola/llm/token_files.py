@@ -28,6 +28,7 @@ from tavola.llm.workers import once
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A block is closed once it has this many ids; documents are never divided.
 BLOCK_IDS = 1 << 20
+CHUNKS_KEPT = 1 << 19
 STORE = "part int, block int, before long, n_ids long, vocabulary int, doc_ids array<long>, data binary"
 
 
@@ -46,7 +47,9 @@ def load(contents: str) -> Tokenizer:
 def encoder(contents: str) -> ChunkedEncoder:
     """Packed ids of whole texts by the tokenizer with these file contents."""
     tokenizer = load(contents)
-    return ChunkedEncoder(lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
+    return ChunkedEncoder(
+        lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes(), CHUNKS_KEPT
+    )
 
 
 def write(
