@@ -36,6 +36,11 @@ def order_rollup(items: DataFrame) -> DataFrame:
     )
 
 
+def pizzas_per_order(items: DataFrame, *keys: str) -> DataFrame:
+    """Pizza count per order_id and ``keys``, left partitioned by order_id for a join on it."""
+    return items.repartition("order_id").groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("pizzas"))
+
+
 def _pizza_wait_sums() -> tuple[F.Column, F.Column]:
     """(total wait µs over pizzas, number of pizzas) for delivered orders, as aggregates."""
     done = F.col("pickup_time").isNotNull()
@@ -132,7 +137,7 @@ JOIN trips t ON i.order_id = t.order_id GROUP BY 1""")
 
 def distance_by_customer(items: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean trip distance per customer, each order counted once per pizza, rounded half to even."""
-    per_order = items.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    per_order = pizzas_per_order(items, "customer_id")
     known = F.col("distance").isNotNull()
     return (
         per_order.join(trips, "order_id", "inner")
@@ -156,9 +161,8 @@ FROM items i JOIN trips t ON i.order_id = t.order_id GROUP BY 1""")
 
 def distance_by_customer_per_order(items: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean trip distance per customer, each order once, rounded half to even."""
-    orders = items.select("order_id", "customer_id").distinct()
     return (
-        orders.join(trips, "order_id", "inner")
+        pizzas_per_order(items, "customer_id").join(trips, "order_id", "inner")
         .groupBy("customer_id")
         .agg(F.bround(F.avg("distance"), 0).alias("avg_distance_travelled"))
     )
@@ -207,12 +211,16 @@ def delivery_report(items: DataFrame, trips: DataFrame, ratings: DataFrame) -> D
     """One row per rated order and distinct (customer, rating, order time), with its measures.
 
     Every matching rating row counts, so a rating sent twice doubles the pizza count.
+    Pizzas, trips and ratings all meet by order_id alone: the courier is compared
+    as a range, which keeps it out of the join key and saves another shuffle.
     """
-    per_order = items.groupBy("order_id", "customer_id", "order_time").agg(
-        F.count(F.lit(1)).alias("pizzas")
+    per_order = pizzas_per_order(items, "customer_id", "order_time")
+    rated = ratings.select(F.col("order_id").alias("rated_order"), F.col("runner_id").alias("rated_runner"), "rating")
+    same_trip = (F.col("order_id") == F.col("rated_order")) & F.col("runner_id").between(
+        F.col("rated_runner"), F.col("rated_runner")
     )
     keys = ["order_id", "customer_id", "runner_id", "rating", "order_time"]
-    joined = per_order.join(trips, "order_id", "inner").join(ratings, ["order_id", "runner_id"], "inner")
+    joined = per_order.join(trips, "order_id", "inner").join(rated, same_trip, "inner")
     grouped = joined.groupBy(*keys, "pickup_time", "distance", "duration").agg(
         F.sum("pizzas").alias("total_number_of_pizza")
     )

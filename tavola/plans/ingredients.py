@@ -143,14 +143,17 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY kind ORDER BY times DESC, toppin
 SELECT kind, CAST(position AS INTEGER) AS position, topping_name, times FROM r WHERE position <= 5"""
 
 
-def names_per_list(items: DataFrame, toppings: DataFrame, column: str, alias: str) -> DataFrame:
-    """Per distinct list text in ``column``: names of its distinct known ids in id order."""
-    texts = items.where(F.col(column).isNotNull()).select(column).distinct()
+def names_per_list(items: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per distinct exclusions or extras text: names of its distinct known ids in id order.
+
+    Both columns go through one read of the pizzas, since a text means the same in either.
+    """
+    texts = items.select(F.explode(F.array("exclusions", "extras")).alias("text")).where("text is not null").distinct()
     return (
-        texts.select(column, F.explode(F.array_distinct(C.id_list(column))).alias("topping_id"))
+        texts.select("text", F.explode(F.array_distinct(C.id_list("text"))).alias("topping_id"))
         .join(toppings, "topping_id", "inner")
-        .groupBy(column)
-        .agg(F.expr("listagg(topping_name, ',') WITHIN GROUP (ORDER BY topping_id)").alias(alias))
+        .groupBy("text")
+        .agg(F.expr("listagg(topping_name, ',') WITHIN GROUP (ORDER BY topping_id)").alias("names"))
     )
 
 
@@ -170,11 +173,12 @@ def item_labels(items: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
         F.when(F.col("added").isNotNull(), F.concat(F.lit(" - Extra "), F.col("added"))),
     )
     named = items.join(names, "pizza_id", "inner")
+    lists = names_per_list(items, toppings)
     with_excluded = left_join_spreading_nulls(
-        named, names_per_list(items, toppings, "exclusions", "excluded"), "exclusions", ["order_id"]
+        named, lists.withColumnsRenamed({"text": "exclusions", "names": "excluded"}), "exclusions", ["order_id"]
     )
     with_added = left_join_spreading_nulls(
-        with_excluded, names_per_list(items, toppings, "extras", "added"), "extras", ["order_id"]
+        with_excluded, lists.withColumnsRenamed({"text": "extras", "names": "added"}), "extras", ["order_id"]
     )
     return with_added.select("order_id", "customer_id", label.alias("order_string"))
 
@@ -196,29 +200,6 @@ SELECT ii.order_id, ii.customer_id,
 FROM ii JOIN pizza_names n ON ii.pizza_id = n.pizza_id LEFT JOIN l ON ii.item_id = l.item_id"""
 
 
-def _remaining_names(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per distinct (pizza_id, exclusions): names of the recipe ids left after exclusions."""
-    pairs = items.select("pizza_id", "exclusions").distinct()
-    return (
-        ingredient_bag_recipe_part(pairs, recipes)
-        .select("pizza_id", "exclusions", F.explode("remaining").alias("topping_id"))
-        .join(toppings, "topping_id", "inner")
-        .groupBy("pizza_id", "exclusions")
-        .agg(F.collect_list("topping_name").alias("base_names"))
-    )
-
-
-def _extra_names(items: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per distinct extras text: the name of every known entry, repeats kept."""
-    texts = items.where(F.col("extras").isNotNull()).select("extras").distinct()
-    return (
-        texts.select("extras", F.explode(C.id_list("extras")).alias("topping_id"))
-        .join(toppings, "topping_id", "inner")
-        .groupBy("extras")
-        .agg(F.collect_list("topping_name").alias("extra_names"))
-    )
-
-
 def _count_labels(bag: F.Column, sort_by: str = "label") -> F.Column:
     """'name' or 'cxname' for each distinct name in ``bag``, joined with ','.
 
@@ -241,28 +222,23 @@ def item_ingredient_lists(
 ) -> DataFrame:
     """'Name - 2xa,b,c' per named pizza with a non-empty bag; labels in code-point order.
 
-    A bag's names come from two small lookups - recipe minus exclusions per
-    (pizza_id, exclusions), extras per extras text.  Counting and labelling
-    happen inside each row of the distinct (pizza_id, exclusions, extras)
-    configurations, and the finished lists are joined back to the pizzas.
+    A list depends only on (pizza_id, exclusions, extras), so it is worked out
+    once per distinct combination and joined back to the pizzas. The bags are
+    filled where the combinations already lie, without another shuffle.
     """
-    empty = F.array().cast("array<string>")
-    base = _remaining_names(items, recipes, toppings)
-    configs = items.select("pizza_id", "exclusions", "extras").distinct()
-    bag = F.concat(F.coalesce("base_names", empty), F.coalesce("extra_names", empty))
-    with_base = _join_null_safe(configs.join(names, "pizza_id", "inner"), base, ["pizza_id", "exclusions"])
-    lists = (
-        left_join_spreading_nulls(with_base, _extra_names(items, toppings), "extras", ["pizza_id", "exclusions"])
-        .withColumn("bag", bag)
-        .where(F.size("bag") > 0)
-        .select(
-            "pizza_id", "exclusions", "extras",
-            F.concat(F.col("pizza_name"), F.lit(" - "), _count_labels(F.col("bag"), sort_by)).alias(
-                "ingredient_list"
-            ),
-        )
+    keys = ["pizza_id", "exclusions", "extras"]
+    bags = (
+        ingredient_bag_recipe_part(items.select(*keys).distinct(), recipes)
+        .select(*keys, F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
+        .join(toppings, "topping_id", "inner")
+        .groupBy(*keys)
+        .agg(F.collect_list("topping_name").alias("bag"))
     )
-    return _join_null_safe(items, lists, ["pizza_id", "exclusions", "extras"], "inner").select(
+    labels = _count_labels(F.col("bag"), sort_by)
+    lists = bags.join(names, "pizza_id", "inner").select(
+        *keys, F.concat(F.col("pizza_name"), F.lit(" - "), labels).alias("ingredient_list")
+    )
+    return _join_null_safe(items, lists, keys, "inner").select(
         "order_id", "customer_id", "ingredient_list"
     )
 
@@ -300,27 +276,22 @@ def _delivered_items(items: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _usage_entries(pizzas: DataFrame, recipes: DataFrame, toppings: DataFrame, keys: list[str]) -> DataFrame:
-    """Bag entries per ``keys`` and topping name, weighted by pizza counts.
+    """Bag entries per ``keys`` and topping name.
 
-    A bag is (recipe set - excluded ids) plus every extra, so its two parts
-    are counted separately: the recipe part per (pizza_id, exclusions) and
-    the extras part per extras text - both far fewer than pizzas.
+    A bag is (recipe set - excluded ids) plus every extra. The pizzas are read
+    once: equal bags are counted together, then their entries per topping id,
+    and only those few counts meet the topping names.
     """
-    base = ingredient_bag_recipe_part(
-        pizzas.groupBy(*keys, "pizza_id", "exclusions").agg(F.count(F.lit(1)).alias("pizzas")), recipes
-    ).select(*keys, "pizzas", F.explode("remaining").alias("topping_id"))
-    added = (
-        pizzas.where(F.col("extras").isNotNull())
-        .groupBy(*keys, "extras")
-        .agg(F.count(F.lit(1)).alias("pizzas"))
-        .select(*keys, "pizzas", F.explode(C.id_list("extras")).alias("topping_id"))
-    )
-    return (
-        base.unionByName(added)
-        .join(toppings, "topping_id", "inner")
-        .groupBy(*keys, "topping_name")
+    bags = pizzas.groupBy(*keys, "pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("pizzas"))
+    per_id = (
+        ingredient_bag_recipe_part(bags, recipes)
+        .select(*keys, "pizzas", F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
+        .groupBy(*keys, "topping_id")
         .agg(F.sum("pizzas").alias("entries"))
     )
+    return per_id.join(toppings, "topping_id", "inner").groupBy(*keys, "topping_name").agg(
+        F.sum("entries").alias("entries")
+    )
 
 
 def ingredient_bag_recipe_part(groups: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -54,3 +54,34 @@ def test_catalogue_broadcast_depends_on_checked_size(spark, data_root, monkeypat
     monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", 0)
     plain = tables.read_catalogue(spark, base, "menu")._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in plain.lower()
+
+
+@pytest.fixture
+def without_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [ingredients.ingredient_usage_job, ingredients.ingredient_demand_by_day_job])
+def test_ingredient_usage_reads_the_orders_once(spark, data_root, without_broadcast, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("customer_orders.parquet") == plan.count("runner_orders.parquet") == 1
+
+
+def test_ingredient_lists_read_the_orders_twice(spark, data_root):
+    plan = _plan(ingredients.item_ingredient_lists_job(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("customer_orders.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    "job", [delivery.delivery_report_job, delivery.distance_by_customer_job, delivery.distance_by_customer_per_order_job]
+)
+def test_pizzas_are_shuffled_once_to_meet_their_trips(spark, data_root, without_broadcast, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(order_id" in line or "hashpartitioning(rated" in line]
+    by_order_alone = [line for line in shuffles if line.split("hashpartitioning(")[1].count("#") == 1]
+    assert plan.count("customer_orders.parquet") == 1
+    assert len([line for line in shuffles if line not in by_order_alone]) <= 1  # copies of trips are removed by all columns
+    assert len(by_order_alone) == plan.count("SortMergeJoin") + 1
