@@ -488,6 +488,45 @@ SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS deliveri
 FROM f GROUP BY 1, 2""")
 
 
+def runner_utilisation(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
+    """Per courier and day: minutes on deliveries against the length of the day's shifts.
+
+    A shift lasts from its first pickup to the latest end of its trips and
+    belongs to the day on which it began. A trip without a duration counts as
+    0 minutes. Overlapping trips count in full, so the share may exceed 100 %;
+    it is NULL for shifts without length.
+    """
+    done = delivered(trips).select("runner_id", "pickup_time", F.coalesce("duration", F.lit(0)).alias("duration"))
+    shifts = (
+        session_events(done, "runner_id", "pickup_time", gap_minutes)
+        .groupBy("runner_id", "session_start")
+        .agg(
+            F.sum("duration").alias("minutes"),
+            F.max(F.timestamp_add("MINUTE", F.col("duration"), F.col("pickup_time"))).alias("end"),
+        )
+    )
+    seconds = F.sum(F.timestamp_diff("SECOND", F.col("session_start"), F.col("end")))
+    return (
+        shifts.groupBy("runner_id", F.to_date("session_start").alias("shift_date"))
+        .agg(F.sum("minutes").alias("delivery_minutes"), (seconds / F.lit(60.0)).alias("shift_minutes"))
+        .withColumn("utilisation_pct", F.try_divide(F.lit(100.0) * F.col("delivery_minutes"), F.col("shift_minutes")))
+    )
+
+
+RUNNER_UTILISATION_SQL = with_cleaned("""
+, p AS (SELECT runner_id, pickup_time, COALESCE(duration, 0) AS duration FROM trips WHERE pickup_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
+                       OR date_diff('second', LAG(pickup_time) OVER w, pickup_time) >= 2700 THEN 1 ELSE 0 END AS nw
+      FROM p WINDOW w AS (PARTITION BY runner_id ORDER BY pickup_time)),
+g AS (SELECT *, SUM(nw) OVER (PARTITION BY runner_id ORDER BY pickup_time ROWS UNBOUNDED PRECEDING) AS sid FROM f),
+h AS (SELECT runner_id, MIN(pickup_time) AS begun, SUM(duration) AS minutes,
+             MAX(pickup_time + to_minutes(duration)) AS ended FROM g GROUP BY runner_id, sid)
+SELECT runner_id, CAST(begun AS DATE) AS shift_date, CAST(SUM(minutes) AS BIGINT) AS delivery_minutes,
+       SUM(date_diff('second', begun, ended)) / 60.0::DOUBLE AS shift_minutes,
+       100.0::DOUBLE * SUM(minutes) / NULLIF(SUM(date_diff('second', begun, ended)) / 60.0::DOUBLE, 0) AS utilisation_pct
+FROM h GROUP BY 1, 2""")
+
+
 RUNNER_SHIFT_REPORT_SQL = with_cleaned("""
 , p AS (SELECT runner_id, pickup_time, distance, duration FROM trips WHERE pickup_time IS NOT NULL),
 f AS (SELECT *, CASE WHEN LAG(pickup_time) OVER w IS NULL
@@ -596,3 +635,7 @@ def runner_shift_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def runner_daily_load_job(spark: SparkSession, base: str) -> DataFrame:
     return runner_daily_load(Tables(spark, base).trips)
+
+
+def runner_utilisation_job(spark: SparkSession, base: str) -> DataFrame:
+    return runner_utilisation(Tables(spark, base).trips)

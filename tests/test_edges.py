@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -323,3 +324,18 @@ def test_display_order(spark, seed):
     ).collect()
     assert [r.order_id for r in labels] == sorted(r.order_id for r in labels)
     assert [r.order_string for r in labels if r.order_id == 3] == ["Meatlovers", "Vegetarian"]
+
+
+def test_courier_utilisation_over_midnight_and_without_durations(spark):
+    trips = trips_of(spark, [
+        (1, 1, "2021-01-01 23:50:00", "5km", "20 minutes", None),
+        (2, 1, "2021-01-02 00:20:00", "5km", "30", None),
+        (3, 1, "2021-01-02 10:00:00", "5km", None, None),
+        (4, 2, "2021-01-01 12:00:00", "5km", "40", None),
+        (5, 2, "2021-01-01 12:10:00", "5km", "10", None),
+        (6, 2, None, None, None, "Customer Cancellation"),
+    ])
+    day = lambda n: dt.date(2021, 1, n)
+    assert_same_rows(delivery.runner_utilisation(trips), [
+        (1, day(1), 50, 60.0, 100 * 50 / 60.0), (1, day(2), 0, 0.0, None), (2, day(1), 50, 40.0, 125.0),
+    ])
