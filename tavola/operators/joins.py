@@ -15,23 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NULL_SALT_BUCKETS = 1024
-
 
 def left_join_spreading_nulls(
     left: DataFrame,
     right: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    buckets: int = NULL_SALT_BUCKETS,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on string column ``key``, NULL keys spread out.
 
-    The hash of the left columns ``spread_by`` picks the salt for NULL-key
-    rows.  ``right`` must hold no NULL keys.
+    The hash of the left columns ``spread_by`` is the salt of NULL-key rows, so
+    they fill as many partitions as the join has.  ``right`` must hold no NULL keys.
     """
-    hashed = F.xxhash64(*[F.col(c) for c in spread_by])
-    salt = F.concat(F.lit("#"), F.pmod(hashed, F.lit(buckets)).cast("string"))
+    salt = F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in spread_by]).cast("string"))
     l = left.withColumn("__key", F.coalesce(F.col(key), salt)).withColumn("__null", F.col(key).isNull())
     r = right.withColumnRenamed(key, "__key").withColumn("__null", F.lit(False))
     return l.join(r, ["__key", "__null"], "left").drop("__key", "__null")
