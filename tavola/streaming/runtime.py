@@ -86,21 +86,21 @@ def _base(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
     if not snaps:
         return None, -1
     newest = snaps[-1]
-    return newest, int(spark.read.parquet(newest).agg(F.max("__upto")).first()[0])
+    upto = spark.read.parquet(newest).agg(F.max("__upto")).first()[0]
+    # A base without rows stands for no batch; the batches themselves are still there.
+    return (None, -1) if upto is None else (newest, int(upto))
 
 
 def _current_rows(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The compacted base and all later batches in one scan, however many there are."""
     base, upto = _base(spark, out_dir)
     paths = committed_batches(spark, out_dir, after=upto)
-    parts = [spark.read.parquet(p) for p in paths]
     if base is not None:
-        parts.insert(0, spark.read.parquet(base).drop("__upto"))
-    if not parts:
+        paths.insert(0, base)
+    if not paths:
         return None
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
+    stored = spark.read.parquet(paths[0]).drop("__upto").schema
+    return spark.read.schema(stored).parquet(*paths)
 
 
 def latest_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], schema) -> DataFrame:
