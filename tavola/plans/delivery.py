@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
@@ -539,6 +539,72 @@ SELECT runner_id, MIN(pickup_time) AS shift_start, MAX(pickup_time) AS last_pick
 FROM g GROUP BY runner_id, sid""")
 
 
+def open_orders_by_hour(items: DataFrame, trips: DataFrame) -> DataFrame:
+    """Orders waiting for pickup in each clock hour: most at once, since when, and on average.
+
+    An order waits from its order time until just before its pickup. Changes
+    are added up per instant first. One running total then covers the hours,
+    of which there are as many as the calendar has, and another the instants
+    within each hour.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    waits = (
+        items.groupBy("order_id").agg(F.min("order_time").alias("start"))
+        .join(delivered(trips).select("order_id", F.col("pickup_time").alias("end")), "order_id", "inner")
+        .where(F.col("end") > F.col("start"))
+    )
+    steps = [("start", 1), ("end", -1)]
+    events = F.array(
+        *[F.struct(F.col(c).alias("at"), F.lit(by).alias("change")) for c, by in steps],
+        # The start of an hour is an instant too: orders may be waiting since an earlier one.
+        *[F.struct(C.hour_start(c).alias("at"), F.lit(0).alias("change")) for c, _ in steps],
+    )
+    changes = (
+        waits.select(F.explode(events).alias("e")).groupBy(F.col("e.at").alias("at"))
+        .agg(F.sum("e.change").alias("change")).withColumn("hour", C.hour_start("at"))
+    )
+    in_order = Window.orderBy("hour")
+    hours = changes.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        "hour",
+        F.sum("change").over(in_order).alias("after"),
+        (F.sum("change").over(in_order) - F.col("change")).alias("before"),
+        F.lead("hour").over(in_order).alias("next_hour"),
+    )
+    within = Window.partitionBy("hour").orderBy("at")
+    waiting = changes.join(hours.select("hour", "before"), "hour").select(
+        "hour", "at",
+        (F.col("before") + F.sum("change").over(within)).alias("open"),
+        F.coalesce(F.lead("at").over(within), F.col("hour") + hour).alias("until"),
+    )
+    first_peak = F.min(F.struct((-F.col("open")).alias("fewer"), "at"))
+    busy = waiting.groupBy("hour").agg(
+        F.max("open").alias("peak_open"),
+        first_peak["at"].alias("peak_time"),
+        (F.sum(F.col("open") * C.wait_micros("at", "until")) / F.lit(60.0 * C.MICROS_PER_MINUTE)).alias("avg_open"),
+    ).where("peak_open > 0")
+    spanned = (
+        hours.where((F.col("after") > 0) & (F.col("next_hour") > F.col("hour") + hour))
+        .select("after", F.explode(F.sequence(F.col("hour") + hour, F.col("next_hour") - hour, hour)).alias("hour"))
+        .select("hour", F.col("after").alias("peak_open"), F.col("hour").alias("peak_time"),
+                F.col("after").cast("double").alias("avg_open"))
+    )
+    return busy.unionByName(spanned)
+
+
+OPEN_ORDERS_BY_HOUR_SQL = with_cleaned("""
+, w AS (SELECT o.t AS s, t.pickup_time AS e FROM (SELECT order_id, MIN(order_time) AS t FROM items GROUP BY 1) o
+        JOIN trips t ON o.order_id = t.order_id WHERE t.pickup_time > o.t),
+h AS (SELECT s, e, unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+      FROM w),
+p AS (SELECT hour, GREATEST(s, hour) AS s, LEAST(e, hour + INTERVAL 1 HOUR) AS e FROM h),
+n AS (SELECT a.hour, a.s, COUNT(*) AS open FROM (SELECT DISTINCT hour, s FROM p) a
+      JOIN p ON p.hour = a.hour AND p.s <= a.s AND p.e > a.s GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY hour ORDER BY open DESC, s) AS place FROM n)
+SELECT r.hour, r.open AS peak_open, r.s AS peak_time, avg_open
+FROM r JOIN (SELECT hour, SUM(epoch_us(e) - epoch_us(s)) / 3.6e9 AS avg_open FROM p GROUP BY 1) a ON r.hour = a.hour
+WHERE place = 1""")
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -639,3 +705,8 @@ def runner_daily_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 def runner_utilisation_job(spark: SparkSession, base: str) -> DataFrame:
     return runner_utilisation(Tables(spark, base).trips)
+
+
+def open_orders_by_hour_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return open_orders_by_hour(t.items, t.trips)

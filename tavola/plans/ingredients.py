@@ -200,8 +200,8 @@ SELECT ii.order_id, ii.customer_id,
 FROM ii JOIN pizza_names n ON ii.pizza_id = n.pizza_id LEFT JOIN l ON ii.item_id = l.item_id"""
 
 
-def _count_labels(bag: F.Column, sort_by: str = "label") -> F.Column:
-    """'name' or 'cxname' for each distinct name in ``bag``, joined with ','.
+def _count_labels(bag: F.Column, sort_by: str = "label", separator: str = ",") -> F.Column:
+    """'name' or 'cxname' for each distinct name in ``bag``, joined with ``separator``.
 
     Labels sort by their own text in code-point order ('2xEgg' before
     'Basil'), or by topping name with ``sort_by='name'``.
@@ -214,11 +214,37 @@ def _count_labels(bag: F.Column, sort_by: str = "label") -> F.Column:
         ordered = F.transform(F.array_sort(F.array_distinct(bag)), label)
     else:
         ordered = F.array_sort(F.transform(F.array_distinct(bag), label))
-    return F.array_join(ordered, ",")
+    return F.array_join(ordered, separator)
+
+
+def _bags_by_configuration(
+    items: DataFrame, recipes: DataFrame, toppings: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """``bag``, the topping names on a pizza, per (pizza_id, exclusions, extras).
+
+    Configurations without a known topping are left out, or have an empty bag
+    with ``how="left"``.
+    """
+    keys = ["pizza_id", "exclusions", "extras"]
+    entries = F.concat("remaining", C.id_list("extras"))
+    explode = F.explode_outer if how == "left" else F.explode
+    return (
+        ingredient_bag_recipe_part(items.select(*keys).distinct(), recipes)
+        .select(*keys, explode(entries).alias("topping_id"))
+        .join(toppings, "topping_id", how)
+        .groupBy(*keys)
+        .agg(F.collect_list("topping_name").alias("bag"))
+    )
 
 
 def item_ingredient_lists(
-    items: DataFrame, recipes: DataFrame, names: DataFrame, toppings: DataFrame, sort_by: str = "label"
+    items: DataFrame,
+    recipes: DataFrame,
+    names: DataFrame,
+    toppings: DataFrame,
+    sort_by: str = "label",
+    name_separator: str = " - ",
+    ingredient_separator: str = ",",
 ) -> DataFrame:
     """'Name - 2xa,b,c' per named pizza with a non-empty bag; labels in code-point order.
 
@@ -227,16 +253,10 @@ def item_ingredient_lists(
     filled where the combinations already lie, without another shuffle.
     """
     keys = ["pizza_id", "exclusions", "extras"]
-    bags = (
-        ingredient_bag_recipe_part(items.select(*keys).distinct(), recipes)
-        .select(*keys, F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
-        .join(toppings, "topping_id", "inner")
-        .groupBy(*keys)
-        .agg(F.collect_list("topping_name").alias("bag"))
-    )
-    labels = _count_labels(F.col("bag"), sort_by)
+    bags = _bags_by_configuration(items, recipes, toppings)
+    labels = _count_labels(F.col("bag"), sort_by, ingredient_separator)
     lists = bags.join(names, "pizza_id", "inner").select(
-        *keys, F.concat(F.col("pizza_name"), F.lit(" - "), labels).alias("ingredient_list")
+        *keys, F.concat(F.col("pizza_name"), F.lit(name_separator), labels).alias("ingredient_list")
     )
     return _join_null_safe(items, lists, keys, "inner").select(
         "order_id", "customer_id", "ingredient_list"
@@ -271,6 +291,51 @@ FROM ii JOIN pizza_names n ON ii.pizza_id = n.pizza_id JOIN l ON ii.item_id = l.
 )
 
 
+def kitchen_tickets(
+    items: DataFrame,
+    recipes: DataFrame,
+    names: DataFrame,
+    toppings: DataFrame,
+    name_separator: str = ": ",
+    ingredient_separator: str = ", ",
+) -> DataFrame:
+    """One ticket per order: a line per pizza with its ingredients by name, doubled ones marked.
+
+    A pizza without known toppings is a line with its name alone. Pizzas
+    missing from ``names`` have no line and are counted in ``unknown_pizzas``.
+    Lines are worked out once per distinct pizza configuration.
+    """
+    keys = ["pizza_id", "exclusions", "extras"]
+    labels = _count_labels(F.col("bag"), "name", ingredient_separator)
+    line = F.concat("pizza_name", F.when(F.size("bag") > 0, F.concat(F.lit(name_separator), labels)).otherwise(""))
+    lines = (
+        _bags_by_configuration(items, recipes, toppings, "left").join(names, "pizza_id", "inner")
+        .groupBy(*keys).agg(F.collect_list(line).alias("lines"))
+    )
+    ticket = F.array_sort(F.flatten(F.collect_list("lines")))
+    return (
+        _join_null_safe(items, lines, keys)
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("pizzas"),
+            F.count_if(F.col("lines").isNull()).alias("unknown_pizzas"),
+            F.when(F.size(ticket) > 0, F.array_join(ticket, "\n")).alias("ticket"),
+        )
+    )
+
+
+KITCHEN_TICKETS_SQL = f"""WITH {ITEMS_CTE}, {_item_ids_cte()}, {_bag_sql('ii')},
+e AS (SELECT u.item_id, t.topping_name, COUNT(*) AS c FROM (SELECT item_id, unnest(bag) AS topping_id FROM b) u
+      JOIN pizza_toppings t ON u.topping_id = t.topping_id GROUP BY 1, 2),
+l AS (SELECT item_id, string_agg(CASE WHEN c > 1 THEN CAST(c AS VARCHAR) || 'x' ELSE '' END || topping_name, ', '
+                                 ORDER BY topping_name) AS labels FROM e GROUP BY 1),
+n AS (SELECT ii.item_id, n.pizza_name || COALESCE(': ' || l.labels, '') AS line
+      FROM ii JOIN pizza_names n ON ii.pizza_id = n.pizza_id LEFT JOIN l ON ii.item_id = l.item_id)
+SELECT ii.order_id, COUNT(DISTINCT ii.item_id) AS pizzas, COUNT(*) FILTER (WHERE n.item_id IS NULL) AS unknown_pizzas,
+       string_agg(n.line, chr(10) ORDER BY n.line) AS ticket
+FROM ii LEFT JOIN n ON ii.item_id = n.item_id GROUP BY 1"""
+
+
 def _delivered_items(items: DataFrame, trips: DataFrame) -> DataFrame:
     return items.join(delivered(trips).select("order_id"), "order_id", "left_semi")
 
@@ -412,6 +477,11 @@ def item_ingredient_lists_job(spark: SparkSession, base: str) -> DataFrame:
     return item_ingredient_lists(t.items, t.recipes, t.names, t.toppings)
 
 
+def kitchen_tickets_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return kitchen_tickets(t.items, t.recipes, t.names, t.toppings)
+
+
 def ingredient_usage_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ingredient_usage(t.items, t.trips, t.recipes, t.toppings)

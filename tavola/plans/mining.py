@@ -7,7 +7,7 @@ purchases never gathers an unbounded list in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
@@ -87,6 +87,66 @@ SELECT order_date, COUNT(DISTINCT customer_id) AS customers FROM diner_purchases
 WHERE order_date IS NOT NULL GROUP BY 1"""
 
 
+def product_similarities(bought: DataFrame) -> DataFrame:
+    """Cosine similarity of every two products over the customers who bought them.
+
+    ``bought`` has one row per customer and product. The pairs of a customer
+    are at most those of the menu, and are counted before they move.
+    """
+    baskets = bought.groupBy("customer_id").agg(F.collect_list("product_name").alias("basket"))
+    pairs = (
+        baskets.select(F.explode("basket").alias("product_name"), "basket")
+        .select("product_name", F.explode("basket").alias("other"))
+        .groupBy("product_name", "other").agg(F.count(F.lit(1)).alias("both"))
+    )
+    buyers = pairs.where("product_name = other").select("product_name", F.col("both").alias("buyers"))
+    return (
+        pairs.join(buyers, "product_name")
+        .join(buyers.select(F.col("product_name").alias("other"), F.col("buyers").alias("other_buyers")), "other")
+        .select("product_name", "other", (F.col("both") / F.sqrt(F.col("buyers") * F.col("other_buyers"))).alias("likeness"))
+    )
+
+
+def product_recommendations(purchases: DataFrame, menu: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products that go best with what each customer has bought, of those not yet bought.
+
+    A product's score is the sum of its similarities to the customer's
+    products; ties go to the smaller name. Likenesses are summed as decimals,
+    so the order of rows never changes a score.
+    """
+    bought = (
+        purchases.where("customer_id is not null").select("customer_id", "product_id").distinct()
+        .join(menu.select("product_id", "product_name").where("product_name is not null"), "product_id", "inner")
+        .select("customer_id", "product_name").distinct()
+    )
+    score = F.round(F.sum(F.col("likeness").cast("decimal(28,18)")), 6).cast("double")
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_name"))
+    return (
+        bought.join(product_similarities(bought), "product_name")
+        .groupBy("customer_id", F.col("other").alias("product_name"))
+        .agg(score.alias("score"), F.bool_or(F.col("product_name") == F.col("other")).alias("has"))
+        .where("not has and score > 0")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select("customer_id", "rank", "product_name", "score")
+    )
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT s.customer_id, m.product_name AS p FROM diner_purchases s
+           JOIN menu m ON s.product_id = m.product_id WHERE s.customer_id IS NOT NULL AND m.product_name IS NOT NULL),
+n AS (SELECT p, COUNT(*) AS n FROM b GROUP BY 1),
+likeness AS (SELECT x.p, y.p AS q, COUNT(*) / sqrt(ANY_VALUE(nx.n) * ANY_VALUE(ny.n)) AS s
+             FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.p <> y.p
+             JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p GROUP BY 1, 2),
+scores AS (SELECT b.customer_id, l.q AS product_name, ROUND(SUM(CAST(l.s AS DECIMAL(28,18))), 6) AS score
+           FROM b JOIN likeness l ON b.p = l.p
+           WHERE NOT EXISTS (SELECT 1 FROM b o WHERE o.customer_id = b.customer_id AND o.p = l.q) GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, product_name) AS rank
+      FROM scores WHERE score > 0)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_name, CAST(score AS DOUBLE) AS score FROM r WHERE rank <= 5"""
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -105,3 +165,8 @@ def approx_daily_customers_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_products_job(spark: SparkSession, base: str) -> DataFrame:
     return approx_top_products(Tables(spark, base).purchases)
+
+
+def product_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return product_recommendations(t.purchases, t.menu)

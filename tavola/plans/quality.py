@@ -1,4 +1,4 @@
-"""Data-quality counts over the raw delivery text columns."""
+"""Data quality: missing and unreadable raw text, and references between tables that lead nowhere."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
-from tavola.sources.tables import Tables
+from tavola.sources import schemas, store
+from tavola.sources.tables import Tables, read_table, table_path
 
 _COUNT_COLUMNS = ("rows", "sql_nulls", "empty_texts", "null_texts", "unreadable")
 
@@ -79,6 +80,128 @@ RAW_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
 ])
 
 
+# (column or columns, table that should hold its values in columns of the same names).
+REFERENCES = (
+    ("diner_purchases.product_id", "menu"),
+    ("customer_orders.pizza_id", "pizza_names"),
+    ("customer_orders.pizza_id", "pizza_recipes"),
+    ("customer_orders.order_id", "runner_orders"),
+    ("runner_orders.order_id", "customer_orders"),
+    ("runner_orders.runner_id", "runners"),
+    ("runner_ratings.order_id+runner_id", "runner_orders"),
+    ("pizza_recipes.pizza_id", "pizza_names"),
+    ("pizza_recipes.toppings", "pizza_toppings"),
+    ("customer_orders.exclusions", "pizza_toppings"),
+    ("customer_orders.extras", "pizza_toppings"),
+)
+# Each entry of these comma-separated texts refers to a topping_id.
+LIST_COLUMNS = ("toppings", "exclusions", "extras")
+
+
+def _key_text(columns: str) -> F.Column:
+    """The value of one column, or of several joined with '+', as text; NULL if any is NULL."""
+    first, *others = [F.col(c).cast("string") for c in columns.split("+")]
+    return F.concat(first, *[part for c in others for part in (F.lit("+"), c)])
+
+
+def _listed(column: str) -> F.Column:
+    """True for texts that hold a list."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(*C.MISSING_TEXTS)
+
+
+def _referenced(df: DataFrame, columns: str) -> DataFrame:
+    """Distinct references in ``columns`` as text (integers in their plain form), with how often each occurs."""
+    if columns not in LIST_COLUMNS:
+        return df.groupBy(_key_text(columns).alias("value")).agg(F.count(F.lit(1)).alias("times"))
+    texts = df.where(_listed(columns)).groupBy(columns).agg(F.count(F.lit(1)).alias("lists"))
+    entry = F.trim("entry")
+    return (
+        texts.select("lists", F.explode(F.split(columns, ",")).alias("entry"))
+        .groupBy(F.coalesce(entry.try_cast("bigint").cast("string"), entry).alias("value"))
+        .agg(F.sum("lists").alias("times"))
+    )
+
+
+def broken_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value that refers to nothing: ``source``, ``target``, ``value`` and ``times`` it occurs.
+
+    NULL keys count as broken. References are counted per value before they
+    meet their target, so frequent values move once per task.
+    """
+    found = None
+    for source, target in REFERENCES:
+        table, columns = source.split(".")
+        key = "topping_id" if columns in LIST_COLUMNS else columns
+        known = tables[target].select(_key_text(key).alias("value")).distinct()
+        broken = _referenced(tables[table], columns).join(known, "value", "left_anti").select(
+            F.lit(source).alias("source"), F.lit(target).alias("target"), "value", "times"
+        )
+        found = broken if found is None else found.unionByName(broken)
+    return found
+
+
+def _reference_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many references each source holds, in one pass over each table."""
+    found = None
+    for table in dict.fromkeys(source.split(".")[0] for source, _ in REFERENCES):
+        own = [(source, target) for source, target in REFERENCES if source.startswith(f"{table}.")]
+        counts = []
+        for source, _ in own:
+            column = source.split(".")[1]
+            size = F.when(_listed(column), F.array_size(F.split(column, ","))).otherwise(0)
+            counts.append(F.sum(size) if column in LIST_COLUMNS else F.count(F.lit(1)))
+        wide = tables[table].agg(*[F.coalesce(n, F.lit(0)).alias(f"n{at}") for at, n in enumerate(counts)])
+        rows = [
+            F.struct(F.lit(source).alias("source"), F.lit(target).alias("target"), F.col(f"n{at}").alias("total"))
+            for at, (source, target) in enumerate(own)
+        ]
+        totals = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        found = totals if found is None else found.unionByName(totals)
+    return found
+
+
+def broken_references(tables: dict[str, DataFrame], broken: DataFrame) -> DataFrame:
+    """References, broken ones and distinct broken values per source and target.
+
+    ``broken`` is the result of :func:`broken_values` for the same tables.
+    """
+    counts = broken.groupBy("source", "target").agg(
+        F.sum("times").alias("broken"), F.count("value").alias("broken_values")
+    )
+    zero = F.lit(0).cast("bigint")
+    return _reference_totals(tables).join(counts, ["source", "target"], "left").select(
+        "source", "target", "total",
+        F.coalesce("broken", zero).alias("broken"), F.coalesce("broken_values", zero).alias("broken_values"),
+    )
+
+
+def _reference_sql(source: str, target: str) -> str:
+    table, columns = source.split(".")
+    if columns in LIST_COLUMNS:
+        entries = f"""SELECT trim(unnest(string_split({columns}, ','))) AS e FROM {table}
+            WHERE {columns} NOT IN ('', 'null')"""
+        value = "CASE WHEN regexp_full_match(e, '[+-]?[0-9]+') THEN TRY_CAST(e AS BIGINT) END"
+        refs = f"SELECT COALESCE(CAST({value} AS VARCHAR), e) AS v FROM ({entries})"
+        known = f"SELECT CAST(topping_id AS VARCHAR) AS v FROM {target}"
+    else:
+        key = " || '+' || ".join(f"CAST({c} AS VARCHAR)" for c in columns.split("+"))
+        refs, known = f"SELECT {key} AS v FROM {table}", f"SELECT {key} AS v FROM {target}"
+    return f"""SELECT '{source}' AS source, '{target}' AS target, COUNT(*) AS total,
+  COUNT(*) FILTER (WHERE k.v IS NULL) AS broken, COUNT(DISTINCT r.v) FILTER (WHERE k.v IS NULL) AS broken_values
+FROM ({refs}) r LEFT JOIN (SELECT DISTINCT v FROM ({known}) WHERE v IS NOT NULL) k ON r.v = k.v"""
+
+
+BROKEN_REFERENCES_SQL = "\nUNION ALL\n".join(_reference_sql(source, target) for source, target in REFERENCES)
+
+
+def broken_references_job(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the broken values to a table in the session's work folder and returns their counts."""
+    tables = {name: read_table(spark, base, name) for name in schemas.ALL_TABLES}
+    path = table_path(store.new_run_dir(spark, "broken_references"), "broken_values")
+    store.replace_table(broken_values(tables), path)
+    return broken_references(tables, spark.read.parquet(path))
+
+
 def raw_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return raw_quality_report(t.customer_orders, t.runner_orders)

@@ -10,7 +10,7 @@ run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volumes
 from tavola.sources import schemas, store
-from tavola.sources.tables import Tables, read_catalogue
+from tavola.sources.tables import Tables, read_catalogue, read_table, table_path
 
 def _asc(c: str) -> tuple[str, str]:
     return (c, "asc")
@@ -98,6 +98,11 @@ def run_loyalty_reports(
 ) -> DataFrame:
     """Load the loyalty tables, then write all twelve loyalty reports."""
     loading.load_loyalty_tables(spark, source, table_root)
+    return write_loyalty_reports(spark, table_root, out, sort)
+
+
+def write_loyalty_reports(spark: SparkSession, table_root: str, out: str, sort: bool = False) -> DataFrame:
+    """Write all twelve loyalty reports from the tables stored in ``table_root``."""
     stored = Tables(spark, table_root)
     purchases, members, menu = stored.purchases, stored.members, stored.menu
     reports = {
@@ -164,6 +169,39 @@ def run_delivery_reports(
     return write_reports(spark, out, reports, sort)
 
 
+_CONTENTS = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("name", T.StringType()), T.StructField("rows", T.LongType()),
+])
+
+
+def refresh_all_reports(
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    out: str,
+    ratings: DataFrame,
+    new_names: Sequence[tuple[int, str]] = (),
+    new_recipes: Sequence[tuple[int, str]] = (),
+    new_toppings: Sequence[tuple[int, str]] = (),
+    sort: bool = False,
+) -> DataFrame:
+    """Load all tables, replace the ratings, extend the catalogue, then write every report.
+
+    The reports are computed from the stored tables and so contain the new
+    rows. A rerun leaves the same tables and reports. Returns the rows of each
+    stored table and report.
+    """
+    loading.load_loyalty_tables(spark, source, table_root)
+    loading.load_delivery_tables(spark, source, table_root)
+    loading.replace_ratings(ratings, table_path(table_root, "runner_ratings"))
+    loading.extend_catalogue(spark, table_root, new_names, new_recipes, new_toppings)
+    written = write_loyalty_reports(spark, table_root, out, sort).union(
+        run_delivery_reports(spark, table_root, table_root, out, sort)
+    )
+    tables = [("table", name, read_table(spark, table_root, name).count()) for name in schemas.ALL_TABLES]
+    return spark.createDataFrame(tables, _CONTENTS).union(written.select(F.lit("report"), "report", "rows"))
+
+
 def _runs_root(spark: SparkSession) -> str:
     return f"{store.work_root(spark)}/tavola"
 

@@ -72,7 +72,7 @@ def assert_same_rows(df, expected_rows) -> None:
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
 
 
-# Small sample tables, made up for the tests: a three-customer loyalty programme and a
+# Small public sample tables: a three-customer loyalty programme and a
 # ten-order pizza delivery service with its dirty courier text.
 SALES = [
     ("A", "2021-01-01", 1), ("A", "2021-01-01", 2), ("A", "2021-01-07", 2), ("A", "2021-01-10", 3),
