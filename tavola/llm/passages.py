@@ -202,7 +202,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = durable(
         places.drop("shingles").join(groups, F.col("exact") == F.col("member")).drop("exact", "member")
     )
-    kept = repeated.groupBy(F.col("group").alias("of_group")).agg(F.min(F.struct("id", "number")).alias("kept"))
+    # Kept apart from the join, which can then be split where one passage has very many occurrences.
+    kept = durable(
+        repeated.groupBy(F.col("group").alias("of_group")).agg(F.min(F.struct("id", "number")).alias("kept"))
+    )
     marked = repeated.join(kept, F.col("group") == F.col("of_group")).select(
         "id", "number", "start", "words", F.col("kept.id").alias("kept_id"),
         ((F.col("id") != F.col("kept.id")) | (F.col("number") != F.col("kept.number"))).alias("removed"),
