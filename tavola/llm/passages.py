@@ -1,18 +1,17 @@
 """Passages that repeat across documents, and their removal.
 
-Documents are cut into short paragraphs where the text itself says so: after a
-pair of words whose hash is the smallest nearby. A passage is therefore cut
-alike wherever it stands, in the middle of a sentence too. Paragraphs that
-share a band of MinHash values are joined, the exact Jaccard similarity of
-their word shingles decides, and connected paragraphs form a group of which
-the first occurrence stays.
+Every text marks some runs of ``SEED_WORDS`` words as seeds: those whose hash is
+the smallest among ``WINDOW`` neighbours (Schleimer et al., "Winnowing: Local
+Algorithms for Document Fingerprinting"). Two texts that share ``PASSAGE_WORDS``
+words in a row therefore share a seed, wherever the words stand. Each seed
+points to its first occurrence; from there the match grows word by word on both
+sides, over altered words too while the two passages stay alike.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,138 +19,221 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tavola.llm.components import connected_components
 from tavola.llm.minhash import ODD, WORDS, mix
 from tavola.llm.storage import durable
 from tavola.llm.workers import forget
 
-#: A cut's word pair has the smallest hash among so many on either side.
-REACH = 6
-#: Paragraphs at the ends of a document may be shorter; those are left alone.
-LEAST_WORDS = REACH + 1
-#: Bands and values in each: finds 95 % of pairs at similarity 0.8 and every exact copy.
-BANDS, ROWS = 3, 2
-SIMILARITY = 0.8
 #: Repeated text in a row that counts as a passage.
 PASSAGE_WORDS = 20
-MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
-SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * ODD)
-PLACES = np.multiply.accumulate(np.full(1 << 12, ODD, dtype=np.uint64))
+#: Neighbouring seeds of a shared run touch, because no two are further apart than WINDOW.
+SEED_WORDS = 11
+WINDOW = PASSAGE_WORDS - SEED_WORDS + 1
+#: Share of word shingles that two passages have in common.
+SIMILARITY = 0.8
+#: Words on either side of matching seeds that are compared one by one.
+CONTEXT = 40
+WORD_BYTES = 4
 
 
-@dataclass(frozen=True)
-class Paragraphs:
-    """Paragraphs of one text with at least ``LEAST_WORDS`` words."""
+def word_hashes(text: str | None) -> np.ndarray:
+    words = text.encode().split() if text else []
+    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
-    starts: np.ndarray
-    sizes: np.ndarray
-    #: Hash of the paragraph's words in order.
-    exact: np.ndarray
-    #: Hashes of the shingles that begin at each word of the text, and whether they stay inside a paragraph.
-    shingles: np.ndarray
-    inside: np.ndarray
-    #: Every paragraph's number among all of the text.
-    numbers: np.ndarray
 
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
 
-def cut(text: str | None) -> Paragraphs | None:
-    """The paragraphs of a text, or None if it has fewer than ``LEAST_WORDS`` words."""
-    words = text.encode().split() if text else []
-    n = len(words)
-    if n < LEAST_WORDS:
-        return None
-    hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=n)
-    pairs = np.full(n + 2 * REACH, MOST)
-    pairs[REACH + 1 : REACH + n] = mix(hashes[:-1] * ODD + hashes[1:])
-    own = pairs[REACH : REACH + n]
-    lowest = own < MOST
-    for step in range(1, REACH + 1):
-        lowest &= (own < pairs[REACH - step : REACH - step + n]) & (own <= pairs[REACH + step : REACH + step + n])
-    starts = np.concatenate([[0], np.flatnonzero(lowest[:-1]) + 1])
-    sizes = np.diff(np.append(starts, n))
-    place = np.arange(n) - np.repeat(starts, sizes)
-    exact = mix(np.add.reduceat(mix(hashes) * PLACES[place % len(PLACES)] + place.astype(np.uint64), starts))
-    shingles = np.zeros(n, dtype=np.uint64)
-    for at in range(WORDS):
-        shingles[: n - WORDS + 1] = shingles[: n - WORDS + 1] * ODD + hashes[at : at + n - WORDS + 1]
-    inside = place + WORDS <= np.repeat(sizes, sizes)
-    long = np.flatnonzero(sizes >= LEAST_WORDS)
-    return Paragraphs(starts[long], sizes[long], exact[long], shingles, inside, long) if len(long) else None
-
-
-def band_keys(found: Paragraphs) -> np.ndarray:
-    """Keys of the bands of each paragraph, one column per band."""
-    keys = np.zeros((len(found.starts), BANDS), dtype=np.uint64)
-    ends = found.starts + found.sizes
-    edges = np.column_stack([found.starts, ends]).ravel()
-    edges = edges[:-1] if edges[-1] == len(found.shingles) else edges
-    for at, seed in enumerate(SEEDS):
-        values = np.where(found.inside, mix(found.shingles ^ seed), MOST)
-        band = at // ROWS
-        keys[:, band] = mix(keys[:, band] * ODD + np.minimum.reduceat(values, edges)[::2] + np.uint64(band))
-    return keys
-
-
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``key``, ``exact`` and how often the pair occurs, summed up over a thousand texts."""
+
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds of a text, given the hashes of its words."""
+    if len(words) < PASSAGE_WORDS:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    grams, span = words, 1
+    while span < SEED_WORDS:
+        step = min(span, SEED_WORDS - span)
+        grams = mix(grams[:-step] * ODD + grams[step:])
+        span += step
+    around = np.zeros(len(grams) + WINDOW - 1, dtype=np.uint64)
+    around[WINDOW - 1 : len(grams)] = _lowest(grams, WINDOW)
+    places = np.flatnonzero(~_lowest(~around, WINDOW) == grams)
+    return places, grams[places]
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """``seed``, ``id`` and ``at`` (in words) of every seed."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget()
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                found = [p for p in map(cut, batch["text"].iloc[at : at + 1000]) if p]
-                if not found:
-                    continue
-                exact, first, n = np.unique(np.concatenate([p.exact for p in found]), return_index=True, return_counts=True)
-                keys = np.concatenate([band_keys(p) for p in found])[first]
+                part = batch.iloc[at : at + 1000]
+                found = [seeds(word_hashes(text)) for text in part["text"]]
                 yield pd.DataFrame({
-                    "key": _signed(keys.ravel()), "exact": np.repeat(_signed(exact), BANDS), "n": np.repeat(n, BANDS),
+                    "seed": np.concatenate([values for _, values in found]).view(np.int64),
+                    "id": np.repeat(part["id"].to_numpy(), [len(places) for places, _ in found]),
+                    "at": np.concatenate([places for places, _ in found]),
                 })
 
-    return docs.select("text").mapInPandas(run, "key long, exact long, n long")
+    return docs.where("id is not null").select("id", "text").mapInPandas(run, "seed long, id long, at int")
+
 
+def _matches(docs: DataFrame) -> DataFrame:
+    """Every seed that stands elsewhere before (``id``, ``at``), with its first place (``kept_id``, ``kept_at``)."""
+    # Kept apart from the join, which can then be split where one seed has very many occurrences.
+    first = durable(
+        _seeds(docs).groupBy(F.col("seed").alias("of_seed"))
+        .agg(F.min(F.struct("id", "at")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    return (
+        _seeds(docs).join(first, F.col("seed") == F.col("of_seed"))
+        .select("id", "at", F.col("kept.id").alias("kept_id"), F.col("kept.at").alias("kept_at"))
+        # Within a document, a passage that overlaps its own repeat stays for its full length.
+        .where((F.col("id") != F.col("kept_id")) | (F.col("at") - F.col("kept_at") >= PASSAGE_WORDS))
+    )
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Every paragraph with its place in its document and its packed shingle hashes."""
+
+def _stretches(found: DataFrame) -> DataFrame:
+    """Touching seeds of a document as one stretch from ``start`` to ``end``, with its ``first`` and ``last`` seed."""
+    in_doc = Window.partitionBy("id").orderBy("at")
+    breaks = F.coalesce(F.col("at") - F.lag("at").over(in_doc) > SEED_WORDS, F.lit(True))
+    seed = F.struct("at", "kept_id", "kept_at")
+    return (
+        found.withColumn("breaks", breaks.cast("int")).withColumn("run", F.sum("breaks").over(in_doc))
+        .groupBy("id", "run").agg(F.min(seed).alias("first"), F.max(seed).alias("last"))
+        .select("id", F.col("first.at").alias("start"), (F.col("last.at") + SEED_WORDS).alias("end"), "first", "last")
+    )
+
+
+def _surroundings(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Packed hashes of the words ``after`` a place in a document or else before it, the nearest first."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forget()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                found = [(name, p) for name, p in zip(part["id"], map(cut, part["text"]), strict=True) if p]
-                if not found:
-                    continue
-                packed = []
-                for _, p in found:
-                    low = p.shingles.astype(np.uint32).tobytes()
-                    ends = p.starts + p.sizes - WORDS + 1
-                    packed += [low[4 * a : 4 * b] for a, b in zip(p.starts.tolist(), ends.tolist(), strict=True)]
-                yield pd.DataFrame({
-                    "id": np.repeat([name for name, _ in found], [len(p.starts) for _, p in found]),
-                    "number": np.concatenate([p.numbers for _, p in found]),
-                    "start": np.concatenate([p.starts for _, p in found]),
-                    "words": np.concatenate([p.sizes for _, p in found]),
-                    "exact": _signed(np.concatenate([p.exact for _, p in found])),
-                    "shingles": packed,
-                })
+            rows = []
+            for name, text, asked in zip(batch["id"], batch["text"], batch["asked"], strict=True):
+                words = word_hashes(text).astype(np.uint32)
+                for edge in asked:
+                    at, after = edge["at"], edge["after"]
+                    near = words[at : at + CONTEXT] if after else words[max(at - CONTEXT, 0) : at][::-1]
+                    rows.append((name, at, after, near.tobytes()))
+            yield pd.DataFrame(rows, columns=["id", "at", "after", "words"])
+
+    asked = edges.distinct().groupBy(F.col("id").alias("of_id")).agg(F.collect_list(F.struct("at", "after")).alias("asked"))
+    return docs.join(asked, F.col("id") == F.col("of_id")).select("id", "text", "asked").mapInPandas(
+        run, "id long, at int, after boolean, words binary"
+    )
+
+
+def _equal_words(a: bytes, b: bytes, i: int, j: int) -> int:
+    """How many words are equal from word ``i`` of ``a`` and word ``j`` of ``b`` on."""
+    n = 0
+    while (word := a[(i + n) * WORD_BYTES : (i + n + 1) * WORD_BYTES]) and word == b[(j + n) * WORD_BYTES : (j + n + 1) * WORD_BYTES]:
+        n += 1
+    return n
 
-    return docs.where("id is not null").mapInPandas(
-        run, "id long, number int, start int, words int, exact long, shingles binary"
+
+def _shingles(words: bytes, start: int) -> set[bytes]:
+    size = WORDS * WORD_BYTES
+    return {words[at : at + size] for at in range(start * WORD_BYTES, len(words) - size + 1, WORD_BYTES)}
+
+
+def grow(a: bytes, b: bytes, sizes: tuple[int, int, int]) -> tuple[int, int, tuple[int, int, int]]:
+    """How many words of ``a`` and ``b`` continue a match on one side.
+
+    ``sizes`` has the words of both passages so far and their common shingles;
+    the new sizes are returned too.
+    """
+    i = j = _equal_words(a, b, 0, 0)
+    left, right, common = sizes[0] + i, sizes[1] + j, sizes[2] + i
+    best = i, j, (left, right, common)
+    if _shingles(a, i).isdisjoint(_shingles(b, j)):
+        return best
+    longest = max(len(a), len(b)) // WORD_BYTES
+    while True:
+        for skip in range(1, longest):
+            steps = [(skip, skip), (skip, 0), (0, skip)]
+            n, x, y = max((_equal_words(a, b, i + x, j + y), x, y) for x, y in steps)
+            if n >= WORDS:
+                break
+            # No end behind so many altered words can be alike enough.
+            if (common + longest) < SIMILARITY * (common + longest + skip):
+                return best
+        else:
+            return best
+        i, j, left, right, common = i + x + n, j + y + n, left + x + n, right + y + n, common + n - WORDS + 1
+        if common >= SIMILARITY * (left + right - 2 * (WORDS - 1) - common):
+            best = i, j, (left, right, common)
+
+
+def _grown(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Stretches in full length, and what they have grown by at the places that stay."""
+    edges = durable(
+        stretches.select(
+            "id", "start", "end", F.col("start").alias("at"), F.lit(False).alias("after"),
+            F.col("first.kept_id").alias("kept_id"), F.col("first.kept_at").alias("kept_at"),
+        ).union(stretches.select(
+            "id", "start", "end", "end", F.lit(True), "last.kept_id", F.col("last.kept_at") + SEED_WORDS,
+        ))
+    )
+    around = durable(_surroundings(
+        docs, edges.select("id", "at", "after").union(edges.select("kept_id", "kept_at", "after"))
+    ))
+    kept_around = around.select(
+        F.col("id").alias("kept_id"), F.col("at").alias("kept_at"), "after", F.col("words").alias("kept_words")
+    )
+    side = F.struct("kept_id", "kept_at", "words", "kept_words")
+    both = (
+        edges.join(around, ["id", "at", "after"]).join(kept_around, ["kept_id", "kept_at", "after"])
+        .groupBy("id", "start", "end")
+        .agg(F.max(F.when(~F.col("after"), side)).alias("left"), F.max(F.when(F.col("after"), side)).alias("right"))
+        .select("id", "start", "end", *[
+            F.col(f"{at}.{name}").alias(f"{at}_{name}") for at in ("left", "right") for name in ("kept_id", "kept_at", "words", "kept_words")
+        ])
     )
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for m in batch.itertuples(index=False):
+                words = m.end - m.start
+                a, b, sizes = grow(m.left_words, m.left_kept_words, (words, words, words - WORDS + 1))
+                c, d, _ = grow(m.right_words, m.right_kept_words, sizes)
+                rows.append((m.id, m.start - a, m.end + c, min(m.left_kept_id, m.right_kept_id), True))
+                rows.append((m.left_kept_id, m.left_kept_at - b, m.left_kept_at, m.left_kept_id, False))
+                rows.append((m.right_kept_id, m.right_kept_at, m.right_kept_at + d, m.right_kept_id, False))
+            yield pd.DataFrame(rows, columns=["id", "start", "end", "kept_id", "removed"]).drop_duplicates()
+
+    return both.mapInPandas(run, "id long, start int, end int, kept_id long, removed boolean")
 
-def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact similarity of two sets of packed shingle hashes."""
-    def of_pair(x: bytes, y: bytes) -> float:
-        left, right = set(memoryview(x).cast("I")), set(memoryview(y).cast("I"))
-        return len(left & right) / len(left | right)
 
-    return pd.Series([of_pair(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+def _joined(spans: DataFrame) -> DataFrame:
+    """Touching and overlapping spans of a document as one; what is removed does not count as kept."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, found in zip(batch["id"], batch["spans"], strict=True):
+                state = np.zeros(max(s["end"] for s in found) + 2, dtype=np.int8)
+                for s in sorted(found, key=lambda s: s["removed"]):
+                    state[s["start"] + 1 : s["end"] + 1] = 1 + s["removed"]
+                edges = np.flatnonzero(np.diff(state))
+                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                    removed = state[start + 1] == 2
+                    if state[start + 1] and end - start >= PASSAGE_WORDS:
+                        kept = min(s["kept_id"] for s in found if s["removed"] == removed and s["start"] < end and s["end"] > start)
+                        rows.append((name, start, end - start, kept, removed))
+            yield pd.DataFrame(rows, columns=["id", "start", "words", "kept_id", "removed"])
+
+    return (
+        spans.distinct().groupBy("id").agg(F.collect_list(F.struct("start", "end", "kept_id", "removed")).alias("spans"))
+        .mapInPandas(run, "id long, start int, words int, kept_id long, removed boolean")
+    )
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,66 +243,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words), ``kept_id`` (the document with the occurrence that stays) and
     ``removed``, false for that occurrence itself. The first in order of the
     integer id and of place stays. A passage is at least ``PASSAGE_WORDS``
-    words of neighbouring paragraphs that each equal another one or share
-    ``SIMILARITY`` of its word shingles. NULL texts have none; rows with a NULL
-    id are left out, and rows with equal ids count as one document, whose
-    repeats among them are not seen.
+    words that each belong to a match: text that equals an earlier one or
+    shares ``SIMILARITY`` of its word shingles. NULL texts have none; rows with
+    a NULL id are left out, and rows with equal ids count as one document,
+    whose repeats among them are not seen.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    in_band = Window.partitionBy("key").orderBy("exact")
-    # Each paragraph meets the first and the previous one of its band.
-    met = _keyed(source).select(
-        "exact", (F.col("n") > 1).alias("again"),
-        F.first("exact").over(in_band.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
-        F.lag("exact").over(in_band).alias("previous"),
-    ).where("again or previous is not null")
-    links = durable(
-        met.select("exact", F.explode(F.array_distinct(F.array(
-            F.when(F.col("again"), F.col("exact")), F.when(F.col("previous").isNotNull(), F.col("first")), "previous"
-        ))).alias("other")).where("other is not null").distinct()
-    )
-    suspects = links.select("exact").union(links.select("other")).distinct().withColumnRenamed("exact", "suspect")
-    places = durable(_occurrences(source).join(suspects, F.col("exact") == F.col("suspect")).drop("suspect"))
-
-    near = links.where("exact != other")
-    ends = near.select(F.col("exact").alias("end")).union(near.select("other")).distinct()
-    samples = durable(
-        places.select("exact", "shingles").join(ends, F.col("exact") == F.col("end"), "left_semi")
-        .groupBy("exact").agg(F.min("shingles").alias("shingles"))
-    )
-    alike = durable(
-        near.join(samples.select("exact", F.col("shingles").alias("a")), "exact")
-        .join(samples.select(F.col("exact").alias("other"), F.col("shingles").alias("b")), "other")
-        .where(F.pandas_udf(jaccard, "double")("a", "b") >= SIMILARITY).select("exact", "other")
-    )
-    grouped = connected_components(alike, "exact", "other")
-    equal = links.where("exact = other").select("exact").distinct()
-    groups = (
-        equal.join(grouped, F.col("exact") == F.col("node"), "full")
-        .select(F.coalesce("exact", "node").alias("member"), F.coalesce("component", "exact").alias("group"))
-    )
-    repeated = durable(
-        places.drop("shingles").join(groups, F.col("exact") == F.col("member")).drop("exact", "member")
-    )
-    # Kept apart from the join, which can then be split where one passage has very many occurrences.
-    kept = durable(
-        repeated.groupBy(F.col("group").alias("of_group")).agg(F.min(F.struct("id", "number")).alias("kept"))
-    )
-    marked = repeated.join(kept, F.col("group") == F.col("of_group")).select(
-        "id", "number", "start", "words", F.col("kept.id").alias("kept_id"),
-        ((F.col("id") != F.col("kept.id")) | (F.col("number") != F.col("kept.number"))).alias("removed"),
-    ).distinct()
-    in_doc = Window.partitionBy("id").orderBy("number")
-    breaks = F.coalesce(
-        (F.col("number") != F.lag("number").over(in_doc) + 1) | (F.col("removed") != F.lag("removed").over(in_doc)),
-        F.lit(True),
-    )
-    runs = marked.withColumn("breaks", breaks.cast("int")).withColumn("run", F.sum("breaks").over(in_doc))
-    return (
-        runs.groupBy("id", "run", "removed")
-        .agg(F.min("start").alias("start"), F.sum("words").cast("int").alias("words"), F.min("kept_id").alias("kept_id"))
-        .where(F.col("words") >= PASSAGE_WORDS).select("id", "start", "words", "kept_id", "removed")
-    )
+    matches = durable(_matches(source))
+    first = matches.select(F.col("kept_id").alias("id"), F.col("kept_at").alias("at"), "kept_id", "kept_at").distinct()
+    kept = _stretches(first).select("id", "start", "end", F.col("id").alias("kept_id"), F.lit(False).alias("removed"))
+    return _joined(_grown(source, durable(_stretches(matches))).union(kept))
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

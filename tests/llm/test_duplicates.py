@@ -109,8 +109,16 @@ def test_repeated_passage_is_cut_once(spark, odd_docs, no_docs):
     assert passages.remove_repeats(no_docs).columns == odd_docs.columns
 
 
-def test_a_paragraph_is_cut_alike_anywhere():
+def test_a_passage_has_the_same_seeds_anywhere():
     shared = words(4, 200)
-    alone, inside = passages.cut(shared), passages.cut(f"{words(5, 33)} {shared} {words(6, 17)}")
-    common = np.intersect1d(alone.exact, inside.exact)
-    assert len(common) >= len(alone.exact) - 2
+    _, alone = passages.seeds(passages.word_hashes(shared))
+    _, inside = passages.seeds(passages.word_hashes(f"{words(5, 33)} {shared} {words(6, 17)}"))
+    assert len(alone) > 20 and np.isin(alone, inside).all()
+
+
+def test_every_variant_of_a_much_used_template_is_found(spark):
+    template = words(7, 60).split()
+    variants = [" ".join([*template[:at], f"changed{i}", *template[at + 1 :]]) for i, at in enumerate([*range(60)] * 5)]
+    docs = spark.createDataFrame([(i, f"{words(1000 + i, 40)} {t} {words(2000 + i, 40)}") for i, t in enumerate(variants)], "doc_id long, text string")
+    removed = {r.id for r in passages.repeated_passages(docs).where("removed").collect()}
+    assert removed == set(range(1, len(variants)))
