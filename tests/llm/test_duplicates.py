@@ -122,3 +122,23 @@ def test_every_variant_of_a_much_used_template_is_found(spark):
     docs = spark.createDataFrame([(i, f"{words(1000 + i, 40)} {t} {words(2000 + i, 40)}") for i, t in enumerate(variants)], "doc_id long, text string")
     removed = {r.id for r in passages.repeated_passages(docs).where("removed").collect()}
     assert removed == set(range(1, len(variants)))
+
+
+def copies_within(spark, length: int, changed: int, n: int = 60):
+    """Pairs of documents that share a passage of which some words differ; 50 words of their own on each side."""
+    rows, draw = [], random.Random(1)
+    for i in range(n):
+        first = words(10_000 + i, length).split()
+        second = list(first)
+        for at in draw.sample(range(length), changed):
+            second[at] = "changed"
+        for k, passage in enumerate((first, second)):
+            rows.append((2 * i + k, " ".join([words(20_000 + 4 * i + k, 50), *passage, words(20_002 + 4 * i + k, 50)])))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_passages_with_altered_words_are_found(spark):
+    for length, changed in ((60, 1), (100, 2)):
+        found = passages.repeated_passages(copies_within(spark, length, changed)).where("removed").collect()
+        assert {r.id for r in found} == set(range(1, 120, 2))
+        assert sum(r.words for r in found) > 0.95 * 60 * length
