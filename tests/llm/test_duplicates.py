@@ -142,3 +142,11 @@ def test_passages_with_altered_words_are_found(spark):
         found = passages.repeated_passages(copies_within(spark, length, changed)).where("removed").collect()
         assert {r.id for r in found} == set(range(1, 120, 2))
         assert sum(r.words for r in found) > 0.95 * 60 * length
+
+
+def test_passages_reach_to_their_ends(spark):
+    for length in (20, 51):
+        found = passages.repeated_passages(copies_within(spark, length, 0)).collect()
+        assert sorted((r.id, r.start, r.words, r.kept_id, r.removed) for r in found) == [
+            (i, 50, length, i - i % 2, i % 2 == 1) for i in range(120)
+        ]
