@@ -52,6 +52,9 @@ class Model:
     def predict(self) -> None:
         """Sets both guesses, and the interval ends ``one`` and ``two`` of the routes."""
         if self.steps % REBUILD == 0:
+            # Every id needs an interval of its own, however long the block.
+            while self.counts.sum() > 1 << ID_BITS:
+                self.counts = (self.counts + 1) >> 1
             sums = np.concatenate([[0], np.cumsum(self.counts)])
             self.ends = (sums << ID_BITS) // sums[-1]
         self.steps += 1

@@ -12,7 +12,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from tavola.llm import byte_bpe, token_files, unigram
+from tavola.llm import byte_bpe, range_coder, token_files, unigram
 from tavola.llm.range_coder import decode_block, encode_block
 
 PARTS = ["a", "B", "12", " ", "  ", "\n", "\t", "é", "'s", "'ll", "!", "the", "ing", "中文", "<|endoftext|>", "ß", "🎉", "hello"]
@@ -83,3 +83,14 @@ def test_unigram_counts_agree_with_tokenizers(odd_docs, no_docs):
     rows = unigram.count_tokens(odd_docs, vocabulary).collect()
     assert len(rows) == odd_docs.count() and min(r.n_tokens for r in rows) == 0
     assert unigram.count_tokens(no_docs, vocabulary).count() == 0
+
+
+def test_rare_ids_can_be_coded_in_a_very_long_block(monkeypatch):
+    model = range_coder.Model(1, 1000)
+    model.counts[5] = 1 << 25
+    model.predict()
+    assert np.diff(model.ends).min() > 0
+    monkeypatch.setattr(range_coder, "ID_BITS", 12)
+    ids = np.random.default_rng(2).integers(0, 1000, 100_000).astype(np.uint32)
+    found, _ = decode_block(encode_block(ids, np.array([len(ids)]), 1000), 1000)
+    assert (found == ids).all()
