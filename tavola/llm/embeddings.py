@@ -11,6 +11,7 @@ taken from the original components in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -113,43 +114,19 @@ def _tiles(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
-def near_duplicates(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9
-) -> DataFrame:
-    """``id``, ``n_links`` and ``component`` of every row of ``vectors``.
-
-    Rows link when their cosine is ``threshold`` or more; ``n_links`` counts the
-    linked rows, equal vectors included, and ``component`` is the smallest id
-    reachable over links. Vectors that are NULL, zero, hold NULL or non-finite
-    components or a NULL id, or differ in length from most others, link with
-    nothing. Equal vectors are compared once, so a much-copied vector costs no
-    more than another.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    sound = F.expr(
-        "id is not null and vector is not null and forall(vector, x -> x is not null and abs(x) < double('infinity'))"
-        " and exists(vector, x -> x != 0)"
-    )
-    # NULL in place of a vector that cannot link.
-    rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
-    common = (
-        rows.where("vector is not null").groupBy(F.size("vector").alias("dims")).count()
-        .orderBy(F.desc("count"), "dims").first()
-    )
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    if common is None:
-        return alone
-    dims = common["dims"]
-    rows = rows.withColumn("vector", F.when(F.size("vector") == dims, F.col("vector")))
-    distinct = rows.where("vector is not null").groupBy("vector").agg(
+def _linked(rows: DataFrame, dims: int, threshold: float) -> DataFrame:
+    """``n_links`` and ``component`` of each different vector among ``rows``, all of length ``dims``."""
+    distinct = rows.groupBy("vector").agg(
         F.min("id").alias("rep"), F.count("*").alias("copies")
     )
     scale = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     distinct = durable(distinct.withColumn("unit", F.transform("vector", lambda x: x / scale)))
-    count = max(1, -(-distinct.count() // TILE_ROWS))
-    pca = PCA(k=dims, inputCol="features", outputCol="turned").fit(distinct.select(array_to_vector("unit").alias("features")))
-    basis = pca.pc.toArray()
+    size = distinct.count()
+    count = max(1, -(-size // TILE_ROWS))
+    basis = np.eye(dims)
+    if size > 1:
+        pca = PCA(k=dims, inputCol="features", outputCol="turned").fit(distinct.select(array_to_vector("unit").alias("features")))
+        basis = pca.pc.toArray()
     lead = F.aggregate(
         F.zip_with("unit", F.array(*map(F.lit, basis[:, 0].tolist())), lambda x, y: x * y),
         F.lit(0.0), lambda total, x: total + x,
@@ -176,7 +153,7 @@ def near_duplicates(
     found = durable(pairs.select("first", "second").mapInPandas(compare, "rep long, n long, near long"))
     links = found.groupBy(F.col("rep").alias("linked")).agg(F.sum("n").alias("n"))
     joined = connected_components(found, "rep", "near")
-    known = (
+    return (
         distinct.select(F.col("vector").alias("of_vector"), "rep", "copies")
         .join(links, F.col("rep") == F.col("linked"), "left").join(joined, F.col("rep") == F.col("node"), "left")
         .select(
@@ -184,6 +161,33 @@ def near_duplicates(
             F.coalesce("component", "rep").alias("component"),
         )
     )
+
+
+def near_duplicates(
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9
+) -> DataFrame:
+    """``id``, ``n_links`` and ``component`` of every row of ``vectors``.
+
+    Rows link when their cosine is ``threshold`` or more; ``n_links`` counts the
+    linked rows, equal vectors included, and ``component`` is the smallest id
+    reachable over links. Vectors that are NULL, zero, hold NULL or non-finite
+    components or a NULL id link with nothing, and others only with vectors of
+    their own length. Equal vectors are compared once, so a much-copied vector
+    costs no more than another.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    sound = F.expr(
+        "id is not null and vector is not null and forall(vector, x -> x is not null and abs(x) < double('infinity'))"
+        " and exists(vector, x -> x != 0)"
+    )
+    # NULL in place of a vector that cannot link.
+    rows = rows.withColumn("vector", F.when(sound, F.col("vector")))
+    lengths = rows.where("vector is not null").select(F.size("vector").alias("dims")).distinct().orderBy("dims").collect()
+    if not lengths:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    known = reduce(DataFrame.union, [
+        _linked(rows.where(F.size("vector") == dims), dims, threshold) for (dims,) in lengths
+    ])
     return rows.join(known, F.col("vector") == F.col("of_vector"), "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
     )

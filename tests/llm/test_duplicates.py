@@ -71,6 +71,14 @@ def test_vectors_against_brute_force(spark):
     assert embeddings.near_duplicates(none).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [float(i == k) for k in range(8)]) for i in range(8)] + [(8, [1.0, 2.0, 3.0]), (9, [1.0, 2.0, 3.0]), (10, [1.0, 2.0, 3.1]), (11, [-1.0, 0.0, 0.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.id: (r.n_links, r.component) for r in found} == {
+        **{i: (0, i) for i in (*range(8), 11)}, **{i: (2, 8) for i in (8, 9, 10)}
+    }
+
+
 def words(seed: int, n: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(n))
