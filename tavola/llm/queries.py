@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import byte_bpe, embeddings, language, minhash, mixing, passages, simhash, token_files, toxicity, unigram
+from tavola.llm import (
+    alignment,
+    byte_bpe,
+    embeddings,
+    language,
+    licenses,
+    minhash,
+    mixing,
+    passages,
+    prefix_trie,
+    simhash,
+    token_files,
+    toxicity,
+    unigram,
+)
 from tavola.llm.storage import new_folder
 
 
@@ -122,3 +136,25 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return passages.repeated_passages(_table(spark, base, "documents")).withColumnsRenamed(
         {"id": "doc_id", "kept_id": "kept_doc_id"}
     )
+
+
+def license_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Licenses that each document names in so many words, or states in a customary notice."""
+    phrases = F.filter("notices", lambda notice: notice["phrase"])
+    places = F.transform(phrases, lambda notice: notice["start"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda notice: notice["label"]))), ",")
+
+    return licenses.find_notices(_table(spark, base, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda notice: notice["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary fit together in each document."""
+    found = alignment.align(_table(spark, base, "documents"), alignment.read_vocabularies())
+    return found.withColumnRenamed("id", "doc_id")
