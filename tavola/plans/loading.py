@@ -8,7 +8,7 @@ fails half way leaves the previous tables readable (see
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,25 @@ def _counts(spark: SparkSession, pairs: Iterable[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(list(pairs), _COUNTS)
 
 
-def load_tables(spark: SparkSession, source: str, table_root: str, names: Sequence[str]) -> DataFrame:
+def load_tables(
+    spark: SparkSession, source: str, table_root: str, names: Sequence[str], changed: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Copy raw tables into typed tables under ``table_root``, replacing earlier loads.
 
     Every stored schema is checked against its declaration before anything is
     written; a mismatch raises and leaves ``table_root`` untouched.  Rows are
-    copied unchanged (no trimming, deduplication or dropping).  Returns one row
-    per table with the number of rows written.
+    copied unchanged (no trimming, deduplication or dropping), or taken from
+    ``changed`` where it has the table. Each table is written once, so after a
+    failure it holds its old or its new rows. Returns one row per table with
+    the number of rows written.
     """
+    changed = changed or {}
     for name in names:
         check_schema(spark.read.parquet(table_path(source, name)).schema, schemas.ALL_TABLES[name], name)
     written = []
     for name in names:
-        store.replace_table(read_table(spark, source, name), table_path(table_root, name))
+        rows = changed[name] if name in changed else read_table(spark, source, name)
+        store.replace_table(rows, table_path(table_root, name))
         written.append((name, read_table(spark, table_root, name).count()))
     return _counts(spark, written)
 
@@ -86,15 +92,30 @@ def write_trips(
     return spark.read.schema(schemas.TRIPS).parquet(path)
 
 
-def replace_ratings(ratings: DataFrame, path: str) -> DataFrame:
-    """Recreate the ratings table from ``ratings`` (every row kept) and read it back."""
-    typed = ratings.select(
+def typed_ratings(ratings: DataFrame) -> DataFrame:
+    """Rating rows with the columns and types of the ratings table."""
+    return ratings.select(
         F.col("order_id").cast("bigint"), F.col("runner_id").cast("bigint"), F.col("rating").cast("int")
     )
-    store.replace_table(typed, path)
+
+
+def replace_ratings(ratings: DataFrame, path: str) -> DataFrame:
+    """Recreate the ratings table from ``ratings`` (every row kept) and read it back."""
+    store.replace_table(typed_ratings(ratings), path)
     return ratings.sparkSession.read.schema(schemas.RUNNER_RATINGS).parquet(path)
 
 
+def catalogue_rows(
+    spark: SparkSession,
+    new_names: Sequence[tuple[int, str]] = (),
+    new_recipes: Sequence[tuple[int, str]] = (),
+    new_toppings: Sequence[tuple[int, str]] = (),
+) -> dict[str, DataFrame]:
+    """New rows of pizza_names, pizza_recipes and pizza_toppings by table; empty ones are left out."""
+    added = {"pizza_names": new_names, "pizza_recipes": new_recipes, "pizza_toppings": new_toppings}
+    return {name: spark.createDataFrame(list(rows), schemas.ALL_TABLES[name]) for name, rows in added.items() if rows}
+
+
 def extend_catalogue(
     spark: SparkSession,
     table_root: str,
@@ -107,18 +128,10 @@ def extend_catalogue(
     The tables must already be loaded under ``table_root``.  Returns the row
     count of each table after the append; appending twice adds the rows twice.
     """
-    added = {
-        "pizza_names": new_names,
-        "pizza_recipes": new_recipes,
-        "pizza_toppings": new_toppings,
-    }
-    counts = []
-    for name, rows in added.items():
-        if rows:
-            added_rows = spark.createDataFrame(list(rows), schemas.ALL_TABLES[name])
-            added_rows.write.mode("append").parquet(table_path(table_root, name))
-        counts.append((name, read_table(spark, table_root, name).count()))
-    return _counts(spark, counts)
+    for name, rows in catalogue_rows(spark, new_names, new_recipes, new_toppings).items():
+        rows.write.mode("append").parquet(table_path(table_root, name))
+    tables = ("pizza_names", "pizza_recipes", "pizza_toppings")
+    return _counts(spark, [(name, read_table(spark, table_root, name).count()) for name in tables])
 
 
 CLEAN_ORDER_ITEMS_SQL = f"WITH {ITEMS_CTE} SELECT * FROM items"

@@ -2,8 +2,8 @@
 
 Purchases are a bag: identical rows are separate purchases and always count.
 customer_id values are compared exactly (no case folding or trimming).  Menu
-joins broadcast the (size-checked) menu. Reports on members count purchases per
-customer, day and product before they join members, which grow with the data.
+joins broadcast the (size-checked) menu. Members grow with the data, so joins
+with them deal the days of a customer over several tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ POINTS_RATE = 10
 BONUS_MULTIPLIER = 2
 PROMO_CUTOFF = dt.date(2021, 2, 1)
 PROMO_DAYS = 8
+#: Tasks over which the purchases of one member can be dealt.
+SPREAD = 16
 
 
 def _priced(purchases: DataFrame, menu: DataFrame, how: str = "inner") -> DataFrame:
@@ -120,27 +122,21 @@ FROM r JOIN menu m ON r.product_id = m.product_id WHERE rk = 1
 
 
 def _member_purchases(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' purchases, one row per customer, day and product with its number of ``copies``.
+    """Members' purchases with the date they joined.
 
-    Counting comes before the join, so a customer with a tenth of all purchases
-    reaches it with a few rows a day.
+    If members are too many to broadcast, the days of a customer are dealt over
+    ``SPREAD`` tasks, so that one with a tenth of all purchases is no bottleneck.
     """
-    counted = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("copies"))
-    return counted.join(members, "customer_id", "inner")
-
-
-def _each_purchase(counted: DataFrame) -> DataFrame:
-    """Counted purchases as one row each again."""
-    return counted.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))))
+    spread = members.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = purchases.withColumn("spread", F.pmod(F.hash("order_date"), F.lit(SPREAD)))
+    return dealt.join(spread, ["customer_id", "spread"]).drop("spread")
 
 
 def first_purchase_as_member(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Items on each member's first purchase date on or after joining."""
     after = _member_purchases(purchases, members).where(F.col("order_date") >= F.col("join_date"))
     first = rows_at_extreme(after, ["customer_id"], "order_date", "min")
-    return _priced(_each_purchase(first), menu).select(
-        "customer_id", F.col("product_name").alias("first_purchase_after_member")
-    )
+    return _priced(first, menu).select("customer_id", F.col("product_name").alias("first_purchase_after_member"))
 
 
 FIRST_PURCHASE_AS_MEMBER_SQL = """
@@ -156,9 +152,7 @@ def last_purchase_before_joining(purchases: DataFrame, members: DataFrame, menu:
     """Items on each member's last purchase date strictly before joining."""
     before = _member_purchases(purchases, members).where(F.col("order_date") < F.col("join_date"))
     last = rows_at_extreme(before, ["customer_id"], "order_date", "max")
-    return _priced(_each_purchase(last), menu).select(
-        "customer_id", F.col("product_name").alias("last_purchase_before_member")
-    )
+    return _priced(last, menu).select("customer_id", F.col("product_name").alias("last_purchase_before_member"))
 
 
 LAST_PURCHASE_BEFORE_JOINING_SQL = """
@@ -177,8 +171,8 @@ def spend_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFra
         .where(F.col("order_date") < F.col("join_date"))
         .groupBy("customer_id")
         .agg(
-            F.sum("copies").alias("total_items_bought"),
-            F.sum(F.col("price") * F.col("copies")).cast("bigint").alias("total_amount_spent"),
+            F.count(F.lit(1)).alias("total_items_bought"),
+            F.sum("price").cast("bigint").alias("total_amount_spent"),
         )
     )
 
@@ -244,7 +238,7 @@ def promo_points(
         _priced(_member_purchases(purchases, members), menu)
         .where(F.col("order_date") < F.lit(cutoff))
         .groupBy("customer_id")
-        .agg(F.sum(_points(doubled, rate, multiplier) * F.col("copies")).alias("total_points"))
+        .agg(F.sum(_points(doubled, rate, multiplier)).alias("total_points"))
     )
 
 

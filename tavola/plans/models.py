@@ -2,14 +2,15 @@
 
 Features are assembled with DataFrame expressions and aggregations (no
 driver-side loops); training uses Spark ML estimators, which fit on
-distributed data.  Rows are split into train and test by a hash of their
-key, so the split is stable across runs and partitionings, and every output
-row says which side it was on, so held-out quality can be measured.
+distributed data.  Orders are held out by date and ratings by a hash of their
+key, so the split is stable across runs and partitionings. Every output row
+says which side it was on, so held-out quality can be measured.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -43,72 +44,72 @@ def _pipeline(features: list[str], estimator) -> Pipeline:
 
 
 def cancellation_features(items: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per dispatched order with items: cancellation label and order-time features.
+    """One row per dispatched order with items: whether it was cancelled, and what was known when it was placed.
 
-    Distance is not used: the courier app records it only for delivered
-    trips, so it would reveal the label.  Customer history is the
-    customer's cancellation rate over their *other* dispatched orders
-    (leave-one-out), built with a grouped aggregate and a join rather than a
-    window over the customer, so a very large customer stays spread out.
+    The customer's record covers orders placed at an earlier time. An order's
+    own trip is left out, as only delivered trips have a distance.
     """
     per_order = items.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.count(F.lit(1)).alias("pizzas"),
-        F.count_if(F.col("exclusions").isNotNull() | F.col("extras").isNotNull()).alias("modified"),
-        F.min("order_time").alias("order_time"),
+        F.min("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time")
     )
-    orders = per_order.join(trips.select("order_id", "pickup_time", "distance"), "order_id", "inner").withColumns({
-        "cancelled": F.col("pickup_time").isNull().cast("int"), "order_day": F.to_date("order_time"),
+    orders = per_order.join(trips.select("order_id", "pickup_time", "distance"), "order_id").withColumns({
+        "cancelled": F.col("pickup_time").isNull(), "order_date": F.to_date("order_time"),
     })
-    # Only orders of earlier days count as a customer's history. Sums per day
-    # come first, so a customer with very many orders is a few rows here.
-    earlier = Window.partitionBy("customer_id").orderBy("order_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = orders.groupBy("customer_id", "order_day").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("cancelled").alias("cancels"),
+    # Sums per moment, then per day: a customer with very many orders is divided by day.
+    sums = ("orders", "cancels", "distance", "distances")
+    moments = orders.groupBy("customer_id", "order_date", "order_time").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("cancelled").alias("cancels"),
         F.sum("distance").alias("distance"), F.count("distance").alias("distances"),
     )
-    history = daily.select(
-        "customer_id", "order_day",
-        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in ("orders", "cancels", "distance", "distances")),
+    days = moments.groupBy("customer_id", "order_date").agg(*(F.sum(c).alias(c) for c in sums))
+    before = Window.unboundedPreceding, -1
+    by_day = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(*before)
+    in_day = Window.partitionBy("customer_id", "order_date").orderBy("order_time").rowsBetween(*before)
+    earlier_days = days.select("customer_id", "order_date", *(F.sum(c).over(by_day).alias(f"{c}_before") for c in sums))
+    record = moments.withColumns({c: F.sum(c).over(in_day) for c in sums}).join(earlier_days, ["customer_id", "order_date"]).select(
+        "customer_id", "order_time",
+        *((F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_before", F.lit(0))).alias(c) for c in sums),
     )
-    hour = F.hour("order_time")
-    return orders.join(history, ["customer_id", "order_day"], "inner").select(
-        "order_id",
-        "customer_id",
-        "cancelled",
-        F.col("pizzas").cast("double").alias("pizzas"),
-        (F.col("modified") / F.col("pizzas")).alias("modified_share"),
-        F.sin(hour * F.lit(2 * 3.141592653589793 / 24)).alias("hour_sin"),
-        F.cos(hour * F.lit(2 * 3.141592653589793 / 24)).alias("hour_cos"),
-        (C.iso_weekday("order_time") >= 6).cast("double").alias("weekend"),
-        F.log1p(F.col("earlier_orders").cast("double")).alias("log_earlier_orders"),
-        F.coalesce(F.expr("earlier_cancels / nullif(earlier_orders, 0)"), F.lit(0.0)).alias("earlier_cancel_rate"),
-        F.coalesce(F.expr("earlier_distance / nullif(earlier_distances, 0)"), F.lit(0.0)).cast("double")
-        .alias("earlier_distance"),
-        _split("order_id").alias("split"),
+    angle = F.hour("order_time") * F.lit(math.tau / 24)
+    return orders.select("order_id", "customer_id", "order_time", "order_date", "cancelled", "pizzas").join(
+        record, ["customer_id", "order_time"]
+    ).select(
+        "order_id", "order_date", "cancelled", F.col("pizzas").cast("double").alias("pizzas"),
+        F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
+        F.sin(2 * angle).alias("half_day_sin"), F.cos(2 * angle).alias("half_day_cos"),
+        F.expr("cast(cancels / nullif(orders, 0) as double)").alias("cancelled_share"),
+        F.expr("cast(distance / nullif(distances, 0) as double)").alias("mean_distance"),
     )
 
 
-CANCELLATION_FEATURES = [
-    "pizzas", "modified_share", "hour_sin", "hour_cos", "weekend", "log_earlier_orders", "earlier_cancel_rate",
-    "earlier_distance",
-]
+CUSTOMER_RECORD = ["cancelled_share", "mean_distance"]
+CANCELLATION_FEATURES = ["pizzas", "hour_sin", "hour_cos", "half_day_sin", "half_day_cos", *CUSTOMER_RECORD]
+#: Keeps probabilities away from 0 and 1, also where all orders to learn from ended alike.
+LEAST_CHANCE = 1e-6
 
 
 def cancellation_model(items: DataFrame, trips: DataFrame) -> DataFrame:
-    """Probability that each dispatched order is cancelled, from a logistic model fit on the train split."""
+    """Probability that each dispatched order is cancelled.
+
+    The orders of the latest fifth of days are held out; a logistic model
+    learns from the others. Customers without earlier orders count as average.
+    """
     data = store.materialize(cancellation_features(items, trips))
+    # One row a day.
+    days = sorted(row.order_date for row in data.select("order_date").distinct().collect())
+    if not days:
+        return data.select("order_id", "cancelled", F.lit(False).alias("held_out"), F.lit(0.5).alias("p_cancelled"))
+    kept = days[: len(days) - len(days) // 5]
+    data = data.withColumn("held_out", F.col("order_date") > F.lit(kept[-1]))
+    average = data.where(~F.col("held_out")).agg(*(F.avg(c).alias(c) for c in CUSTOMER_RECORD)).first()
+    data = data.fillna({c: average[c] or 0.0 for c in CUSTOMER_RECORD}).withColumn("label", F.col("cancelled").cast("int"))
     model = _pipeline(
-        CANCELLATION_FEATURES,
-        LogisticRegression(labelCol="cancelled", featuresCol="features", regParam=0.01, maxIter=50),
-    ).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
-    return scored.select(
-        "order_id",
-        "customer_id",
-        "cancelled",
-        vector_to_array("probability")[1].alias("cancel_probability"),
-        "split",
+        CANCELLATION_FEATURES, LogisticRegression(labelCol="label", featuresCol="features", regParam=0.001, maxIter=50)
+    ).fit(data.where(~F.col("held_out")))
+    chance = vector_to_array("probability")[1]
+    return model.transform(data).select(
+        "order_id", "cancelled", "held_out",
+        F.greatest(F.lit(LEAST_CHANCE), F.least(chance, F.lit(1 - LEAST_CHANCE))).alias("p_cancelled"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volumes
 from tavola.sources import schemas, store
-from tavola.sources.tables import Tables, read_catalogue, read_table, table_path
+from tavola.sources.tables import Tables, read_catalogue, read_table
 
 def _asc(c: str) -> tuple[str, str]:
     return (c, "asc")
@@ -185,16 +185,17 @@ def refresh_all_reports(
     new_toppings: Sequence[tuple[int, str]] = (),
     sort: bool = False,
 ) -> DataFrame:
-    """Load all tables, replace the ratings, extend the catalogue, then write every report.
+    """Load all tables with the new ratings and catalogue rows, then write every report.
 
     The reports are computed from the stored tables and so contain the new
-    rows. A rerun leaves the same tables and reports. Returns the rows of each
-    stored table and report.
+    rows. A rerun leaves the same tables and reports. Each table and report is
+    written once: if a step fails, those before it are new, the others old, and
+    none is mixed. Returns the rows of each stored table and report.
     """
-    loading.load_loyalty_tables(spark, source, table_root)
-    loading.load_delivery_tables(spark, source, table_root)
-    loading.replace_ratings(ratings, table_path(table_root, "runner_ratings"))
-    loading.extend_catalogue(spark, table_root, new_names, new_recipes, new_toppings)
+    added = loading.catalogue_rows(spark, new_names, new_recipes, new_toppings)
+    changed = {name: read_table(spark, source, name).union(rows) for name, rows in added.items()}
+    changed["runner_ratings"] = loading.typed_ratings(ratings)
+    loading.load_tables(spark, source, table_root, list(schemas.ALL_TABLES), changed)
     written = write_loyalty_reports(spark, table_root, out, sort).union(
         run_delivery_reports(spark, table_root, table_root, out, sort)
     )

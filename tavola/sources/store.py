@@ -65,7 +65,10 @@ def _beside(path: str, folder: str) -> str:
 
 
 def _put_in_place(spark: SparkSession, staged: str, path: str) -> None:
-    """Move a finished table to ``path``; what was there moves to ``_replaced`` beside it."""
+    """Move a finished table to ``path``; what was there moves to ``_replaced`` beside it.
+
+    If the new table can't be moved, the old one comes back.
+    """
     fs, target, jvm = _fs(spark, path)
 
     def move(start: str, end: str) -> None:
@@ -74,9 +77,16 @@ def _put_in_place(spark: SparkSession, staged: str, path: str) -> None:
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(start), goal):
             raise OSError(f"cannot move {start} to {end}")
 
-    if fs.exists(target):
-        move(path, _beside(path, "_replaced"))
-    move(staged, path)
+    if not fs.exists(target):
+        move(staged, path)
+        return
+    old = _beside(path, "_replaced")
+    move(path, old)
+    try:
+        move(staged, path)
+    except Exception:
+        move(old, path)
+        raise
 
 
 def replace_table(df: DataFrame, path: str) -> None:

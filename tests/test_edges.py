@@ -10,8 +10,8 @@ from decimal import Decimal
 import pytest
 
 from tavola.operators.cleaning import clean_order_items, clean_trips, trip_quarantine
-from tavola.plans import delivery, ingredients, loading, loyalty, pricing, volumes
-from tavola.sources import store
+from tavola.plans import delivery, ingredients, loading, loyalty, pricing, reports, volumes
+from tavola.sources import schemas, store
 from tavola.sources.tables import SchemaMismatchError
 from tests.conftest import assert_same_rows, frame
 
@@ -339,3 +339,46 @@ def test_courier_utilisation_over_midnight_and_without_durations(spark):
     assert_same_rows(delivery.runner_utilisation(trips), [
         (1, day(1), 50, 60.0, 100 * 50 / 60.0), (1, day(2), 0, 0.0, None), (2, day(1), 50, 40.0, 125.0),
     ])
+
+
+def test_a_table_that_cannot_be_moved_leaves_the_old_one(spark, tmp_path):
+    path = f"{tmp_path}/t.parquet"
+    store.replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="nowhere"):
+        store._put_in_place(spark, f"{tmp_path}/nowhere", path)
+    assert spark.read.parquet(path).count() == 3
+
+
+@pytest.mark.parametrize("step", range(10))
+def test_a_failed_refresh_leaves_each_table_old_or_new(spark, seed_dir, refreshed, monkeypatch, step):
+    """The first refresh adds one made-up pizza and rating, the failing one another."""
+    write, calls = store.replace_table, []
+
+    def failing(df, path):
+        calls.append(path)
+        if len(calls) > step:
+            raise OSError("disk full")
+        write(df, path)
+
+    monkeypatch.setattr(store, "replace_table", failing)
+    with pytest.raises(OSError, match="disk full"):
+        refresh(spark, seed_dir, refreshed, 2)
+    names = {r.pizza_name for r in spark.read.parquet(f"{refreshed}/tables/pizza_names.parquet").collect()}
+    ratings = [r.rating for r in spark.read.parquet(f"{refreshed}/tables/runner_ratings.parquet").collect()]
+    assert names in ({"Meatlovers", "Vegetarian", "New 1"}, {"Meatlovers", "Vegetarian", "New 2"})
+    assert ratings in ([1], [2])
+
+
+def refresh(spark, source, root, number):
+    ratings = spark.createDataFrame([(1, 1, number)], schemas.RUNNER_RATINGS)
+    reports.refresh_all_reports(spark, source, f"{root}/tables", f"{root}/reports", ratings, [(9, f"New {number}")])
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, seed_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("refreshed")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(reports, "write_loyalty_reports", lambda *_: spark.createDataFrame([], "report string, rows long"))
+        patch.setattr(reports, "run_delivery_reports", lambda *_: spark.createDataFrame([], "report string, rows long"))
+        refresh(spark, seed_dir, root, 1)
+    return root

@@ -105,14 +105,23 @@ def mid(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_cancellation_model_is_calibrated_on_held_out_orders(spark, mid):
+def log_loss(rows, chance=None):
+    return -sum(math.log(p if r.cancelled else 1 - p) for r in rows for p in (chance or r.p_cancelled,)) / len(rows)
+
+
+def test_cancellation_model_is_no_worse_than_a_constant_on_the_latest_days(spark, mid):
     scored = models.cancellation_model_job(spark, mid)
-    test = scored.where(F.col("split") == "test").agg(
-        F.avg("cancelled").alias("rate"), F.avg("cancel_probability").alias("mean_p"), F.count(F.lit(1)).alias("n")
-    ).first()
-    assert test.n > 100
-    assert abs(test.rate - test.mean_p) < 0.05
-    assert scored.count() == scored.select("order_id").distinct().count()
+    assert scored.dtypes == [
+        ("order_id", "bigint"), ("cancelled", "boolean"), ("held_out", "boolean"), ("p_cancelled", "double")
+    ]
+    rows = scored.collect()
+    held_out, learned = ([r for r in rows if r.held_out == side] for side in (True, False))
+    assert len(held_out) > 100 and len({r.order_id for r in rows}) == len(rows)
+    assert all(0 < r.p_cancelled < 1 for r in rows)
+    assert log_loss(held_out) <= 1.05 * log_loss(held_out, sum(r.cancelled for r in learned) / len(learned))
+    dates = {r.order_id: r.day for r in Tables(spark, mid).items.groupBy("order_id").agg(F.to_date(F.min("order_time")).alias("day")).collect()}
+    days = sorted({dates[r.order_id] for r in rows})
+    assert {dates[r.order_id] for r in held_out} == set(days[len(days) - len(days) // 5 :])
 
 
 def test_rating_model_beats_constant_on_held_out(spark, mid):
@@ -141,22 +150,56 @@ def test_demand_forecast_beats_flat_mean_on_held_out_week(spark, mid):
     assert mae < flat_mae
 
 
-def test_cancellation_model_learns_a_known_relation(spark):
-    """Made-up orders in which only those of five and more pizzas are cancelled."""
+def made_up_orders(spark, cancelled, n=600):
+    """Hourly orders of 40 customers with 1 to 8 pizzas each, and their trips."""
     start = dt.datetime(2020, 1, 6, 12)
-    sizes = {order: 1 + order * 7 % 8 for order in range(600)}
+    sizes = {order: 1 + order * 7 % 8 for order in range(n)}
     items = spark.createDataFrame(
         [(o, o % 40, 1, None, None, start + dt.timedelta(hours=o)) for o, n in sizes.items() for _ in range(n)],
         schemas.ITEMS,
     )
+    gone = {o: cancelled(o, n) for o, n in sizes.items()}
     trips = spark.createDataFrame(
-        [(o, 1, None if n >= 5 else start + dt.timedelta(hours=o), None if n >= 5 else 5.0, None, None)
-         for o, n in sizes.items()], schemas.TRIPS,
+        [(o, 1, None if gone[o] else start + dt.timedelta(hours=o), None if gone[o] else 5.0 + o % 3, None, None) for o in sizes],
+        schemas.TRIPS,
     )
-    rows = models.cancellation_model(items, trips).collect()
-    chance = [next(v for v in r if isinstance(v, float)) for r in rows]
-    right = [(p > 0.5) == (sizes[r.order_id] >= 5) for p, r in zip(chance, rows, strict=True)]
-    assert len(rows) == 600 and sum(right) > 540
+    return items, trips
+
+
+@pytest.mark.parametrize("cancelled", [lambda o, n: n >= 5, lambda o, n: o % 40 < 12], ids=["large orders", "some customers"])
+def test_cancellation_model_learns_a_known_relation(spark, cancelled):
+    held_out = [r for r in models.cancellation_model(*made_up_orders(spark, cancelled)).collect() if r.held_out]
+    share = sum(r.cancelled for r in held_out) / len(held_out)
+    assert len(held_out) > 100 and log_loss(held_out) < 0.5 * log_loss(held_out, share)
+
+
+def test_an_order_is_not_judged_by_its_own_trip(spark):
+    items, trips = made_up_orders(spark, lambda o, n: n >= 5)
+    changed = trips.withColumns({
+        c: F.when(F.col("order_id") != 590, F.col(c)) for c in ("pickup_time", "distance")
+    })
+    before, after = ({r.order_id: r for r in models.cancellation_model(items, t).collect()} for t in (trips, changed))
+    assert before[590].held_out and (before[590].cancelled, after[590].cancelled) == (False, True)
+    assert after[590].p_cancelled == pytest.approx(before[590].p_cancelled, abs=1e-9)
+
+
+def test_a_customers_record_has_only_orders_of_an_earlier_time(spark):
+    """Made-up orders of one customer, two of them at the same time."""
+    day = dt.datetime(2020, 1, 6)
+    times = {1: day, 2: day.replace(hour=9), 3: day.replace(hour=9), 4: day.replace(hour=10), 5: day + dt.timedelta(days=2)}
+    items = spark.createDataFrame([(o, 7, 1, None, None, t) for o, t in times.items()], schemas.ITEMS)
+    trips = spark.createDataFrame(
+        [(1, 1, None, None, None, None), (2, 1, day, 4.0, None, None), (3, 1, day, 8.0, None, None),
+         (4, 1, None, None, None, None), (5, 1, day, 9.0, None, None)], schemas.TRIPS,
+    )
+    rows = {r.order_id: (r.cancelled_share, r.mean_distance) for r in models.cancellation_features(items, trips).collect()}
+    assert rows == {1: (None, None), 2: (1.0, None), 3: (1.0, None), 4: (pytest.approx(1 / 3), 6.0), 5: (0.5, 6.0)}
+
+
+def test_cancellation_model_of_few_or_equal_orders(spark):
+    items, trips = made_up_orders(spark, lambda o, n: False, n=30)
+    assert all(r.p_cancelled < 0.01 for r in models.cancellation_model(items, trips).collect())
+    assert models.cancellation_model(items.limit(0), trips).collect() == []
 
 
 def test_demand_forecast_of_one_week_is_that_week(spark):
