@@ -24,6 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 NO_PAIR = 1 << 62
 ROWS_OUT = 500
+#: Bytes from which a piece's numbers are packed: slower, but in a fifth of the memory.
+LONG_PIECE = 1 << 16
 #: A piece takes long to merge anew, a chunk of known pieces does not.
 PIECES_KEPT, CHUNKS_KEPT = 3 << 17, 1 << 17
 
@@ -49,7 +51,8 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     leaves = 1 << (n - 1).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
+    numbers = list if n < LONG_PIECE else lambda values: array("q", values)
+    tree = numbers([NO_PAIR]) * (2 * leaves)
     rank_of = ranks.get
     for at in range(n - 1):
         rank = rank_of(piece[at : at + 2])
@@ -58,8 +61,8 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     for node in range(leaves - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
-    after = list(range(1, n + 2))
-    before = list(range(-1, n))
+    after = numbers(range(1, n + 2))
+    before = numbers(range(-1, n))
     while (first := tree[1]) < NO_PAIR:
         at = first & 0xFFFFFFFF
         gone = after[at]
@@ -104,11 +107,15 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``id``, ``n_tokens`` and packed ``ids`` of every row, special tokens not recognised.
 
     A NULL text counts as empty and has no ids. Rows keep NULL and repeated
     ids. ``ranks`` is the contents of a rank file, sent once to each executor.
+    With ``decoded`` the ids are decoded in the same pass, as :func:`decode`
+    does, which takes half the workers and their memory.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     key = str(zlib.crc32(ranks))
@@ -119,10 +126,12 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
             for at in range(0, len(batch), ROWS_OUT):
                 part = batch.iloc[at : at + ROWS_OUT]
                 ids = [codec.encode(text or "") for text in part["text"]]
-                yield pd.DataFrame({"id": part["id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                found = pd.DataFrame({"id": part["id"], "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                yield found.assign(decoded=list(map(codec.decode, ids))) if decoded else found
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInPandas(run, f"id {source.schema['id'].dataType.simpleString()}, n_tokens long, ids binary")
+    columns = f"id {source.schema['id'].dataType.simpleString()}, n_tokens long, ids binary"
+    return source.mapInPandas(run, f"{columns}, decoded binary" if decoded else columns)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -10,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ LONGEST_GROUP = 4
 SMOOTHING = 0.5
 #: Words with a remembered score in each worker; beyond it the memory starts anew.
 CAPACITY = 1 << 19
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 
 
 def groups(word: str, size: int) -> list[str]:

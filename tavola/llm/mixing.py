@@ -94,7 +94,7 @@ def _place(levels: Mapping[str, Column]) -> dict[str, Column]:
 def add_copies(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, Mapping[str, float]],
     total: float | None = None, epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-    copies_col: str = "copies",
+    copies_col: str = "copies", tokens: Column | None = None,
 ) -> DataFrame:
     """``docs`` with the number of times each document belongs in the mixture, 0 to ``epochs``.
 
@@ -104,11 +104,14 @@ def add_copies(
     random order seeded by ``seed`` and the number of that epoch, up to the
     document that meets the budget. Rows with equal ids share one place in that
     order, as do all with a NULL id. Documents without tokens go with their
-    leaf's order. An existing column ``copies_col`` is replaced.
+    leaf's order. An existing column ``copies_col`` is replaced. ``tokens`` has
+    each document's size, if it is known; otherwise it is estimated.
     """
+    size = estimated_tokens(F.col(text_col)) if tokens is None else F.coalesce(tokens, F.lit(0))
+    apart = "_" * max(map(len, docs.columns))
     places = _place(levels)
     names = list(places)
-    rows = durable(docs.select(F.col(id_col).alias("id"), *(c.alias(n) for n, c in places.items()), estimated_tokens(F.col(text_col)).alias("n_tokens")))
+    rows = durable(docs.select(F.col(id_col).alias("id"), *(c.alias(n) for n, c in places.items()), size.alias("n_tokens")))
     leaves = durable(rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens")))
     budgets = durable(
         leaf_budgets(leaves, names, {f"_at_{name}": w for name, w in weights.items()}, total, epochs)
@@ -124,18 +127,19 @@ def add_copies(
     taken = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("draw")) - F.col("n_tokens")
     cuts = (
         drawn.join(cut_slice.select(*names, "slice", "before", "goal"), [*names, "slice"])
-        .withColumn("taken", taken).where("taken < goal").groupBy(*names).agg(F.max("draw").alias("_cut"))
+        .withColumn("taken", taken).where("taken < goal").groupBy(*names).agg(F.max("draw").alias("cut"))
     )
     rule = durable(
-        budgets.join(cuts, names, "left").select(*(F.col(n).alias(f"{n}_") for n in names), F.col("whole").alias("_whole"), "_cut")
+        budgets.join(cuts, names, "left").select(*(F.col(n).alias(n + apart) for n in [*names, "whole", "cut"]))
     )
     if rule.count() <= SMALL_TREE:
         rule = F.broadcast(rule)
-    rest = F.coalesce((_draw(id_col, seed, "_whole") <= F.col("_cut")).cast("int"), F.lit(0))
+    whole, cut = "whole" + apart, "cut" + apart
+    rest = F.coalesce((_draw(id_col, seed, whole) <= F.col(cut)).cast("int"), F.lit(0))
     kept = [c for c in docs.columns if c != copies_col]
     return (
-        docs.join(rule, [column == F.col(f"{name}_") for name, column in places.items()])
-        .select(*kept, (F.col("_whole").cast("int") + rest).alias(copies_col))
+        docs.join(rule, [column == F.col(name + apart) for name, column in places.items()])
+        .select(*kept, (F.col(whole).cast("int") + rest).alias(copies_col))
     )
 
 

@@ -39,8 +39,7 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of each document's BPE ids and of the bytes decoded from them."""
-    ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, base, "documents"), ranks), ranks)
+    coded = byte_bpe.encode(_table(spark, base, "documents"), byte_bpe.read_ranks(), decoded=True)
     return coded.select(
         F.col("id").alias("doc_id"),
         "n_tokens",

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from tavola.llm.components import connected_components
 from tavola.llm.storage import durable
+from tavola.llm.workers import forget
 
 #: (first bit, number of bits) of the segments of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -57,6 +58,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int = 3) ->
 
     @pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
+        forget()
         return pd.Series(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))
 
     return docs.select(

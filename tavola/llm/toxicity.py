@@ -11,9 +11,11 @@ turns the result into a score.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,22 +25,31 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tavola.llm.storage import durable
+from tavola.llm.workers import forget
 
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("аеорсухівкмнтѕјԁɡαεικνορτυχ", "aeopcyxibkmhtsjdgaeiknoptux", strict=True))
 #: Digits and signs that stand in for letters. ``l`` is read as ``i``, as ``1`` can be either.
 STAND_INS = dict(zip("013457893@$l", "oieastbge" "asi", strict=True))
-#: Harmless phrases with words that lexicons tend to hold.
+#: Harmless phrases with words that lexicons tend to hold; more are learned with the lexicon.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "sore loser", "pond scum")
+#: Clean texts that must hold a phrase with a lexicon word, and no toxic one, to make it an exception.
+LEAST_CLEAN = 3
 STEMS = range(4, 8)
 #: Log odds below which a term says too little to be an entry.
 LEAST_WEIGHT = 2.5
 
 
 class _Folding(dict):
-    """Plain letter, or a space, for every code point; made when first met."""
+    """Plain letter, or a space, for every code point; made when first met.
+
+    Accents that follow their letter and invisible characters leave nothing.
+    """
 
     def __missing__(self, point: int) -> str:
+        if unicodedata.category(chr(point)) in ("Mn", "Me", "Cf"):
+            self[point] = ""
+            return ""
         char = unicodedata.normalize("NFKD", chr(point))[0].lower()[0]
         char = LOOK_ALIKES.get(char, char)
         char = STAND_INS.get(char, char)
@@ -88,13 +99,22 @@ class Scorer:
             return 0.0
         folded = fold(text)
         found = [(end - size + 1, end, weight) for end, (size, weight) in self.automaton.iter(folded)]
-        excused = [(start, end) for start, end, weight in found if weight is None]
+        excused = sorted((start, end) for start, end, weight in found if weight is None)
+        starts = [start for start, _ in excused]
+        # How far the phrases reach that start no later: a match is inside one of them if it ends before that.
+        reach = [-1, *accumulate((end for _, end in excused), max)]
         total = sum(
             weight for start, end, weight in found
-            if weight is not None and not any(a <= start and end <= b for a, b in excused)
+            if weight is not None and reach[bisect_right(starts, start)] < end
         )
         return total / max(1, folded.count(" ") - 1) ** 0.5
 
+    def phrases(self, text: str) -> set[str]:
+        """Every pair of neighbouring words one of which holds an entry."""
+        words = fold(text).split()
+        held = {word for word in set(words) if next(self.automaton.iter(f" {word} "), None)} if len(self.automaton) else ()
+        return {f"{a} {b}" for a, b in pairwise(words) if a in held or b in held}
+
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-(self.lexicon.slope * self.weight(text) + self.lexicon.offset))))
 
@@ -166,6 +186,28 @@ def _copy_keys(texts: pd.Series) -> pd.Series:
     return texts.map(key).astype("int64")
 
 
+def _count_terms(sample: DataFrame, terms_of: Callable[[str], set[str]]) -> tuple[Counter, Counter]:
+    """How many toxic and how many clean texts hold each term; those in fewer than three texts are left out."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = (Counter(), Counter())
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                seen[toxic].update(terms_of(text))
+        yield pd.DataFrame(
+            [(term, toxic, n) for toxic, counted in enumerate(seen) for term, n in counted.items()],
+            columns=["term", "toxic", "n"],
+        )
+
+    counted = (
+        sample.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long").groupBy("term")
+        .agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("hits"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("misses"))
+        .where("hits + misses >= 3")
+    )
+    rows = counted.collect()
+    return tuple(Counter({row["term"]: row[side] for row in rows}) for side in ("hits", "misses"))
+
+
 def train(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     documents_per_class: int = 3000, exceptions: Iterable[str] = EXCEPTIONS,
@@ -174,7 +216,8 @@ def train(
 
     Uses about ``documents_per_class`` labelled documents of each class,
     chosen by a hash of their id. Without texts of both classes the lexicon is
-    empty and every score is low.
+    empty and every score is low. Phrases that hold an entry, but stand in clean
+    texts only, are added to the ``exceptions``.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("toxic")
@@ -192,26 +235,14 @@ def train(
         .dropDuplicates(["copies", "toxic"])
     )
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = (Counter(), Counter())
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                seen[toxic].update(terms(text))
-        for toxic, counted in enumerate(seen):
-            yield pd.DataFrame({"term": list(counted.keys()), "toxic": toxic, "n": list(counted.values())})
-
-    counted = (
-        sample.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
-        .agg(F.sum(F.expr("if(toxic = 1, n, 0)")).alias("hits"), F.sum(F.expr("if(toxic = 0, n, 0)")).alias("misses"))
-        .where("hits >= 3")
-    )
-    hits, misses = Counter(), Counter()
-    for row in counted.collect():
-        hits[row["term"]], misses[row["term"]] = row["hits"], row["misses"]
+    hits, misses = _count_terms(sample, terms)
     found = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if set(found) != {0, 1}:
         return Lexicon({}, tuple(exceptions))
-    plain = Lexicon(choose_entries(hits, misses, found[1], found[0]), tuple(exceptions))
+    entries = choose_entries(hits, misses, found[1], found[0])
+    toxic_phrases, clean_phrases = _count_terms(sample, Scorer(Lexicon(entries, ())).phrases)
+    harmless = sorted(p for p, n in clean_phrases.items() if n >= LEAST_CLEAN and not toxic_phrases[p])
+    plain = Lexicon(entries, (*exceptions, *harmless))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(plain)
@@ -234,6 +265,7 @@ def score(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", score_col:
 
     @F.pandas_udf("double")
     def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget()
         scorer = Scorer(sent.value)
         for texts in batches:
             yield texts.map(scorer.score).astype(float)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -70,14 +71,16 @@ class Counter(dict):
         Of equal segmentations of a beginning, the one with the longest last
         piece stays; a character is unknown only where no piece is just it.
         """
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
-        if len(self.automaton):
-            for last, match in self.automaton.iter(word):
-                ending[last + 1].append(match)
-        best, pieces = [0.0], [0]
+        matches = self.automaton.iter(word) if len(self.automaton) else iter(())
+        upcoming = next(matches, None)
+        best, pieces = array("d", [0.0]), array("q", [0])
         for end in range(1, len(word) + 1):
+            ending = []
+            while upcoming and upcoming[0] == end - 1:
+                ending.append(upcoming[1])
+                upcoming = next(matches, None)
             top, count, single = None, 0, False
-            for size, score in sorted(ending[end], reverse=True) if len(ending[end]) > 1 else ending[end]:
+            for size, score in sorted(ending, reverse=True) if len(ending) > 1 else ending:
                 total = best[end - size] + score
                 single = single or size == 1
                 if top is None or total > top:

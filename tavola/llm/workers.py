@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 _kept: dict[str, tuple[str, Any]] = {}
 
 
@@ -19,3 +21,15 @@ def once(kind: str, key: str, make: Callable[[], Any]) -> Any:
 def forget() -> None:
     """Frees the memory of kept objects, for operators that need it themselves."""
     _kept.clear()
+
+
+ROWS_A_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hands Python workers at most ``rows`` rows at a time, for tables of whole texts.
+
+    Applies to the session from then on; a smaller setting stays as it is.
+    """
+    if int(spark.conf.get(ROWS_A_BATCH)) > rows:
+        spark.conf.set(ROWS_A_BATCH, rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,10 +38,59 @@ def test_toxicity_on_held_out_and_disguised_texts(spark, odd_docs, no_docs):
     assert excused.score("a grobnik flower") < 0.5 < excused.score("a grobnik")
     assert toxicity.drop_toxic(odd_docs, lexicon).count() == odd_docs.count()
     assert toxicity.drop_toxic(no_docs, lexicon).columns == no_docs.columns
+    assert toxicity.drop_toxic(no_docs, lexicon).collect() == []
     empty = toxicity.train(no_docs, rows.limit(0).select("doc_id", "toxic"))
     assert toxicity.Scorer(empty).score("grobnik") < 0.5
 
 
+@pytest.mark.parametrize("inside", ["\u0301", "\u200b", "\u00ad"], ids=["accent", "zero-width space", "soft hyphen"])
+def test_characters_that_do_not_show_are_dropped(inside):
+    assert toxicity.fold(f"gro{inside}bnik") == toxicity.fold("grobnik")
+
+
+def test_matches_outside_exceptions_agree_with_a_plain_search():
+    draw = random.Random(9)
+    weights, exceptions = {" grob": 1.0, " wuz ": 2.0, " wuz grob ": 4.0}, ("wuz tree", "old grobnik", "grob wuz wuz")
+    scorer = toxicity.Scorer(toxicity.Lexicon(weights, exceptions))
+
+    def places(text, entry):
+        return [(at, at + len(entry)) for at in range(len(text)) if text.startswith(entry, at)]
+
+    for _ in range(500):
+        text = toxicity.fold(" ".join(draw.choices(["wuz", "tree", "old", "grobnik", "grob", "a"], k=12)))
+        excused = [place for phrase in exceptions for place in places(text, toxicity.fold(phrase))]
+        total = sum(
+            weight for entry, weight in weights.items() for a, b in places(text, entry)
+            if not any(x <= a and b <= y for x, y in excused)
+        )
+        assert scorer.weight(text) == pytest.approx(total / 12**0.5), text
+
+
+def test_long_texts_with_many_exceptions_take_linear_time():
+    scorer = toxicity.Scorer(toxicity.Lexicon({" grob": 1.0}, ("old grobnik",)))
+    assert scorer.weight("old grobnik grobnik " * 250_000) > 0
+
+
+def test_harmless_phrases_are_learned(spark):
+    """Made-up clean texts in which one insult names a flower."""
+    rows = labelled(spark)
+    flowers = rows.where("doc_id % 80 = 1").withColumn("text", F.concat("text", F.lit(" wild wuzzard ")))
+    rows = rows.join(flowers, "doc_id", "left_anti").union(flowers)
+    lexicon = toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert "wiid wuzzard" in lexicon.exceptions
+
+
+def test_signs_without_letters_have_no_language():
+    model = language.LanguageModel(["xx"], {}, np.zeros((0, 1)), {"a": 0}, np.zeros((1, 1)))
+    identifier = language.Identifier(model)
+    assert [identifier.identify(t)[0] for t in ("½ ²", "Ⅷ ①", "12 _", "a ½")] == ["und", "und", "und", "xx"]
+
+
+def test_languages_that_tie_go_by_name():
+    model = language.LanguageModel(["aa", "bb"], {"word": 0}, np.zeros((1, 2)), {}, np.zeros((0, 2)))
+    assert language.Identifier(model).identify("word") == ("aa", 0.5)
+
+
 def test_language_on_held_out_texts(spark, odd_docs, no_docs):
     draw = random.Random(8)
     sounds = {"xx": "aeiou", "yy": "åäöüy", "zz": "áéíóú"}
@@ -95,6 +145,6 @@ def test_mixture_meets_its_budgets(spark, odd_docs, no_docs):
     mixed = {r.source: r["count"] for r in mixing.mix(docs, levels, weights).groupBy("source").count().collect()}
     assert abs(mixed["small"] - 1500) <= 1 and abs(mixed["large"] - 3500) <= 1
     assert mixing.mix(docs, levels, weights).columns == docs.columns
-    plan = mixing.add_copies(odd_docs, {"lang": F.col("lang")}, {})
+    plan = mixing.add_copies(odd_docs.withColumns({"_whole": F.lit(1), "cut": F.lit(1)}), {"lang": F.col("lang")}, {})
     assert plan.count() == odd_docs.count()
     assert mixing.mix(no_docs, levels={"lang": F.col("lang")}, weights={}).count() == 0

@@ -37,9 +37,19 @@ def test_byte_bpe_handles_odd_rows(odd_docs, no_docs):
     rows = byte_bpe.decode(byte_bpe.encode(odd_docs, ranks), ranks).collect()
     assert len(rows) == odd_docs.count()
     assert sorted(bytes(r.decoded).decode() for r in rows) == sorted(r.text or "" for r in odd_docs.collect())
+    once = byte_bpe.encode(odd_docs, ranks, decoded=True)
+    assert sorted(once.collect(), key=repr) == sorted(rows, key=repr)
     assert byte_bpe.encode(no_docs, ranks).count() == 0
 
 
+def test_very_long_pieces_are_merged_alike(monkeypatch):
+    ranks = byte_bpe.parse_ranks(byte_bpe.read_ranks())
+    piece = b"anbanana" * 500
+    short = byte_bpe.merge(piece, ranks)
+    monkeypatch.setattr(byte_bpe, "LONG_PIECE", 10)
+    assert byte_bpe.merge(piece, ranks) == short
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 511, 512, 513, 5000])
 @pytest.mark.parametrize("top", [1, 5, 50257])
 def test_blocks_round_trip(size, top):
