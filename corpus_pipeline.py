@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from tavola.llm import byte_bpe, mixing, passages, simhash, toxicity
 from tavola.llm.queries import DOMAIN_WEIGHTS, mixture_levels, toxicity_training_labels
 from tavola.llm.storage import new_folder
+from tavola.llm.workers import small_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that a lexicon learned from the labels rejects."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.train(docs, toxicity_training_labels(labels)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    small_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document holds out of the texts."""
+    small_batches(spark)
     return passages.remove_repeats(docs)
 
 
@@ -39,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    small_batches(spark)
+    coded = byte_bpe.encode(docs, byte_bpe.read_ranks(), decoded=True)
     return coded.select(F.col("id").alias("doc_id"), "n_tokens", "ids", F.col("decoded").cast("string").alias("text"))
 
 
