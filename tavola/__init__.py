@@ -2,7 +2,7 @@
 
 Sub-packages:
 
-* ``sources``   - declared table schemas, schema-checked reads, snapshot writes.
+* ``sources``   - declared table schemas, schema-checked reads, writes that replace tables.
 * ``functions`` - reusable column expressions (list parsing, unit parsing, rounding).
 * ``operators`` - reusable relational building blocks (cleaning, skew-safe
   "rows at the group extreme", frequent itemsets, sessionisation).

@@ -3,7 +3,7 @@
 The cleaned inputs are written once and read back, which cuts the lineage:
 every report then starts from the stored tables instead of re-running the
 cleaning, and a lost executor only recomputes from those tables.  Each
-report is written as a new committed snapshot of ``<out>/<report>``, so a
+report is written beside ``<out>/<report>`` and moved there once complete, so a
 rerun replaces the previous results; any failing report raises and fails the
 run.
 """

@@ -1,15 +1,7 @@
-"""Writes that replace a table, and snapshot folders for streaming results.
-
-:func:`replace_table` is for tables that other tools read: a folder of Parquet
-files with the present rows and nothing else.
-
-Streaming keeps snapshots. Such a folder holds ``snapshot=<stamp>`` sub-folders.  A write goes to a new
-snapshot; Spark's output committer only leaves ``_SUCCESS`` once every task has
-committed, so a job that dies half way leaves an incomplete folder that
-readers ignore, and the previous contents stay readable.  Readers take the
-newest committed snapshot, which gives "drop and recreate" semantics without
-ever deleting data mid-job.
-Nothing here deletes files.
+"""Writes that replace a table, and the shared folder for outputs.
+
+A replaced table is a folder of Parquet files with the present rows and nothing
+else, so any tool can read it. Nothing here deletes files.
 """
 
 from __future__ import annotations
@@ -21,8 +13,6 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT = "snapshot="
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,25 +27,9 @@ def _new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def committed_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
-    """Paths of the committed snapshots of ``table_dir``, oldest first."""
-    fs, jpath, jvm = _fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_SNAPSHOT):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(status.getPath().toString())
-    return sorted(found, key=lambda p: p.rsplit(_SNAPSHOT, 1)[1])
-
-
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new snapshot of ``table_dir`` and return its path."""
-    path = f"{table_dir.rstrip('/')}/{_SNAPSHOT}{_new_stamp()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def _beside(path: str, folder: str) -> str:
@@ -123,15 +97,6 @@ def replace_bucketed_table(df: DataFrame, path: str, name: str, key: str, bucket
     return spark.table(table)
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
-    """Read the newest committed snapshot of ``table_dir``."""
-    snaps = committed_snapshots(spark, table_dir)
-    if not snaps:
-        raise FileNotFoundError(f"no committed snapshot under {table_dir}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(snaps[-1])
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and streaming progress.
 

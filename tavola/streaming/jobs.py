@@ -2,9 +2,9 @@
 
 Sources are folders (or globs) of Parquet files read with the declared
 schemas.  Sinks are exactly-once: Spark's file sink for append-only tables,
-and per-batch idempotent folders (:mod:`tavola.streaming.runtime`) for
-aggregates kept current in update mode.  State lives in the checkpoint
-folder, so a restarted query continues where the last committed batch ended.
+and a table replaced by every batch for aggregates.  State lives in the
+checkpoint folder, so a restarted query continues where the last committed
+batch ended.
 """
 
 from __future__ import annotations
@@ -44,9 +44,7 @@ def ingest_orders(
     Identical input rows stay separate rows; nothing is dropped for lateness.
     """
     items = clean_order_items(_stream(spark, source, schemas.CUSTOMER_ORDERS, max_files))
-    writer = items.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    runtime.run_until_caught_up(writer, items_dir)
-    return spark.read.schema(schemas.ITEMS).parquet(items_dir)
+    return runtime.append_to_table(items, items_dir, checkpoint)
 
 
 def dedupe_trips(
@@ -54,16 +52,7 @@ def dedupe_trips(
 ) -> DataFrame:
     """Pass each order_id of the courier feed once, raw text unchanged; return the output table."""
     trips = _stream(spark, source, schemas.RUNNER_ORDERS, max_files).dropDuplicates(["order_id"])
-    writer = trips.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    runtime.run_until_caught_up(writer, out_dir)
-    return spark.read.schema(schemas.RUNNER_ORDERS).parquet(out_dir)
-
-
-_HOURLY = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("pizzas_ordered", T.LongType()),
-])
+    return runtime.append_to_table(trips, out_dir, checkpoint)
 
 
 def hourly_volume(
@@ -80,17 +69,7 @@ def hourly_volume(
             "pizzas_ordered",
         )
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(runtime.batch_writer(out_dir))
-    )
-    runtime.run_until_caught_up(writer)
-    runtime.compact_if_needed(spark, out_dir, ["window_start"], ["window_end", "pizzas_ordered"], additive=False)
-    return runtime.latest_by_key(spark, out_dir, ["window_start"], ["window_end", "pizzas_ordered"], _HOURLY)
-
-
-_POINTS = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("total_points", T.LongType())])
+    return runtime.keep_current(counts, out_dir, checkpoint)
 
 
 def loyalty_points(
@@ -105,72 +84,25 @@ def loyalty_points(
         .groupBy("customer_id")
         .agg(F.sum(points).alias("total_points"))
     )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(runtime.batch_writer(out_dir))
-    )
-    runtime.run_until_caught_up(writer)
-    runtime.compact_if_needed(spark, out_dir, ["customer_id"], ["total_points"], additive=False)
-    return runtime.latest_by_key(spark, out_dir, ["customer_id"], ["total_points"], _POINTS)
-
-
-_ORDER_STATE = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("delivered", T.BooleanType()),
-    T.StructField(
-        "pizzas",
-        T.ArrayType(T.StructType([
-            T.StructField("order_date", T.DateType()), T.StructField("price", T.LongType()),
-        ])),
-    ),
-])
+    return runtime.keep_current(totals, out_dir, checkpoint)
 
 
-def order_states(
-    spark: SparkSession,
-    pizzas: DataFrame,
-    trips_source: str,
-    out_dir: str,
-    checkpoint: str,
-    max_files: int | None = MAX_FILES_PER_BATCH,
+def _with_trips(
+    spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
 ) -> DataFrame:
-    """Current state of every order from a pizza stream and the courier feed.
-
-    ``pizzas`` is a stream of (order_id, order_date, price).  Pizza and
-    courier rows are unioned and aggregated per order_id in the stream's
-    state store - ``delivered`` from the trip row (NULL until one arrives),
-    ``pizzas`` as (day, price) pairs - so either side may arrive first, days
-    apart, and re-sent trip copies change nothing.  Updated orders are stored
-    per micro-batch; the result is the latest state of every order.
+    """A stream of order rows, each once its trip is known, with whether it was ``delivered``.
+
+    Either side may arrive first, days apart: the join keeps both in the state
+    store. Re-sent trips count once. Matched rows go to the table ``out_dir``,
+    whose growth is the stream returned.
     """
-    pizza_rows = pizzas.select(
-        "order_id",
-        F.lit(False).alias("is_trip"),
-        F.lit(None).cast("boolean").alias("delivered"),
-        "order_date",
-        "price",
-    )
     pickup = F.when(F.col("pickup_time") != "null", F.col("pickup_time"))
-    trip_rows = _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files).select(
-        "order_id",
-        F.lit(True).alias("is_trip"),
-        C.parse_pickup(pickup).isNotNull().alias("delivered"),
-        F.lit(None).cast("date").alias("order_date"),
-        F.lit(None).cast("bigint").alias("price"),
+    trips = (
+        _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
+        .select("order_id", C.parse_pickup(pickup).isNotNull().alias("delivered")).dropDuplicates(["order_id"])
     )
-    per_order = pizza_rows.unionByName(trip_rows).groupBy("order_id").agg(
-        F.max(F.when(F.col("is_trip"), F.col("delivered"))).alias("delivered"),
-        F.collect_list(F.when(~F.col("is_trip"), F.struct("order_date", "price"))).alias("pizzas"),
-    )
-    writer = (
-        per_order.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(runtime.batch_writer(out_dir))
-    )
-    runtime.run_until_caught_up(writer)
-    runtime.compact_if_needed(spark, out_dir, ["order_id"], ["delivered", "pizzas"], additive=False)
-    return runtime.latest_by_key(spark, out_dir, ["order_id"], ["delivered", "pizzas"], _ORDER_STATE)
+    matched = runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
+    return spark.readStream.schema(matched.schema).parquet(out_dir)
 
 
 def daily_revenue(
@@ -187,18 +119,13 @@ def daily_revenue(
         clean_order_items(_stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files))
         .join(names, "pizza_id", "inner")
         .select("order_id", F.to_date("order_time").alias("order_date"),
-                C.price_of("pizza_name", PRICES).alias("price"))
+                C.price_of("pizza_name", PRICES).cast("bigint").alias("price"))
     )
-    orders = order_states(spark, pizzas, trips_source, out_dir, checkpoint, max_files)
-    return (
-        orders.where(F.col("delivered"))
-        .select(F.explode("pizzas").alias("p"))
-        .groupBy(F.col("p.order_date").alias("order_date"))
-        .agg(
-            F.count(F.lit(1)).alias("pizzas_delivered"),
-            F.sum("p.price").cast("bigint").alias("revenue"),
-        )
+    matched = _with_trips(spark, pizzas, trips_source, f"{out_dir}/pizzas", f"{checkpoint}/pizzas", max_files)
+    days = matched.where("delivered").groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("pizzas_delivered"), F.sum("price").alias("revenue")
     )
+    return runtime.keep_current(days, f"{out_dir}/days", f"{checkpoint}/days")
 
 
 def cancellation_rate(
@@ -209,21 +136,19 @@ def cancellation_rate(
     checkpoint: str,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Dispatched and cancelled orders per order day (earliest day of the order's pizzas)."""
-    pizzas = _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files).select(
-        "order_id", F.to_date("order_time").alias("order_date"), F.lit(None).cast("bigint").alias("price")
+    """Dispatched and cancelled orders per order day, which all pizzas of an order share."""
+    orders = (
+        _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files)
+        .select("order_id", F.to_date("order_time").alias("order_date")).dropDuplicates(["order_id"])
     )
-    orders = order_states(spark, pizzas, trips_source, out_dir, checkpoint, max_files)
+    matched = _with_trips(spark, orders, trips_source, f"{out_dir}/orders", f"{checkpoint}/orders", max_files)
     cancelled = F.count_if(~F.col("delivered"))
-    return (
-        orders.where(F.col("delivered").isNotNull() & (F.size("pizzas") > 0))
-        .groupBy(F.array_min(F.col("pizzas.order_date")).alias("order_date"))
-        .agg(
-            F.count(F.lit(1)).alias("dispatched_orders"),
-            cancelled.alias("cancelled_orders"),
-            (F.lit(100.0) * cancelled / F.count(F.lit(1))).alias("cancel_pct"),
-        )
+    days = matched.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("dispatched_orders"),
+        cancelled.alias("cancelled_orders"),
+        (F.lit(100.0) * cancelled / F.count(F.lit(1))).alias("cancel_pct"),
     )
+    return runtime.keep_current(days, f"{out_dir}/days", f"{checkpoint}/days")
 
 
 def runner_shifts(
@@ -240,9 +165,7 @@ def runner_shifts(
         .where(F.col("pickup_time").isNotNull())
         .select("runner_id", "pickup_time")
     )
-    writer = delivered.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    runtime.run_until_caught_up(writer, pickups_dir)
-    pickups = spark.read.schema("runner_id bigint, pickup_time timestamp_ntz").parquet(pickups_dir)
+    pickups = runtime.append_to_table(delivered, pickups_dir, checkpoint)
     return sessions(pickups, "runner_id", "pickup_time", SHIFT_GAP_MINUTES).select(
         "runner_id",
         F.col("start").alias("shift_start"),
@@ -269,7 +192,7 @@ def stream_dedupe_trips_job(spark: SparkSession, base: str) -> DataFrame:
 def stream_hourly_volume_job(spark: SparkSession, base: str) -> DataFrame:
     run = store.new_run_dir(spark, "stream_hourly_volume")
     return hourly_volume(
-        spark, runtime.source_path(spark, base, "customer_orders"), f"{run}/updates", f"{run}/checkpoint"
+        spark, runtime.source_path(spark, base, "customer_orders"), f"{run}/table", f"{run}/checkpoint"
     )
 
 
@@ -279,7 +202,7 @@ def stream_loyalty_points_job(spark: SparkSession, base: str) -> DataFrame:
         spark,
         runtime.source_path(spark, base, "diner_purchases"),
         read_catalogue(spark, base, "menu"),
-        f"{run}/updates",
+        f"{run}/table",
         f"{run}/checkpoint",
     )
 
@@ -291,7 +214,7 @@ def stream_daily_revenue_job(spark: SparkSession, base: str) -> DataFrame:
         runtime.source_path(spark, base, "customer_orders"),
         runtime.source_path(spark, base, "runner_orders"),
         read_catalogue(spark, base, "pizza_names"),
-        f"{run}/deltas",
+        f"{run}/tables",
         f"{run}/checkpoint",
     )
 
@@ -302,7 +225,7 @@ def stream_cancellation_rate_job(spark: SparkSession, base: str) -> DataFrame:
         spark,
         runtime.source_path(spark, base, "customer_orders"),
         runtime.source_path(spark, base, "runner_orders"),
-        f"{run}/orders",
+        f"{run}/tables",
         f"{run}/checkpoint",
     )
 

@@ -1,23 +1,16 @@
-"""Running stream queries and keeping their results durable and idempotent.
+"""Running stream queries and keeping their results in ordinary tables.
 
-Aggregates kept current in update mode are stored one folder per
-micro-batch; the current table is the newest row per key.  Compaction
-periodically folds the batches into a base snapshot so readers do not
-re-read the whole history.
+Spark's checkpoint holds the progress and the state of every query; a table
+holds what readers see.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tavola.sources import store
 
-BATCH_COLUMN = "__batch"
-
 
 def source_path(spark: SparkSession, base: str, name: str) -> str:
     """Path a file stream can read for table ``name`` under ``base``.
@@ -26,13 +19,7 @@ def source_path(spark: SparkSession, base: str, name: str) -> str:
     stored as a single file is read through a glob that matches just it.
     """
     path = f"{base.rstrip('/')}/{name}.parquet"
-    try:
-        fs, jpath, _ = store._fs(spark, path)
-        if fs.getFileStatus(jpath).isDirectory():
-            return path
-    except Exception:
-        pass
-    return f"{path[:-1]}[{path[-1]}]"
+    return path if store.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
 
 
 def run_until_caught_up(writer: DataStreamWriter, output: str | None = None) -> None:
@@ -44,111 +31,25 @@ def run_until_caught_up(writer: DataStreamWriter, output: str | None = None) ->
         raise query.exception()
 
 
-def batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that stores each micro-batch once, under its batch id.
-
-    A batch replayed after a restart finds its committed folder and is
-    skipped; a batch that died half way left no ``_SUCCESS`` and is written
-    again.  Rows carry the batch id so readers can take the newest value.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch_dir = f"{out_dir}/batch={batch_id:020d}"
-        if store.committed_snapshots(batch.sparkSession, batch_dir):
-            return
-        store.write_snapshot(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), batch_dir)
-
-    return write
-
-
-def _batch_id(path: str) -> int:
-    return int(path.split("batch=")[1].split("/")[0])
-
-
-def committed_batches(spark: SparkSession, out_dir: str, after: int = -1) -> list[str]:
-    """The first committed snapshot of every batch folder under ``out_dir`` newer than ``after``."""
-    fs, jpath, _ = store._fs(spark, out_dir)
-    if not fs.exists(jpath):
-        return []
-    paths = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and int(name[len("batch="):]) > after:
-            snaps = store.committed_snapshots(spark, status.getPath().toString())
-            if snaps:
-                paths.append(snaps[0])
-    return sorted(paths)
-
+def append_to_table(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append the stream ``rows`` to the table at ``path`` exactly once; return the table."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    run_until_caught_up(writer, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def _base(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
-    """Newest committed compacted base under ``out_dir`` and the last batch folded into it."""
-    snaps = store.committed_snapshots(spark, f"{out_dir}/base")
-    if not snaps:
-        return None, -1
-    newest = snaps[-1]
-    upto = spark.read.parquet(newest).agg(F.max("__upto")).first()[0]
-    # A base without rows stands for no batch; the batches themselves are still there.
-    return (None, -1) if upto is None else (newest, int(upto))
 
+def keep_current(totals: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Keep the aggregate ``totals`` of a stream in the table at ``path``; return the table.
 
-def _current_rows(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The compacted base and all later batches in one scan, however many there are."""
-    base, upto = _base(spark, out_dir)
-    paths = committed_batches(spark, out_dir, after=upto)
-    if base is not None:
-        paths.insert(0, base)
-    if not paths:
-        return None
-    stored = spark.read.parquet(paths[0]).drop("__upto").schema
-    return spark.read.schema(stored).parquet(*paths)
-
-
-def latest_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], schema) -> DataFrame:
-    """Current value of every key: the row from the newest batch that updated it."""
-    rows = _current_rows(spark, out_dir)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
-def sum_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], sums: Sequence[str], schema) -> DataFrame:
-    """Totals per key over additive per-batch deltas."""
-    rows = _current_rows(spark, out_dir)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
-
-
-def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], additive: bool) -> None:
-    """Fold every committed batch into a new base snapshot that readers start from.
-
-    Batch folders are left in place; readers skip those already folded.  The
-    folded rows keep a batch id no older than the batches they replace, so a
-    later batch still wins for the keys it updates.
+    Each batch replaces the table by all totals from Spark's state store, so a
+    batch that runs again after a failure leaves the same rows.
     """
-    base, upto = _base(spark, out_dir)
-    newer = committed_batches(spark, out_dir, after=upto)
-    if not newer:
-        return
-    last = max(_batch_id(p) for p in newer)
-    if additive:
-        folded = sum_by_key(spark, out_dir, keys, values, None)
-    else:
-        folded = latest_by_key(spark, out_dir, keys, values, None)
-    folded = folded.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")).withColumn("__upto", F.lit(last))
-    store.write_snapshot(folded, f"{out_dir}/base")
-
-
-COMPACT_AFTER_BATCHES = 64
-
-
-def compact_if_needed(
-    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], additive: bool,
-    threshold: int | None = None,
-) -> None:
-    """Compact once more than ``threshold`` (default COMPACT_AFTER_BATCHES) batches await folding."""
-    limit = COMPACT_AFTER_BATCHES if threshold is None else threshold
-    _, upto = _base(spark, out_dir)
-    if len(committed_batches(spark, out_dir, after=upto)) > limit:
-        compact(spark, out_dir, keys, values, additive)
+    writer = (
+        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: store.replace_table(batch, path))
+    )
+    run_until_caught_up(writer)
+    spark = totals.sparkSession
+    if not store.is_folder(spark, path):
+        return spark.createDataFrame([], totals.schema)
+    return spark.read.schema(totals.schema).parquet(path)

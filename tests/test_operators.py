@@ -66,12 +66,13 @@ def test_batch_writer_skips_a_replayed_batch(spark):
     assert len(runtime.committed_batches(spark, out)) == 2
 
 
-def test_snapshots_replace_without_deleting(spark):
+def test_tables_are_replaced_without_deleting(spark):
     table = tempfile.mkdtemp(prefix="tavola-snap-") + "/t"
-    store.write_snapshot(spark.createDataFrame([(1,)], "x int"), table)
-    store.write_snapshot(spark.createDataFrame([(2,), (3,)], "x int"), table)
-    assert sorted(r.x for r in store.read_current(spark, table).collect()) == [2, 3]
-    assert len(store.committed_snapshots(spark, table)) == 2
+    store.replace_table(spark.createDataFrame([(1,)], "x int"), table)
+    store.replace_table(spark.createDataFrame([(2,), (3,)], "x int"), table)
+    assert sorted(r.x for r in spark.read.parquet(table).collect()) == [2, 3]
+    earlier = f"{os.path.dirname(table)}/_replaced/{os.path.basename(table)}/*"
+    assert [r.x for r in spark.read.parquet(earlier).collect()] == [1]
 
 
 def test_compaction_keeps_latest_values_and_sums(spark):

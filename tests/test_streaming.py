@@ -15,6 +15,7 @@ import pytest
 
 from tavola.operators.cleaning import clean_order_items
 from tavola.plans import loyalty, pricing
+from tavola.sources import store
 from tavola.sources.tables import Tables, read_catalogue
 from tavola.streaming import jobs
 from tests.conftest import as_bag, duck_over
@@ -128,14 +129,37 @@ def test_cancellation_rate_with_trips_ahead_and_behind(spark, small):
     assert as_bag(out.collect()) == as_bag(expected)
 
 
-def test_hourly_volume_with_compaction_between_restarts(spark, small, monkeypatch):
-    from tavola.streaming import runtime
-
-    monkeypatch.setattr(runtime, "COMPACT_AFTER_BATCHES", 1)
-    parts = _split(small, "customer_orders", 5)
-    run = tempfile.mkdtemp(prefix="tavola-hourly-compact-")
-    for upto in (2, 4, 5):
-        out = jobs.hourly_volume(spark, _staged(parts, upto), f"{run}/updates", f"{run}/ck", max_files=1)
-    assert os.path.isdir(f"{run}/updates/base")
+def test_a_table_kept_over_many_batches_and_restarts(spark, small):
+    parts = _split(small, "customer_orders", 12)
+    run = tempfile.mkdtemp(prefix="tavola-hourly-batches-")
+    for upto in (5, 9, 12, 12):
+        out = jobs.hourly_volume(spark, _staged(parts, upto), f"{run}/table", f"{run}/ck", max_files=1)
     expected = duck_over(small).execute(jobs.STREAM_HOURLY_VOLUME_SQL).fetchall()
     assert as_bag(out.collect()) == as_bag(expected)
+
+
+def test_a_batch_that_failed_counts_once(spark, small, monkeypatch):
+    parts = _split(small, "customer_orders", 3)
+    run = tempfile.mkdtemp(prefix="tavola-hourly-failure-")
+    write, calls = store.replace_table, []
+
+    def failing(df, path):
+        write(df, path)
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("lost after the write")
+
+    monkeypatch.setattr(store, "replace_table", failing)
+    with pytest.raises(Exception, match="lost after the write"):
+        jobs.hourly_volume(spark, _staged(parts, 3), f"{run}/table", f"{run}/ck", max_files=1)
+    out = jobs.hourly_volume(spark, _staged(parts, 3), f"{run}/table", f"{run}/ck", max_files=1)
+    assert as_bag(out.collect()) == as_bag(duck_over(small).execute(jobs.STREAM_HOURLY_VOLUME_SQL).fetchall())
+
+
+def test_streams_without_rows_have_no_totals(spark, seed_dir):
+    """The source folders hold one file each, without a row."""
+    run = tempfile.mkdtemp(prefix="tavola-no-rows-")
+    for name in ("customer_orders", "runner_orders"):
+        spark.read.parquet(f"{seed_dir}/{name}.parquet").limit(0).coalesce(1).write.parquet(f"{run}/{name}")
+    out = jobs.cancellation_rate(spark, f"{run}/customer_orders", f"{run}/runner_orders", f"{run}/tables", f"{run}/ck")
+    assert out.collect() == []
