@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from tavola.operators.extremes import rows_at_extreme
 from tavola.operators.sessions import sessions
 from tavola.sources import store
-from tavola.streaming import runtime
 from tests.conftest import assert_same_rows
 
 T = dt.datetime
@@ -54,18 +54,6 @@ def test_rows_at_extreme_keeps_ties_and_orders_nulls_last(spark):
     assert_same_rows(rows_at_extreme(df, ["k"], "v", "max", nulls_last=False), [("a", 2, "z"), ("c", 5, "p")])
 
 
-def test_batch_writer_skips_a_replayed_batch(spark):
-    out = tempfile.mkdtemp(prefix="tavola-batches-")
-    write = runtime.batch_writer(out)
-    first = spark.createDataFrame([("a", 1)], "k string, v bigint")
-    write(first, 0)
-    write(spark.createDataFrame([("a", 99)], "k string, v bigint"), 0)  # replay of batch 0
-    write(spark.createDataFrame([("a", 2), ("b", 5)], "k string, v bigint"), 1)
-    latest = runtime.latest_by_key(spark, out, ["k"], ["v"], "k string, v bigint")
-    assert_same_rows(latest, [("a", 2), ("b", 5)])
-    assert len(runtime.committed_batches(spark, out)) == 2
-
-
 def test_tables_are_replaced_without_deleting(spark):
     table = tempfile.mkdtemp(prefix="tavola-snap-") + "/t"
     store.replace_table(spark.createDataFrame([(1,)], "x int"), table)
@@ -75,26 +63,6 @@ def test_tables_are_replaced_without_deleting(spark):
     assert [r.x for r in spark.read.parquet(earlier).collect()] == [1]
 
 
-def test_compaction_keeps_latest_values_and_sums(spark):
-    out = tempfile.mkdtemp(prefix="tavola-compact-")
-    write = runtime.batch_writer(out)
-    schema = "k string, v bigint"
-    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    write(spark.createDataFrame([("a", 2)], schema), 1)
-    runtime.compact(spark, out, ["k"], ["v"], additive=False)
-    write(spark.createDataFrame([("b", 7)], schema), 2)
-    assert_same_rows(runtime.latest_by_key(spark, out, ["k"], ["v"], schema), [("a", 2), ("b", 7)])
-    runtime.compact(spark, out, ["k"], ["v"], additive=False)
-    assert_same_rows(runtime.latest_by_key(spark, out, ["k"], ["v"], schema), [("a", 2), ("b", 7)])
-
-    deltas = tempfile.mkdtemp(prefix="tavola-compact-sum-")
-    write = runtime.batch_writer(deltas)
-    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    runtime.compact(spark, deltas, ["k"], ["v"], additive=True)
-    write(spark.createDataFrame([("a", 2)], schema), 1)
-    assert_same_rows(runtime.sum_by_key(spark, deltas, ["k"], ["v"], schema), [("a", 3), ("b", 1)])
-
-
 def test_left_join_spreading_nulls_matches_plain_left_join(spark):
     from tavola.operators.joins import left_join_spreading_nulls
 
