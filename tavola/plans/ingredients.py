@@ -11,13 +11,14 @@ totals carry a pizza count per key as weight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.cleaning import delivered
 from tavola.operators.joins import left_join_spreading_nulls
 from tavola.plans.sql_fragments import ITEMS_CTE, TRIPS_CTE, with_cleaned
+from tavola.sources import store
 from tavola.sources.tables import Tables
 
 def recipe_sets(recipes: DataFrame) -> DataFrame:
@@ -121,8 +122,6 @@ SELECT topping_name, times AS excluded_times FROM mc ORDER BY times DESC, toppin
 
 def top_n_toppings(items: DataFrame, toppings: DataFrame, n: int = 5) -> DataFrame:
     """The n most added and n most excluded topping names, ties broken by name."""
-    from pyspark.sql import Window
-
     both = modifier_counts(items, toppings, "extras").withColumn("kind", F.lit("extra")).unionByName(
         modifier_counts(items, toppings, "exclusions").withColumn("kind", F.lit("exclusion"))
     )
@@ -439,6 +438,96 @@ SELECT a.topping_id AS topping_id_a, b.topping_id AS topping_id_b, COUNT(*) AS p
 FROM k a JOIN k b ON a.item_id = b.item_id AND a.topping_id < b.topping_id GROUP BY 1, 2"""
 
 
+def topping_stock_levels(
+    items: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame, limit_share: float = 1.5
+) -> DataFrame:
+    """Stock of each ingredient day by day under daily deliveries and limited storage.
+
+    The daily refill is the mean use, rounded up, and the limit ``limit_share``
+    times that. Stock starts at the limit; what it can't cover is ``missing``
+    and not made up for. An ingredient's days follow one after the other in one
+    row, which is no longer than the calendar.
+    """
+    demand = store.materialize(ingredient_demand_by_day(items, trips, recipes, toppings))
+    first, last = demand.agg(F.min("order_date"), F.max("order_date")).first()
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("order_date", "usage")))
+    refill = F.ceil(F.sum("usage") / F.size(calendar))
+    rules = demand.groupBy("ingredient_name").agg(by_day.alias("by_day"), refill.alias("refill")).withColumn(
+        "limit", F.ceil(F.col("refill") * F.lit(limit_share))
+    )
+
+    def next_day(days: F.Column, date: F.Column) -> F.Column:
+        evening = F.coalesce(F.get(days, F.size(days) - 1)["stock"], F.col("limit"))
+        refilled = F.least(F.col("refill"), F.col("limit") - evening)
+        used = F.coalesce(F.element_at("by_day", date), F.lit(0))
+        left = evening + refilled - used
+        day = F.struct(
+            date.alias("order_date"), refilled.cast("bigint").alias("refilled"), used.cast("bigint").alias("used"),
+            F.greatest(-left, F.lit(0)).cast("bigint").alias("missing"),
+            F.greatest(left, F.lit(0)).cast("bigint").alias("stock"),
+        )
+        return F.concat(days, F.array(day))
+
+    none = F.array().cast("array<struct<order_date:date,refilled:bigint,used:bigint,missing:bigint,stock:bigint>>")
+    return rules.select("ingredient_name", F.inline(F.aggregate(calendar, none, next_day)))
+
+
+TOPPING_STOCK_LEVELS_SQL = f"""WITH RECURSIVE {ITEMS_CTE}, {TRIPS_CTE}, {_DELIVERED_ITEMS_CTE}, {_bag_sql('di')},
+d AS (SELECT CAST(u.order_time AS DATE) AS day, t.topping_name AS name, COUNT(*) AS used
+      FROM (SELECT order_time, unnest(bag) AS topping_id FROM b) u JOIN pizza_toppings t USING (topping_id) GROUP BY 1, 2),
+k AS (SELECT MIN(day) AS first, MAX(day) AS last FROM d),
+p AS (SELECT name, CAST(ceil(SUM(used) / (ANY_VALUE(last - first) + 1)) AS BIGINT) AS refill FROM d, k GROUP BY 1),
+s AS (SELECT name, refill, CAST(ceil(1.5 * refill) AS BIGINT) AS cap, first - 1 AS day, CAST(0 AS BIGINT) AS refilled,
+             CAST(0 AS BIGINT) AS used, CAST(0 AS BIGINT) AS missing, CAST(ceil(1.5 * refill) AS BIGINT) AS stock FROM p, k
+      UNION ALL
+      SELECT s.name, refill, cap, s.day + 1, least(refill, cap - stock), COALESCE(d.used, 0),
+             greatest(COALESCE(d.used, 0) - stock - least(refill, cap - stock), 0),
+             greatest(stock + least(refill, cap - stock) - COALESCE(d.used, 0), 0)
+      FROM s JOIN k ON s.day < last LEFT JOIN d ON d.name = s.name AND d.day = s.day + 1)
+SELECT name AS ingredient_name, day AS order_date, refilled, used, missing, stock FROM s, k WHERE day >= first"""
+
+
+def new_pizza_ideas(items: DataFrame, recipes: DataFrame, toppings: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` topping combinations that most pizzas were changed into and that no recipe offers.
+
+    A combination is the set of known toppings on a pizza, worked out once per
+    distinct configuration. Ties go to the smaller list of ids.
+    """
+    keys = ["pizza_id", "exclusions", "extras"]
+    topping = F.struct("topping_id", "topping_name")
+    built = (
+        ingredient_bag_recipe_part(items.select(*keys).distinct().join(recipes, "pizza_id", "left_semi"), recipes)
+        .select(*keys, F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
+        .join(toppings, "topping_id").groupBy(*keys).agg(F.array_sort(F.collect_set(topping)).alias("toppings"))
+    )
+    offered = (
+        recipe_sets(recipes).select("pizza_id", F.explode("recipe").alias("topping_id")).join(toppings, "topping_id")
+        .groupBy("pizza_id").agg(F.array_sort(F.collect_set(topping)).alias("toppings"))
+    )
+    best = (
+        _join_null_safe(items, built.join(offered, "toppings", "left_anti"), keys).where("toppings is not null")
+        .groupBy("toppings").agg(F.count(F.lit(1)).alias("pizzas"), F.count_distinct("customer_id").alias("customers"))
+        .select(F.col("toppings.topping_id").alias("topping_ids"), F.col("toppings.topping_name").alias("topping_names"), "pizzas", "customers")
+        .orderBy(F.col("pizzas").desc(), "topping_ids").limit(n)
+    )
+    rank = F.row_number().over(Window.orderBy(F.col("pizzas").desc(), "topping_ids"))
+    return best.select(rank.alias("rank"), "topping_ids", "topping_names", "pizzas", "customers")
+
+
+NEW_PIZZA_IDEAS_SQL = f"""WITH {ITEMS_CTE}, {_item_ids_cte()}, {_bag_sql('ii')},
+c AS (SELECT u.item_id, list_sort(list_distinct(list(u.topping_id))) AS ids
+      FROM (SELECT item_id, unnest(bag) AS topping_id FROM b) u JOIN pizza_toppings t ON u.topping_id = t.topping_id GROUP BY 1),
+o AS (SELECT list_sort(list_distinct(list(u.topping_id))) AS ids
+      FROM (SELECT pizza_id, unnest({_ids_sql('toppings')}) AS topping_id FROM pizza_recipes) u
+      JOIN pizza_toppings t ON u.topping_id = t.topping_id GROUP BY u.pizza_id),
+g AS (SELECT c.ids, COUNT(*) AS pizzas, COUNT(DISTINCT ii.customer_id) AS customers FROM c JOIN ii ON c.item_id = ii.item_id
+      WHERE ii.pizza_id IN (SELECT pizza_id FROM pizza_recipes) AND c.ids NOT IN (SELECT ids FROM o) GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY pizzas DESC, ids) AS INTEGER) AS rank, ids AS topping_ids,
+       (SELECT list(topping_name ORDER BY topping_id) FROM pizza_toppings WHERE list_contains(ids, topping_id)) AS topping_names,
+       pizzas, customers FROM g ORDER BY rank LIMIT 20"""
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -495,3 +584,13 @@ def ingredient_demand_by_day_job(spark: SparkSession, base: str) -> DataFrame:
 def extra_pairs_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return extra_pairs(t.items, t.toppings)
+
+
+def topping_stock_levels_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return topping_stock_levels(t.items, t.trips, t.recipes, t.toppings)
+
+
+def new_pizza_ideas_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return new_pizza_ideas(t.items, t.recipes, t.toppings)

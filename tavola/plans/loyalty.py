@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tavola.operators.extremes import rows_at_extreme
+from tavola.sources import store
 from tavola.sources.tables import Tables
 
 BONUS_PRODUCT = "sushi"
@@ -488,6 +489,94 @@ FROM m JOIN f ON m.customer_id = f.customer_id GROUP BY 1, 2
 # Jobs over a table folder ---------------------------------------------------
 
 
+def return_time_curve(purchases: DataFrame) -> DataFrame:
+    """Share of customers who came back within a number of days of their first visit (Kaplan-Meier).
+
+    Customers with a single visit day count as observed until the latest day of
+    the table, so recent ones, who may still return, don't lower the share.
+    """
+    days = (
+        purchases.where("order_date is not null").groupBy("customer_id")
+        .agg(F.array_sort(F.collect_set("order_date")).alias("days"))
+    )
+    last = purchases.agg(F.max("order_date")).first()[0]
+    gap = F.datediff(F.coalesce(F.get("days", F.lit(1)), F.lit(last).cast("date")), F.get("days", F.lit(0)))
+    per_gap = days.groupBy(gap.alias("days")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.size("days") > 1).alias("returned")
+    )
+    # One row for each number of days, so the windows are short.
+    at_least = F.sum("customers").over(Window.orderBy(F.col("days").desc()))
+    up_to = Window.orderBy("days")
+    return (
+        per_gap.withColumn("at_risk", at_least).where("returned > 0")
+        .withColumn("away", F.product(1 - F.col("returned") / F.col("at_risk")).over(up_to))
+        .select("days", "at_risk", "returned", (1 - F.col("away")).alias("returned_share"))
+    )
+
+
+RETURN_TIME_CURVE_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, order_date FROM diner_purchases WHERE order_date IS NOT NULL),
+n AS (SELECT *, LEAD(order_date) OVER w AS back, ROW_NUMBER() OVER w AS r
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)),
+g AS (SELECT COALESCE(back, (SELECT MAX(order_date) FROM v)) - order_date AS days, back IS NOT NULL AS came FROM n WHERE r = 1),
+c AS (SELECT d.days, (SELECT COUNT(*) FROM g WHERE g.days >= d.days) AS at_risk, d.returned
+      FROM (SELECT days, COUNT(*) AS returned FROM g WHERE came GROUP BY 1) d)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS returned_share FROM c"""
+
+
+def member_statements(
+    purchases: DataFrame,
+    members: DataFrame,
+    menu: DataFrame,
+    promo_days: int = PROMO_DAYS,
+    bonus_product: str = BONUS_PRODUCT,
+    rate: int = POINTS_RATE,
+    multiplier: int = BONUS_MULTIPLIER,
+) -> DataFrame:
+    """Each member's points per month from joining to the latest purchase of anyone, quiet months included.
+
+    Points are earned as in :func:`promo_points`, those before joining too:
+    they are in the first opening balance.
+    """
+    in_window = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
+    doubled = F.coalesce(in_window | (F.col("product_name") == F.lit(bonus_product)), F.lit(False))
+    earned = _priced(_member_purchases(purchases.where("order_date is not null"), members), menu).select(
+        "customer_id", F.trunc("order_date", "month").alias("month"), F.lit(False).alias("stated"),
+        _points(doubled, rate, multiplier).alias("points"), F.col("price").cast("bigint").alias("spent"),
+    )
+    last = F.lit(purchases.agg(F.max("order_date")).first()[0]).cast("date")
+    months = F.sequence(F.trunc("join_date", "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    stated = members.where(F.trunc("join_date", "month") <= last).select(
+        "customer_id", F.explode(months).alias("month"), F.lit(True).alias("stated"),
+        F.lit(0).cast("bigint").alias("points"), F.lit(0).cast("bigint").alias("spent"),
+    )
+    closing = F.sum("earned_points").over(Window.partitionBy("customer_id").orderBy("month"))
+    return (
+        stated.union(earned).groupBy("customer_id", "month")
+        .agg(F.bool_or("stated").alias("stated"), F.coalesce(F.sum("points"), F.lit(0)).alias("earned_points"),
+             F.coalesce(F.sum("spent"), F.lit(0)).alias("amount_spent"))
+        .withColumn("closing_points", closing).where("stated")
+        .select("customer_id", "month", (F.col("closing_points") - F.col("earned_points")).alias("opening_points"),
+                "earned_points", "closing_points", "amount_spent")
+    )
+
+
+MEMBER_STATEMENTS_SQL = """
+WITH e AS (SELECT s.customer_id, date_trunc('month', s.order_date) AS month, m.price AS spent,
+                  m.price * CASE WHEN s.order_date BETWEEN b.join_date AND b.join_date + 7 OR m.product_name = 'sushi'
+                                 THEN 20 ELSE 10 END AS points
+           FROM diner_purchases s JOIN members b ON s.customer_id = b.customer_id JOIN menu m ON s.product_id = m.product_id),
+c AS (SELECT customer_id, unnest(generate_series(date_trunc('month', join_date),
+             (SELECT date_trunc('month', MAX(order_date)) FROM diner_purchases), INTERVAL 1 MONTH)) AS month FROM members)
+SELECT c.customer_id, CAST(c.month AS DATE) AS month,
+       CAST(COALESCE(SUM(points) FILTER (WHERE e.month < c.month), 0) AS BIGINT) AS opening_points,
+       CAST(COALESCE(SUM(points) FILTER (WHERE e.month = c.month), 0) AS BIGINT) AS earned_points,
+       CAST(COALESCE(SUM(points), 0) AS BIGINT) AS closing_points,
+       CAST(COALESCE(SUM(spent) FILTER (WHERE e.month = c.month), 0) AS BIGINT) AS amount_spent
+FROM c LEFT JOIN e ON c.customer_id = e.customer_id AND e.month <= c.month GROUP BY 1, 2"""
+
+
 def customer_spend_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return customer_spend(t.purchases, t.menu)
@@ -578,3 +667,15 @@ def member_conversion_job(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_retention_job(spark: SparkSession, base: str) -> DataFrame:
     return visit_retention(Tables(spark, base).purchases)
+
+
+def return_time_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    return return_time_curve(Tables(spark, base).purchases)
+
+
+def member_statements_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the statements in place of those of an earlier run, and return them."""
+    t = Tables(spark, base)
+    path = f"{store.work_root(spark)}/tavola/member_statements"
+    store.replace_table(member_statements(t.purchases, t.members, t.menu), path)
+    return spark.read.parquet(path)

@@ -7,6 +7,7 @@ purchases never gathers an unbounded list in one task.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from tavola.sources.tables import Tables
 BASKET_MIN_SUPPORT = 0.001
 TOPPING_MIN_SUPPORT = 0.005
 HEAVY_SHARE = 0.01
+SEQUENCE_MIN_SUPPORT = 0.25
+#: More products than any customer's history holds, so that no sequence is cut.
+LONGEST_SEQUENCE = 1 << 30
 
 
 def purchase_baskets(purchases: DataFrame) -> DataFrame:
@@ -147,6 +151,20 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC,
 SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_name, CAST(score AS DOUBLE) AS score FROM r WHERE rank <= 5"""
 
 
+def purchase_sequences(purchases: DataFrame, min_support: float = SEQUENCE_MIN_SUPPORT) -> DataFrame:
+    """Sequences of product sets that at least ``min_support`` of customers bought on ever later days.
+
+    Other products and visits may lie between. Found by PrefixSpan over each
+    customer's visits, which number at most the days of the table.
+    """
+    visits = purchase_baskets(purchases.where("product_id is not null"))
+    histories = visits.groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("order_date", "products")))["products"].alias("sequence")
+    )
+    found = PrefixSpan(minSupport=min_support, maxPatternLength=LONGEST_SEQUENCE).findFrequentSequentialPatterns(histories)
+    return found.select(F.transform("sequence", lambda products: F.array_sort(products)).alias("sequence"), F.col("freq").alias("customers"))
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -170,3 +188,7 @@ def approx_top_products_job(spark: SparkSession, base: str) -> DataFrame:
 def product_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return product_recommendations(t.purchases, t.menu)
+
+
+def purchase_sequences_job(spark: SparkSession, base: str) -> DataFrame:
+    return purchase_sequences(Tables(spark, base).purchases)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tavola.functions import columns as C
 from tavola.operators.cleaning import delivered
 from tavola.plans.sql_fragments import with_cleaned
+from tavola.sources import store
 from tavola.sources.tables import Tables
 
 # Price per pizza name, in whole currency units.
@@ -23,8 +24,8 @@ PER_KM = 0.30
 
 
 def delivered_items(items: DataFrame, trips: DataFrame, names: DataFrame, prices: dict[str, int]) -> DataFrame:
-    """Items of delivered orders whose pizza is named, with the trip's distance and the price."""
-    done = delivered(trips).select("order_id", "distance")
+    """Items of delivered orders whose pizza is named, with the trip's courier, distance and the price."""
+    done = delivered(trips).select("order_id", "runner_id", "distance")
     return (
         items.join(done, "order_id", "inner")
         .join(names, "pizza_id", "inner")
@@ -133,6 +134,60 @@ SELECT order_date, CAST(SUM(pizzas) AS BIGINT) AS pizzas_delivered, CAST(SUM(tak
 FROM d GROUP BY 1""")
 
 
+def revenue_cube(items: DataFrame, trips: DataFrame, names: DataFrame, prices: dict[str, int] = PRICES) -> DataFrame:
+    """Delivered pizzas, orders and revenue by order day, pizza name and courier, with all subtotals.
+
+    A column that is totalled is NULL. Pizzas are added up per order first, so
+    the eight levels are formed from fewer rows.
+    """
+    levels = ["order_date", "pizza_name", "runner_id"]
+    sold = delivered_items(items, trips, names, prices).withColumn("order_date", F.to_date("order_time"))
+    per_order = sold.groupBy(*levels, "order_id").agg(F.count(F.lit(1)).alias("pizzas"), F.sum("price").alias("takings"))
+    return per_order.cube(*levels).agg(
+        F.sum("pizzas").alias("pizzas"), F.count_distinct("order_id").alias("orders"),
+        F.sum("takings").cast("bigint").alias("revenue"),
+    )
+
+
+REVENUE_CUBE_SQL = with_cleaned(f"""
+SELECT CAST(i.order_time AS DATE) AS order_date, n.pizza_name, t.runner_id, COUNT(*) AS pizzas,
+       COUNT(DISTINCT i.order_id) AS orders, CAST(SUM({_PRICE_SQL}) AS BIGINT) AS revenue
+{_DELIVERED_SQL} GROUP BY CUBE (1, 2, 3) HAVING COUNT(*) > 0""")
+
+
+def payslips(trips: DataFrame, per_km: float = PER_KM) -> DataFrame:
+    """Each courier's delivered trips, kilometres and pay per month of pickup.
+
+    Pay is rounded to cents for every trip. Trips without a distance are
+    counted as unpaid and pay nothing.
+    """
+    pay = F.sum(C.trip_pay("distance", per_km)).cast("decimal(38,2)")
+    return delivered(trips).groupBy("runner_id", F.trunc(F.to_date("pickup_time"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("distance").isNull()).alias("unpaid_deliveries"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("kilometres"),
+        F.coalesce(pay, F.lit(0).cast("decimal(38,2)")).alias("pay"),
+    )
+
+
+def courier_payroll(trips: DataFrame, out: str, per_km: float = PER_KM) -> DataFrame:
+    """Write all payslips, and the delivered trips that no payslip pays; return the payslips.
+
+    The tables are ``payslips`` and ``unpaid_deliveries`` under ``out``; both
+    replace those of an earlier run.
+    """
+    store.replace_table(delivered(trips).where(F.col("distance").isNull()), f"{out}/unpaid_deliveries")
+    store.replace_table(payslips(trips, per_km), f"{out}/payslips")
+    return trips.sparkSession.read.parquet(f"{out}/payslips")
+
+
+COURIER_PAYROLL_SQL = with_cleaned("""
+SELECT runner_id, CAST(date_trunc('month', pickup_time) AS DATE) AS month, COUNT(*) AS deliveries,
+       COUNT(*) FILTER (WHERE distance IS NULL) AS unpaid_deliveries, COALESCE(SUM(distance), 0) AS kilometres,
+       COALESCE(SUM(round(CAST(distance AS DECIMAL(18,3)) * 0.30, 2)), 0) AS pay
+FROM trips WHERE pickup_time IS NOT NULL GROUP BY 1, 2""")
+
+
 # Jobs over a table folder ---------------------------------------------------
 
 
@@ -159,3 +214,12 @@ def net_revenue_per_order_job(spark: SparkSession, base: str) -> DataFrame:
 def daily_delivery_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return daily_delivery_revenue(t.items, t.trips, t.names)
+
+
+def revenue_cube_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return revenue_cube(t.items, t.trips, t.names)
+
+
+def courier_payroll_job(spark: SparkSession, base: str) -> DataFrame:
+    return courier_payroll(Tables(spark, base).trips, store.new_run_dir(spark, "payroll"))

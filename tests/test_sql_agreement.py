@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from tavola.plans import delivery, ingredients, loading, loyalty, mining, pricing, quality, volumes
+from tavola.plans import delivery, identities, ingredients, loading, loyalty, mining, pricing, quality, volumes
 from tavola.streaming import jobs as streams
 from tests.conftest import as_bag, duck_over
 
-MODULES = [loyalty, volumes, delivery, ingredients, pricing, quality, mining, loading, streams]
+MODULES = [loyalty, identities, volumes, delivery, ingredients, pricing, quality, mining, loading, streams]
 
 
 def _pairs():
