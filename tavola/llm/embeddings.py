@@ -6,10 +6,14 @@ components first. What the remaining ones can still add to a product is at
 most the product of the two remainders' lengths, so most pairs are given up
 early; only pairs that may reach the threshold go on, and their cosine is
 taken from the original components in double precision.
+
+Neighbouring tiles form blocks. A task gets the tiles of two blocks once and
+compares each of the one with each of the other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,6 +28,8 @@ from tavola.llm.components import connected_components
 from tavola.llm.storage import durable
 
 TILE_ROWS = 4096
+#: Vectors that a task holds while others pass by.
+BLOCK_BYTES = 1 << 24
 #: Rows of one tile compared with the other at once.
 STRIP_ROWS = 512
 #: Leading components of each round, as shares of all.
@@ -75,7 +81,7 @@ def close_pairs(a: Tile, b: Tile, rows: slice, threshold: float) -> tuple[np.nda
     return i[linked], j[linked]
 
 
-def _compare(first: pd.Series, second: pd.Series, dims: int, basis: np.ndarray, threshold: float) -> Iterator[pd.DataFrame]:
+def _compare(first: dict, second: dict, dims: int, basis: np.ndarray, threshold: float) -> Iterator[pd.DataFrame]:
     """For each linked vector of two tiles its number of links and one link to its component's first."""
     same = first["tile"] == second["tile"]
     a, b = Tile(first["data"], dims, basis), Tile(second["data"], dims, basis)
@@ -107,13 +113,20 @@ def _tiles(vectors: DataFrame, count: int) -> DataFrame:
             "low": [rows["lead"].min()], "high": [rows["lead"].max()],
         })
 
-    ordered = vectors.repartitionByRange(count, "lead").withColumn("tile", F.spark_partition_id())
+    # Also by id, as very many vectors may have an equal ``lead``.
+    ordered = vectors.repartitionByRange(count, "lead", "rep").withColumn("tile", F.spark_partition_id())
     return durable(
         durable(ordered).groupBy("tile")
         .applyInPandas(pack, "tile int, ids binary, copies binary, data binary, low double, high double")
     )
 
 
+def tiles_in_block(count: int, dims: int, cores: int) -> int:
+    """As many tiles as a task can hold, but few enough to leave each core some pairs of blocks."""
+    blocks = math.ceil(math.sqrt(8 * cores))
+    return max(1, min(BLOCK_BYTES // (TILE_ROWS * dims * 8), math.ceil(count / blocks)))
+
+
 def _linked(rows: DataFrame, dims: int, threshold: float) -> DataFrame:
     """``n_links`` and ``component`` of each different vector among ``rows``, all of length ``dims``."""
     distinct = rows.groupBy("vector").agg(
@@ -134,23 +147,34 @@ def _linked(rows: DataFrame, dims: int, threshold: float) -> DataFrame:
     tiles = _tiles(distinct.select("rep", "copies", "vector", lead.alias("lead")), count)
     # Unit vectors with this cosine are at most so far apart, along any axis.
     reach = float(np.sqrt(2 - 2 * threshold)) + MARGIN
-    spans = tiles.select("tile", "low", "high")
-    partners = spans.withColumn("other", F.explode(F.sequence("tile", F.lit(count - 1)))).join(
-        spans.select(F.col("tile").alias("other"), F.col("low").alias("other_low")), "other"
-    ).where(F.col("other_low") - F.col("high") <= reach).select("tile", "other")
-    pairs = (
-        partners.join(tiles.select("tile", F.struct("tile", "ids", "copies", "data").alias("first")), "tile")
-        .join(tiles.select(F.col("tile").alias("other"), F.struct("tile", "ids", "copies", "data").alias("second")), "other")
-        .select("first", "second", F.xxhash64("tile", "other").alias("pair"))
-        .repartition(max(count * (count + 1) // 2, 1), "pair")
-    )
+    in_block = tiles_in_block(count, dims, distinct.sparkSession.sparkContext.defaultParallelism)
+    tiles = tiles.withColumn("block", F.floor(F.col("tile") / in_block).cast("int"))
+    blocks = tiles.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    last = (count - 1) // in_block
+    partners = blocks.withColumn("other", F.explode(F.sequence("block", F.lit(last)))).join(
+        blocks.select(F.col("block").alias("other"), F.col("low").alias("other_low")), "other"
+    ).where(F.col("other_low") - F.col("high") <= reach).select(F.col("block").alias("one"), "other")
+    sent = [
+        partners.join(tiles, F.col(side) == F.col("block")).select("one", "other", F.lit(passing).alias("passing"), *tiles.columns)
+        for side, passing in (("one", False), ("other", True))
+    ]
+    n_pairs = (last + 1) * (last + 2) // 2
+    pairs = sent[0].union(sent[1]).repartition(n_pairs, "one", "other").sortWithinPartitions("one", "other", "passing", "tile")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, held = None, []
         for batch in batches:
-            for first, second in zip(batch["first"], batch["second"], strict=True):
-                yield from _compare(first, second, dims, basis, threshold)
-
-    found = durable(pairs.select("first", "second").mapInPandas(compare, "rep long, n long, near long"))
+            for row in batch.to_dict("records"):
+                if key != (row["one"], row["other"]):
+                    key, held = (row["one"], row["other"]), []
+                if not row["passing"]:
+                    held.append(row)
+                    continue
+                for first in held:
+                    if first["tile"] <= row["tile"] and row["low"] - first["high"] <= reach:
+                        yield from _compare(first, row, dims, basis, threshold)
+
+    found = durable(pairs.mapInPandas(compare, "rep long, n long, near long"))
     links = found.groupBy(F.col("rep").alias("linked")).agg(F.sum("n").alias("n"))
     joined = connected_components(found, "rep", "near")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tavola.llm import embeddings, minhash, passages, simhash
 from tavola.llm.components import connected_components
@@ -71,6 +72,22 @@ def test_vectors_against_brute_force(spark):
     assert embeddings.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("in_block", [1, 3, 20])
+def test_blocks_of_tiles_give_all_links(spark, monkeypatch, in_block):
+    """Small tiles; a third of the vectors are equal in the first component, where all others are near."""
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 40)
+    monkeypatch.setattr(embeddings, "tiles_in_block", lambda *_: in_block)
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(100, 6)), 4, axis=0) + draw.normal(size=(400, 6)) * 0.2
+    vectors[::3, 0] = 0
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = unit @ unit.T >= 0.9
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.id: r for r in embeddings.near_duplicates(rows).collect()}
+    assert [found[i].n_links for i in range(400)] == (close.sum(1) - 1).tolist()
+    assert [found[i].component for i in range(400)] == components(close)
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(i, [float(i == k) for k in range(8)]) for i in range(8)] + [(8, [1.0, 2.0, 3.0]), (9, [1.0, 2.0, 3.0]), (10, [1.0, 2.0, 3.1]), (11, [-1.0, 0.0, 0.0])]
     found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
