@@ -90,19 +90,17 @@ def loyalty_points(
 def _with_trips(
     spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
 ) -> DataFrame:
-    """A stream of order rows, each once its trip is known, with whether it was ``delivered``.
+    """The table of order rows whose trip is known, with whether it was ``delivered``.
 
     Either side may arrive first, days apart: the join keeps both in the state
-    store. Re-sent trips count once. Matched rows go to the table ``out_dir``,
-    whose growth is the stream returned.
+    store. Re-sent trips count once.
     """
     pickup = F.when(F.col("pickup_time") != "null", F.col("pickup_time"))
     trips = (
         _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
         .select("order_id", C.parse_pickup(pickup).isNotNull().alias("delivered")).dropDuplicates(["order_id"])
     )
-    matched = runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
-    return spark.readStream.schema(matched.schema).parquet(out_dir)
+    return runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
 
 
 def daily_revenue(
@@ -122,7 +120,8 @@ def daily_revenue(
                 C.price_of("pizza_name", PRICES).cast("bigint").alias("price"))
     )
     matched = _with_trips(spark, pizzas, trips_source, f"{out_dir}/pizzas", f"{checkpoint}/pizzas", max_files)
-    days = matched.where("delivered").groupBy("order_date").agg(
+    growth = spark.readStream.schema(matched.schema).parquet(f"{out_dir}/pizzas")
+    days = growth.where("delivered").groupBy("order_date").agg(
         F.count(F.lit(1)).alias("pizzas_delivered"), F.sum("price").alias("revenue")
     )
     return runtime.keep_current(days, f"{out_dir}/days", f"{checkpoint}/days")
@@ -136,19 +135,20 @@ def cancellation_rate(
     checkpoint: str,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Dispatched and cancelled orders per order day, which all pizzas of an order share."""
+    """Dispatched and cancelled orders per order day (earliest day of the order's pizzas)."""
     orders = (
         _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files)
-        .select("order_id", F.to_date("order_time").alias("order_date")).dropDuplicates(["order_id"])
+        .select("order_id", F.to_date("order_time").alias("order_date")).dropDuplicates()
     )
     matched = _with_trips(spark, orders, trips_source, f"{out_dir}/orders", f"{checkpoint}/orders", max_files)
     cancelled = F.count_if(~F.col("delivered"))
-    days = matched.groupBy("order_date").agg(
+    # A later file may hold an earlier day of an order, so the day is settled here.
+    per_order = matched.groupBy("order_id").agg(F.min("order_date").alias("order_date"), F.first("delivered").alias("delivered"))
+    return per_order.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("dispatched_orders"),
         cancelled.alias("cancelled_orders"),
         (F.lit(100.0) * cancelled / F.count(F.lit(1))).alias("cancel_pct"),
     )
-    return runtime.keep_current(days, f"{out_dir}/days", f"{checkpoint}/days")
 
 
 def runner_shifts(
