@@ -175,3 +175,37 @@ def test_passages_reach_to_their_ends(spark):
         assert sorted((r.id, r.start, r.words, r.kept_id, r.removed) for r in found) == [
             (i, 50, length, i - i % 2, i % 2 == 1) for i in range(120)
         ]
+
+
+def test_passages_are_found_where_an_earlier_text_holds_their_middle(spark):
+    """For each passage, a first document has only 19 words from its middle, in other surroundings."""
+    rows = []
+    for i in range(100):
+        length = (20, 24, 30, 36)[i % 4]
+        passage = words(30_000 + i, length).split()
+        at = (length - 19) // 2
+        for k, shared in enumerate((passage[at : at + 19], passage, passage)):
+            rows.append((3 * i + k, " ".join([words(40_000 + 6 * i + k, 50), *shared, words(40_003 + 6 * i + k, 50)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.start, r.words) for r in found if r.removed) == [
+        (3 * i + 2, 50, (20, 24, 30, 36)[i % 4]) for i in range(100)
+    ]
+    assert {r.kept_id for r in found if r.removed} == set(range(1, 300, 3))
+
+
+def test_long_passages_are_found_to_an_end_with_many_altered_words(spark):
+    """340 equal words, then 50 of which every seventh differs: 0.83 of the shingles agree."""
+    rows = []
+    for i in range(20):
+        first = words(50_000 + i, 390).split()
+        second = ["changed" if at >= 340 and at % 7 == 0 else word for at, word in enumerate(first)]
+        for k, passage in enumerate((first, second)):
+            rows.append((2 * i + k, " ".join([words(60_000 + 4 * i + k, 50), *passage, words(60_002 + 4 * i + k, 50)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    assert {r.id for r in found} == set(range(1, 40, 2))
+    assert all(r.start == 50 and r.words >= 385 for r in found)
+
+
+def test_columns_named_like_those_of_the_cut_are_kept(spark):
+    docs = spark.createDataFrame([(1, words(1, 60), 7, 8), (2, words(1, 60), 9, None)], "doc_id long, text string, _id int, _cuts int")
+    assert [tuple(r) for r in passages.remove_repeats(docs).orderBy("doc_id").collect()] == [(1, words(1, 60), 7, 8), (2, "", 9, None)]
