@@ -9,7 +9,7 @@ batch ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from tavola.sources.tables import read_catalogue
 from tavola.streaming import runtime
 
 SHIFT_GAP_MINUTES = 45
+PICKUP_LIMIT_MINUTES = 60
 # Files per micro-batch: a backlog is worked off in bounded batches instead
 # of one batch holding everything that arrived while the job was down.
 MAX_FILES_PER_BATCH = 1000
@@ -87,6 +88,10 @@ def loyalty_points(
     return runtime.keep_current(totals, out_dir, checkpoint)
 
 
+def _pickup_time() -> Column:
+    return C.parse_pickup(F.when(F.col("pickup_time") != "null", F.col("pickup_time")))
+
+
 def _with_trips(
     spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
 ) -> DataFrame:
@@ -95,10 +100,9 @@ def _with_trips(
     Either side may arrive first, days apart: the join keeps both in the state
     store. Re-sent trips count once.
     """
-    pickup = F.when(F.col("pickup_time") != "null", F.col("pickup_time"))
     trips = (
         _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
-        .select("order_id", C.parse_pickup(pickup).isNotNull().alias("delivered")).dropDuplicates(["order_id"])
+        .select("order_id", _pickup_time().isNotNull().alias("delivered")).dropDuplicates(["order_id"])
     )
     return runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
 
@@ -174,6 +178,47 @@ def runner_shifts(
     )
 
 
+def undelivered_orders(
+    spark: SparkSession,
+    orders_source: str,
+    trips_source: str,
+    out_dir: str,
+    checkpoint: str,
+    limit_minutes: int = PICKUP_LIMIT_MINUTES,
+    max_files: int | None = MAX_FILES_PER_BATCH,
+) -> DataFrame:
+    """Orders that no courier has picked up within ``limit_minutes``, kept current; return the table.
+
+    ``raised`` is true once an order more than the limit later has been seen:
+    those rows are the alerts. The others still have time. A pickup in time that
+    arrives late takes its order out of the table again, and either stream may
+    be days behind, so the state store keeps one row for every order.
+    """
+    orders = _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files).select("order_id", "customer_id", "order_time")
+    trips = _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files).select(
+        "order_id", "runner_id", _pickup_time().alias("pickup_time"), F.lit(True).alias("assigned")
+    )
+    # Re-sent trips are equal, so any of their values is the trip's.
+    known = orders.unionByName(trips, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.max("runner_id").alias("runner_id"), F.max("pickup_time").alias("pickup_time"),
+        F.max("assigned").alias("assigned"),
+    )
+    limit = F.expr(f"INTERVAL {int(limit_minutes)} MINUTES")
+
+    def not_in_time(known: DataFrame) -> DataFrame:
+        # As text, because a Python datetime would pass through the time zone of the machine.
+        latest = known.agg(F.max("order_time").cast("string")).first()[0]
+        due = F.col("order_time") + limit
+        reason = F.when(F.col("assigned").isNull(), "unassigned").when(F.col("pickup_time").isNull(), "cancelled")
+        return known.where(F.col("order_time").isNotNull() & (F.col("pickup_time").isNull() | (F.col("pickup_time") > due))).select(
+            "order_id", "customer_id", "order_time", "runner_id", "pickup_time", reason.otherwise("late").alias("reason"),
+            (due < F.lit(latest).cast("timestamp_ntz")).alias("raised"),
+        )
+
+    return runtime.keep_current(known, out_dir, checkpoint, not_in_time)
+
+
 # Jobs over a table folder ---------------------------------------------------
 # Each run keeps its checkpoint and outputs in a fresh folder under the
 # session's shared work folder.
@@ -237,6 +282,18 @@ def stream_runner_shifts_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def undelivered_order_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """All orders not picked up in time, as of when the limit has passed for the last one too."""
+    run = store.new_run_dir(spark, "undelivered_order_alerts")
+    return undelivered_orders(
+        spark,
+        runtime.source_path(spark, base, "customer_orders"),
+        runtime.source_path(spark, base, "runner_orders"),
+        f"{run}/table",
+        f"{run}/checkpoint",
+    ).drop("raised")
+
+
 STREAM_INGEST_ORDERS_SQL = """
 SELECT order_id, customer_id, pizza_id,
        CASE WHEN exclusions IN ('', 'null') THEN NULL ELSE exclusions END AS exclusions,
@@ -268,3 +325,9 @@ SELECT o.order_date, COUNT(*) AS dispatched_orders,
        COUNT(*) FILTER (WHERE t.pickup_time IS NULL) AS cancelled_orders,
        100.0 * COUNT(*) FILTER (WHERE t.pickup_time IS NULL) / COUNT(*) AS cancel_pct
 FROM o JOIN trips t ON o.order_id = t.order_id GROUP BY 1""")
+UNDELIVERED_ORDER_ALERTS_SQL = with_cleaned("""
+, o AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time FROM customer_orders GROUP BY 1)
+SELECT o.order_id, o.customer_id, o.order_time, t.runner_id, t.pickup_time,
+       CASE WHEN t.order_id IS NULL THEN 'unassigned' WHEN t.pickup_time IS NULL THEN 'cancelled' ELSE 'late' END AS reason
+FROM o LEFT JOIN trips t ON o.order_id = t.order_id
+WHERE t.pickup_time IS NULL OR t.pickup_time > o.order_time + INTERVAL 60 MINUTE""")

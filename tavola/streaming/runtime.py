@@ -6,6 +6,8 @@ holds what readers see.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,18 +40,32 @@ def append_to_table(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def keep_current(totals: DataFrame, path: str, checkpoint: str) -> DataFrame:
+def keep_current(
+    totals: DataFrame, path: str, checkpoint: str, shown: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Keep the aggregate ``totals`` of a stream in the table at ``path``; return the table.
 
     Each batch replaces the table by all totals from Spark's state store, so a
-    batch that runs again after a failure leaves the same rows.
+    batch that runs again after a failure leaves the same rows. The table holds
+    what ``shown`` makes of the totals, if it is given; it may read them several
+    times.
     """
-    writer = (
-        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: store.replace_table(batch, path))
+
+    def replace(batch: DataFrame, _: int) -> None:
+        if shown is None:
+            store.replace_table(batch, path)
+            return
+        batch.persist()
+        try:
+            store.replace_table(shown(batch), path)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(
+        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     )
-    run_until_caught_up(writer)
     spark = totals.sparkSession
-    if not store.is_folder(spark, path):
-        return spark.createDataFrame([], totals.schema)
-    return spark.read.schema(totals.schema).parquet(path)
+    if store.is_folder(spark, path):
+        return spark.read.parquet(path) if shown else spark.read.schema(totals.schema).parquet(path)
+    nothing = spark.createDataFrame([], totals.schema)
+    return shown(nothing) if shown else nothing

@@ -7,6 +7,7 @@ files whose rows are older than rows already processed.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,7 +16,7 @@ import pytest
 
 from tavola.operators.cleaning import clean_order_items
 from tavola.plans import loyalty, pricing
-from tavola.sources import store
+from tavola.sources import schemas, store
 from tavola.sources.tables import Tables, read_catalogue
 from tavola.streaming import jobs
 from tests.conftest import as_bag, duck_over
@@ -156,6 +157,48 @@ def test_a_batch_that_failed_counts_once(spark, small, monkeypatch):
     assert as_bag(out.collect()) == as_bag(duck_over(small).execute(jobs.STREAM_HOURLY_VOLUME_SQL).fetchall())
 
 
+def test_alerts_are_raised_and_withdrawn_while_rows_arrive(spark):
+    """Made-up orders and trips; every step adds files to the feeds and starts the job again."""
+    run = tempfile.mkdtemp(prefix="tavola-alerts-")
+
+    def arrive(name, schema, *rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{run}/{name}")
+
+    def order(order_id, time):
+        return order_id, 100 + order_id, 1, None, None, dt.datetime.fromisoformat(f"2021-01-01 {time}")
+
+    def trip(order_id, pickup):
+        return order_id, 7, pickup and f"2021-01-01 {pickup}", None, None, None
+
+    def alerts():
+        table = jobs.undelivered_orders(spark, f"{run}/orders", f"{run}/trips", f"{run}/table", f"{run}/ck", max_files=1)
+        return {r.order_id: (r.reason, r.raised) for r in table.collect()}
+
+    arrive("orders", schemas.CUSTOMER_ORDERS, order(1, "10:00:00"), order(1, "10:05:00"), order(2, "11:00:00"))
+    arrive("trips", schemas.RUNNER_ORDERS, trip(3, "12:00:00"))
+    assert alerts() == {1: ("unassigned", False), 2: ("unassigned", False)}
+
+    arrive("orders", schemas.CUSTOMER_ORDERS, order(3, "11:00:00"), order(4, "11:00:01"), order(5, "09:00:00"))
+    assert alerts() == {
+        1: ("unassigned", True), 2: ("unassigned", False), 4: ("unassigned", False), 5: ("unassigned", True)
+    }
+
+    arrive("trips", schemas.RUNNER_ORDERS, trip(1, "11:00:00"), trip(2, "null"), trip(5, "10:00:01"), trip(5, "10:00:01"))
+    expected = {2: ("cancelled", False), 4: ("unassigned", False), 5: ("late", True)}
+    assert alerts() == expected
+    assert alerts() == expected
+
+
+def test_alerts_with_feeds_ahead_and_behind(spark, small):
+    orders = _split(small, "customer_orders", 3)
+    trips = _split(small, "runner_orders", 3)
+    run = tempfile.mkdtemp(prefix="tavola-alerts-")
+    for o, t in ((2, 1), (2, 3), (3, 3)):
+        out = jobs.undelivered_orders(spark, _staged(orders, o), _staged(trips, t), f"{run}/table", f"{run}/ck", max_files=1)
+    expected = duck_over(small).execute(jobs.UNDELIVERED_ORDER_ALERTS_SQL).fetchall()
+    assert as_bag(out.drop("raised").collect()) == as_bag(expected)
+
+
 def test_streams_without_rows_have_no_totals(spark, seed_dir):
     """The source folders hold one file each, without a row."""
     run = tempfile.mkdtemp(prefix="tavola-no-rows-")
@@ -163,3 +206,5 @@ def test_streams_without_rows_have_no_totals(spark, seed_dir):
         spark.read.parquet(f"{seed_dir}/{name}.parquet").limit(0).coalesce(1).write.parquet(f"{run}/{name}")
     out = jobs.cancellation_rate(spark, f"{run}/customer_orders", f"{run}/runner_orders", f"{run}/tables", f"{run}/ck")
     assert out.collect() == []
+    out = jobs.undelivered_orders(spark, f"{run}/customer_orders", f"{run}/runner_orders", f"{run}/alerts", f"{run}/alerts-ck")
+    assert out.collect() == []
