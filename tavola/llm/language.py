@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.storage import durable
 from tavola.llm.workers import once
 
 UNKNOWN = "und"
@@ -85,15 +85,30 @@ class Identifier(dict):
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _log_frequencies(counts: dict[str, Counter], least: int) -> tuple[dict[str, int], np.ndarray]:
-    """Rows and smoothed log frequencies of keys that occur ``least`` times or more in all."""
-    totals: Counter = Counter()
-    for counted in counts.values():
-        totals.update(counted)
-    keys = [key for key, n in totals.items() if n >= least]
-    table = np.array([[c[key] + SMOOTHING for c in counts.values()] for key in keys]).reshape(-1, len(counts))
-    sums = np.array([sum(c.values()) + SMOOTHING * len(totals) for c in counts.values()])
-    return {key: row for row, key in enumerate(keys)}, np.log(table / sums)
+def _log_frequencies(counts: DataFrame, languages: list[str], least: int) -> tuple[dict[str, int], np.ndarray]:
+    """Rows and smoothed log frequencies of keys that occur ``least`` times or more in all.
+
+    ``counts`` has ``n`` for each ``lang`` and ``key``; rarer keys stay on the cluster.
+    """
+    sums = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    by_key = counts.groupBy("key").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
+    )
+    keys = {row["key"]: row["by_lang"] for row in by_key.where(F.col("total") >= least).collect()}
+    table = np.array([[n.get(lang, 0) + SMOOTHING for lang in languages] for n in keys.values()]).reshape(-1, len(languages))
+    smoothed = SMOOTHING * counts.select("key").distinct().count()
+    return {key: row for row, key in enumerate(keys)}, np.log(table / [sums.get(lang, 0) + smoothed for lang in languages])
+
+
+def _letter_groups(word: Column) -> Column:
+    """All that :func:`groups` gives for a word, for every size."""
+
+    def of_size(size: int) -> Column:
+        marked = F.concat(F.lit("<"), word, F.lit(">")) if size > 1 else word
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1)))
+        return F.filter(F.transform(starts, lambda at: F.substring(marked, at, F.lit(size))), lambda g: F.length(g) == size)
+
+    return F.concat(*map(of_size, range(1, LONGEST_GROUP + 1)))
 
 
 def train(
@@ -114,18 +129,18 @@ def train(
         return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, documents_per_language / n)))
     chosen = named.where(F.pmod("draw", F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30))
-    counted = (
-        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-        .groupBy("lang", "word").count().collect()
+    words = durable(
+        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("key"))
+        .groupBy("lang", "key").agg(F.count("*").alias("n"))
+    )
+    letters = durable(
+        words.select("lang", F.explode(_letter_groups(F.col("key"))).alias("key"), "n")
+        .groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    )
+    languages = sorted(sizes)
+    return LanguageModel(
+        languages, *_log_frequencies(words, languages, least=3), *_log_frequencies(letters, languages, least=5)
     )
-    words: dict[str, Counter] = {lang: Counter() for lang in sorted(sizes)}
-    letters: dict[str, Counter] = {lang: Counter() for lang in words}
-    for row in counted:
-        words[row["lang"]][row["word"]] = row["count"]
-        for size in range(1, LONGEST_GROUP + 1):
-            for group in groups(row["word"], size):
-                letters[row["lang"]][group] += row["count"]
-    return LanguageModel(list(words), *_log_frequencies(words, least=3), *_log_frequencies(letters, least=5))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

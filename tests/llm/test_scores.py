@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,6 +92,30 @@ def test_languages_that_tie_go_by_name():
     assert language.Identifier(model).identify("word") == ("aa", 0.5)
 
 
+def test_models_count_words_and_letter_groups(spark):
+    """Made-up words; one has a letter beyond the first 65,536 characters of Unicode."""
+    texts = {"xx": ["ab ab abc", "a \U00010400b"], "yy": ["ab cd", "ab abc a", None, "1"]}
+    docs = spark.createDataFrame(
+        [(i, text, lang) for i, (lang, text) in enumerate((k, t) for k, ts in texts.items() for t in ts)],
+        "doc_id long, text string, lang string",
+    )
+    model = language.train(docs)
+    counts = {lang: Counter(w for t in ts for w in language.WORDS.findall((t or "").lower())) for lang, ts in texts.items()}
+    letters = {
+        lang: sum((Counter({g: n * k for g, k in Counter(language.groups(w, size)).items()})
+                   for w, n in c.items() for size in range(1, language.LONGEST_GROUP + 1)), Counter())
+        for lang, c in counts.items()
+    }
+    for found, table, plain, least in (
+        (model.words, model.word_table, counts, 3), (model.letter_groups, model.group_table, letters, 5)
+    ):
+        totals = plain["xx"] + plain["yy"]
+        assert set(found) == {key for key, n in totals.items() if n >= least}
+        for key, row in found.items():
+            shares = [(plain[x][key] + 0.5) / (plain[x].total() + 0.5 * len(totals)) for x in ("xx", "yy")]
+            assert table[row] == pytest.approx(np.log(shares))
+
+
 def test_language_on_held_out_texts(spark, odd_docs, no_docs):
     draw = random.Random(8)
     sounds = {"xx": "aeiou", "yy": "åäöüy", "zz": "áéíóú"}
