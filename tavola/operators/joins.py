@@ -1,4 +1,4 @@
-"""Join helpers for keys with a heavy NULL share.
+"""Helpers for joins and groups: small tasks for many keys, and keys with a heavy NULL share.
 
 In a shuffle join every row with a NULL key hashes to the same partition,
 and in a left join those rows are kept, so a column that is NULL for most
@@ -31,3 +31,14 @@ def left_join_spreading_nulls(
     l = left.withColumn("__key", F.coalesce(F.col(key), salt)).withColumn("__null", F.col(key).isNull())
     r = right.withColumnRenamed(key, "__key").withColumn("__null", F.lit(False))
     return l.join(r, ["__key", "__null"], "left").drop("__key", "__null")
+
+
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to all of the session's shuffle partitions.
+
+    Adaptive execution merges the partitions of other shuffles until a task
+    reads tens of megabytes, and groups and joins over many small rows make
+    gigabytes of that. It leaves these partitions as they are. No key may hold
+    a large share of the rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.itemsets import frequent_itemsets
+from tavola.operators.joins import deal_out
 from tavola.sources.tables import Tables
 
 BASKET_MIN_SUPPORT = 0.001
@@ -21,6 +22,8 @@ HEAVY_SHARE = 0.01
 SEQUENCE_MIN_SUPPORT = 0.25
 #: More products than any customer's history holds, so that no sequence is cut.
 LONGEST_SEQUENCE = 1 << 30
+#: Most pairs of products whose similarities are sent to every executor (about 100 bytes each).
+BROADCAST_PAIRS = 1_000_000
 
 
 def purchase_baskets(purchases: DataFrame) -> DataFrame:
@@ -91,13 +94,12 @@ SELECT order_date, COUNT(DISTINCT customer_id) AS customers FROM diner_purchases
 WHERE order_date IS NOT NULL GROUP BY 1"""
 
 
-def product_similarities(bought: DataFrame) -> DataFrame:
+def product_similarities(baskets: DataFrame) -> DataFrame:
     """Cosine similarity of every two products over the customers who bought them.
 
-    ``bought`` has one row per customer and product. The pairs of a customer
-    are at most those of the menu, and are counted before they move.
+    ``baskets`` has the distinct product names of each customer. The pairs of a
+    customer are at most those of the menu, and are counted before they move.
     """
-    baskets = bought.groupBy("customer_id").agg(F.collect_list("product_name").alias("basket"))
     pairs = (
         baskets.select(F.explode("basket").alias("product_name"), "basket")
         .select("product_name", F.explode("basket").alias("other"))
@@ -115,20 +117,26 @@ def product_recommendations(purchases: DataFrame, menu: DataFrame, n: int = 5) -
     """The ``n`` products that go best with what each customer has bought, of those not yet bought.
 
     A product's score is the sum of its similarities to the customer's
-    products; ties go to the smaller name. Likenesses are summed as decimals,
-    so the order of rows never changes a score.
+    products; ties go to the smaller name. Likenesses are summed as whole
+    numbers, so the order of rows never changes a score. Customers are dealt
+    out once, and scored where they lie: similarities come to them.
     """
-    bought = (
-        purchases.where("customer_id is not null").select("customer_id", "product_id").distinct()
-        .join(menu.select("product_id", "product_name").where("product_name is not null"), "product_id", "inner")
-        .select("customer_id", "product_name").distinct()
+    names = menu.select("product_id", "product_name").where("product_name is not null")
+    bought = purchases.where("customer_id is not null").select("customer_id", "product_id").distinct().join(names, "product_id")
+    baskets = deal_out(bought, "customer_id").groupBy("customer_id").agg(F.collect_set("product_name").alias("basket"))
+    # Parts of 10^-9 and 10^-18: their sums fit whole numbers, which add up much faster than decimals.
+    digits = (F.col("likeness").cast("decimal(19,18)") * F.lit(10**18).cast("decimal(19,0)")).cast("bigint")
+    likeness = product_similarities(baskets).withColumn("digits", digits).select(
+        "product_name", "other", F.expr("digits div 1000000000").alias("high"), (F.col("digits") % 10**9).alias("low")
     )
-    score = F.round(F.sum(F.col("likeness").cast("decimal(28,18)")), 6).cast("double")
+    if names.count() ** 2 <= BROADCAST_PAIRS:
+        likeness = F.broadcast(likeness)
+    millionths = F.expr("(sum(high) + sum(low) div 1000000000 + 500) div 1000")
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_name"))
     return (
-        bought.join(product_similarities(bought), "product_name")
+        baskets.select("customer_id", F.explode("basket").alias("product_name")).join(likeness, "product_name")
         .groupBy("customer_id", F.col("other").alias("product_name"))
-        .agg(score.alias("score"), F.bool_or(F.col("product_name") == F.col("other")).alias("has"))
+        .agg((millionths / 10**6).alias("score"), F.bool_or(F.col("product_name") == F.col("other")).alias("has"))
         .where("not has and score > 0")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= n)

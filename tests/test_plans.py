@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
-from tavola.plans import delivery, ingredients, loyalty, pricing, quality, volumes
+from tavola.plans import delivery, ingredients, loyalty, mining, pricing, quality, volumes
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 MODULES = [loyalty, volumes, delivery, ingredients, pricing, quality]
@@ -85,3 +86,8 @@ def test_pizzas_are_shuffled_once_to_meet_their_trips(spark, data_root, without_
     assert plan.count("customer_orders.parquet") == 1
     assert len([line for line in shuffles if line not in by_order_alone]) <= 1  # copies of trips are removed by all columns
     assert len(by_order_alone) == plan.count("SortMergeJoin") + 1
+
+
+def test_recommendations_are_scored_where_customers_lie(spark, data_root):
+    plan = _plan(mining.product_recommendations_job(spark, os.path.join(data_root, "sf0.001")))
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, other#", plan), "a row for each customer and product moves"
