@@ -92,19 +92,13 @@ def _pickup_time() -> Column:
     return C.parse_pickup(F.when(F.col("pickup_time") != "null", F.col("pickup_time")))
 
 
-def _with_trips(
-    spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
-) -> DataFrame:
-    """The table of order rows whose trip is known, with whether it was ``delivered``.
+def _arrived_trips(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None) -> DataFrame:
+    """Append the courier feed to ``out_dir`` exactly once; return each order's trip with whether it was ``delivered``.
 
-    Either side may arrive first, days apart: the join keeps both in the state
-    store. Re-sent trips count once.
+    Re-sent copies are collapsed when the table is read.
     """
-    trips = (
-        _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
-        .select("order_id", _pickup_time().isNotNull().alias("delivered")).dropDuplicates(["order_id"])
-    )
-    return runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
+    trips = _stream(spark, source, schemas.RUNNER_ORDERS, max_files).select("order_id", _pickup_time().isNotNull().alias("delivered"))
+    return runtime.append_to_table(trips, out_dir, checkpoint).groupBy("order_id").agg(F.bool_or("delivered").alias("delivered"))
 
 
 def daily_revenue(
@@ -116,19 +110,41 @@ def daily_revenue(
     checkpoint: str,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Delivered pizzas and revenue per order day from two streams; return the current totals."""
+    """Delivered pizzas and revenue per order day from two streams; return the current totals.
+
+    Either side may arrive first, days apart, and no row may be dropped, so
+    both are kept in tables under ``out_dir``, which grow on disk and not in
+    the memory of a state store. The table ``days`` is renewed from them when
+    the streams have caught up.
+    """
     pizzas = (
         clean_order_items(_stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files))
         .join(names, "pizza_id", "inner")
         .select("order_id", F.to_date("order_time").alias("order_date"),
                 C.price_of("pizza_name", PRICES).cast("bigint").alias("price"))
     )
-    matched = _with_trips(spark, pizzas, trips_source, f"{out_dir}/pizzas", f"{checkpoint}/pizzas", max_files)
-    growth = spark.readStream.schema(matched.schema).parquet(f"{out_dir}/pizzas")
-    days = growth.where("delivered").groupBy("order_date").agg(
+    arrived = runtime.append_to_table(pizzas, f"{out_dir}/items", f"{checkpoint}/items")
+    trips = _arrived_trips(spark, trips_source, f"{out_dir}/trips", f"{checkpoint}/trips", max_files)
+    days = arrived.join(trips.where("delivered"), "order_id").groupBy("order_date").agg(
         F.count(F.lit(1)).alias("pizzas_delivered"), F.sum("price").alias("revenue")
     )
-    return runtime.keep_current(days, f"{out_dir}/days", f"{checkpoint}/days")
+    store.replace_table(days, f"{out_dir}/days")
+    return spark.read.schema(days.schema).parquet(f"{out_dir}/days")
+
+
+def _with_trips(
+    spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
+) -> DataFrame:
+    """The table of order rows whose trip is known, with whether it was ``delivered``.
+
+    Either side may arrive first, days apart: the join keeps both in the state
+    store. Re-sent trips count once.
+    """
+    trips = (
+        _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
+        .select("order_id", _pickup_time().isNotNull().alias("delivered")).dropDuplicates(["order_id"])
+    )
+    return runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
 
 
 def cancellation_rate(

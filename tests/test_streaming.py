@@ -18,7 +18,7 @@ from tavola.operators.cleaning import clean_order_items
 from tavola.plans import loyalty, pricing
 from tavola.sources import schemas, store
 from tavola.sources.tables import Tables, read_catalogue
-from tavola.streaming import jobs
+from tavola.streaming import jobs, runtime
 from tests.conftest import as_bag, duck_over
 
 
@@ -208,3 +208,14 @@ def test_streams_without_rows_have_no_totals(spark, seed_dir):
     assert out.collect() == []
     out = jobs.undelivered_orders(spark, f"{run}/customer_orders", f"{run}/runner_orders", f"{run}/alerts", f"{run}/alerts-ck")
     assert out.collect() == []
+
+
+def _state_folders(checkpoint: str) -> list[str]:
+    return [at for at, folders, _ in os.walk(checkpoint) if "state" in folders]
+
+
+def test_daily_revenue_holds_no_rows_in_memory(spark, small):
+    run = tempfile.mkdtemp(prefix="tavola-daily-")
+    orders, trips = (runtime.source_path(spark, small, name) for name in ("customer_orders", "runner_orders"))
+    jobs.daily_revenue(spark, orders, trips, read_catalogue(spark, small, "pizza_names"), f"{run}/tables", f"{run}/ck")
+    assert os.path.isdir(f"{run}/ck") and not _state_folders(f"{run}/ck")
