@@ -132,21 +132,6 @@ def daily_revenue(
     return spark.read.schema(days.schema).parquet(f"{out_dir}/days")
 
 
-def _with_trips(
-    spark: SparkSession, orders: DataFrame, trips_source: str, out_dir: str, checkpoint: str, max_files: int | None
-) -> DataFrame:
-    """The table of order rows whose trip is known, with whether it was ``delivered``.
-
-    Either side may arrive first, days apart: the join keeps both in the state
-    store. Re-sent trips count once.
-    """
-    trips = (
-        _stream(spark, trips_source, schemas.RUNNER_ORDERS, max_files)
-        .select("order_id", _pickup_time().isNotNull().alias("delivered")).dropDuplicates(["order_id"])
-    )
-    return runtime.append_to_table(orders.join(trips, "order_id"), out_dir, checkpoint)
-
-
 def cancellation_rate(
     spark: SparkSession,
     orders_source: str,
@@ -155,16 +140,19 @@ def cancellation_rate(
     checkpoint: str,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Dispatched and cancelled orders per order day (earliest day of the order's pizzas)."""
-    orders = (
-        _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files)
-        .select("order_id", F.to_date("order_time").alias("order_date")).dropDuplicates()
+    """Dispatched and cancelled orders per order day (earliest day of the order's pizzas).
+
+    As in :func:`daily_revenue`, the rows of both streams are kept in tables.
+    """
+    dated = _stream(spark, orders_source, schemas.CUSTOMER_ORDERS, max_files).select(
+        "order_id", F.to_date("order_time").alias("order_date")
     )
-    matched = _with_trips(spark, orders, trips_source, f"{out_dir}/orders", f"{checkpoint}/orders", max_files)
+    arrived = runtime.append_to_table(dated, f"{out_dir}/dates", f"{checkpoint}/dates")
+    trips = _arrived_trips(spark, trips_source, f"{out_dir}/trips", f"{checkpoint}/trips", max_files)
     cancelled = F.count_if(~F.col("delivered"))
     # A later file may hold an earlier day of an order, so the day is settled here.
-    per_order = matched.groupBy("order_id").agg(F.min("order_date").alias("order_date"), F.first("delivered").alias("delivered"))
-    return per_order.groupBy("order_date").agg(
+    per_order = arrived.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    return per_order.join(trips, "order_id").groupBy("order_date").agg(
         F.count(F.lit(1)).alias("dispatched_orders"),
         cancelled.alias("cancelled_orders"),
         (F.lit(100.0) * cancelled / F.count(F.lit(1))).alias("cancel_pct"),

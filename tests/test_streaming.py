@@ -219,3 +219,10 @@ def test_daily_revenue_holds_no_rows_in_memory(spark, small):
     orders, trips = (runtime.source_path(spark, small, name) for name in ("customer_orders", "runner_orders"))
     jobs.daily_revenue(spark, orders, trips, read_catalogue(spark, small, "pizza_names"), f"{run}/tables", f"{run}/ck")
     assert os.path.isdir(f"{run}/ck") and not _state_folders(f"{run}/ck")
+
+
+def test_cancellation_rate_holds_no_rows_in_memory(spark, small):
+    run = tempfile.mkdtemp(prefix="tavola-cancel-")
+    orders, trips = (runtime.source_path(spark, small, name) for name in ("customer_orders", "runner_orders"))
+    jobs.cancellation_rate(spark, orders, trips, f"{run}/tables", f"{run}/ck")
+    assert os.path.isdir(f"{run}/ck") and not _state_folders(f"{run}/ck")
