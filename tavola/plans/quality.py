@@ -98,10 +98,10 @@ REFERENCES = (
 LIST_COLUMNS = ("toppings", "exclusions", "extras")
 
 
-def _key_text(columns: str) -> F.Column:
-    """The value of one column, or of several joined with '+', as text; NULL if any is NULL."""
-    first, *others = [F.col(c).cast("string") for c in columns.split("+")]
-    return F.concat(first, *[part for c in others for part in (F.lit("+"), c)])
+def _keys(columns: str) -> list[F.Column]:
+    """One column, or several joined with '+', as ``key0``, ``key1`` and so on; all NULL if any is."""
+    names = columns.split("+")
+    return [F.when(F.expr(" and ".join(f"{c} is not null" for c in names)), F.col(c)).alias(f"key{at}") for at, c in enumerate(names)]
 
 
 def _listed(column: str) -> F.Column:
@@ -109,32 +109,39 @@ def _listed(column: str) -> F.Column:
     return F.col(column).isNotNull() & ~F.col(column).isin(*C.MISSING_TEXTS)
 
 
-def _referenced(df: DataFrame, columns: str) -> DataFrame:
-    """Distinct references in ``columns`` as text (integers in their plain form), with how often each occurs."""
+def _references(df: DataFrame, columns: str) -> DataFrame:
+    """The references in ``columns`` as keys, with the ``times`` each row stands for.
+
+    Entries of lists are texts, integers in their plain form.
+    """
     if columns not in LIST_COLUMNS:
-        return df.groupBy(_key_text(columns).alias("value")).agg(F.count(F.lit(1)).alias("times"))
-    texts = df.where(_listed(columns)).groupBy(columns).agg(F.count(F.lit(1)).alias("lists"))
+        return df.select(*_keys(columns), F.lit(1).cast("bigint").alias("times"))
+    texts = df.where(_listed(columns)).groupBy(columns).agg(F.count(F.lit(1)).alias("times"))
     entry = F.trim("entry")
-    return (
-        texts.select("lists", F.explode(F.split(columns, ",")).alias("entry"))
-        .groupBy(F.coalesce(entry.try_cast("bigint").cast("string"), entry).alias("value"))
-        .agg(F.sum("lists").alias("times"))
+    return texts.select("times", F.explode(F.split(columns, ",")).alias("entry")).select(
+        F.coalesce(entry.try_cast("bigint").cast("string"), entry).alias("key0"), "times"
     )
 
 
 def broken_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Every value that refers to nothing: ``source``, ``target``, ``value`` and ``times`` it occurs.
 
-    NULL keys count as broken. References are counted per value before they
-    meet their target, so frequent values move once per task.
+    NULL keys count as broken. References and the keys of their target are
+    grouped together, so that each key is held once and frequent values move
+    once per task.
     """
     found = None
     for source, target in REFERENCES:
         table, columns = source.split(".")
-        key = "topping_id" if columns in LIST_COLUMNS else columns
-        known = tables[target].select(_key_text(key).alias("value")).distinct()
-        broken = _referenced(tables[table], columns).join(known, "value", "left_anti").select(
-            F.lit(source).alias("source"), F.lit(target).alias("target"), "value", "times"
+        own = _references(tables[table], columns)
+        known = tables[target].select(*_keys("topping_id" if columns in LIST_COLUMNS else columns)).where("key0 is not null")
+        if columns in LIST_COLUMNS:
+            known = known.select(F.col("key0").cast("string").alias("key0"))
+        keys = known.columns
+        met = own.withColumn("known", F.lit(False)).unionByName(known.select("*", F.lit(0).cast("bigint").alias("times"), F.lit(True).alias("known")))
+        broken = met.groupBy(*keys).agg(F.sum("times").alias("times"), F.bool_or("known").alias("known")).where("not known").select(
+            F.lit(source).alias("source"), F.lit(target).alias("target"),
+            F.concat(*[part for k in keys for part in (F.lit("+"), F.col(k).cast("string"))][1:]).alias("value"), "times",
         )
         found = broken if found is None else found.unionByName(broken)
     return found

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from tavola.plans import delivery, ingredients, loyalty, mining, pricing, quality, volumes
+from tavola.sources import schemas
+from tavola.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 MODULES = [loyalty, volumes, delivery, ingredients, pricing, quality]
@@ -91,3 +93,8 @@ def test_pizzas_are_shuffled_once_to_meet_their_trips(spark, data_root, without_
 def test_recommendations_are_scored_where_customers_lie(spark, data_root):
     plan = _plan(mining.product_recommendations_job(spark, os.path.join(data_root, "sf0.001")))
     assert not re.search(r"hashpartitioning\(customer_id#\d+, other#", plan), "a row for each customer and product moves"
+
+
+def test_references_meet_their_targets_without_joins(spark, data_root):
+    tables = {name: read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in schemas.ALL_TABLES}
+    assert "Join" not in _plan(quality.broken_values(tables))
