@@ -8,11 +8,12 @@ in exact decimal arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import columns as C
 from tavola.operators.cleaning import delivered
+from tavola.operators.joins import deal_out
 from tavola.plans.sql_fragments import with_cleaned
 from tavola.sources import store
 from tavola.sources.tables import Tables
@@ -137,15 +138,31 @@ FROM d GROUP BY 1""")
 def revenue_cube(items: DataFrame, trips: DataFrame, names: DataFrame, prices: dict[str, int] = PRICES) -> DataFrame:
     """Delivered pizzas, orders and revenue by order day, pizza name and courier, with all subtotals.
 
-    A column that is totalled is NULL. Pizzas are added up per order first, so
-    the eight levels are formed from fewer rows.
+    A column that is totalled is NULL. An order has one courier but may have
+    several days and names, so its first row overall, of each day and of each
+    name are marked: orders are then sums like the rest, and no level has to
+    keep order ids apart.
     """
     levels = ["order_date", "pizza_name", "runner_id"]
-    sold = delivered_items(items, trips, names, prices).withColumn("order_date", F.to_date("order_time"))
-    per_order = sold.groupBy(*levels, "order_id").agg(F.count(F.lit(1)).alias("pizzas"), F.sum("price").alias("takings"))
-    return per_order.cube(*levels).agg(
-        F.sum("pizzas").alias("pizzas"), F.count_distinct("order_id").alias("orders"),
-        F.sum("takings").cast("bigint").alias("revenue"),
+    sold = delivered_items(deal_out(items, "order_id"), trips, names, prices).withColumn("order_date", F.to_date("order_time"))
+    per_order = sold.groupBy("order_id", *levels).agg(F.count(F.lit(1)).alias("pizzas"), F.sum("price").alias("takings"))
+    by_day = Window.partitionBy("order_id").orderBy("order_date", "pizza_name")
+    by_name = Window.partitionBy("order_id").orderBy("pizza_name", "order_date")
+
+    def first_of(column: str, order: Window) -> F.Column:
+        return (F.row_number().over(order) == 1) | ~F.lag(column).over(order).eqNullSafe(F.col(column))
+
+    marked = per_order.select(
+        *levels, "pizzas", "takings", (F.row_number().over(by_day) == 1).alias("first"),
+        first_of("order_date", by_day).alias("first_of_day"), first_of("pizza_name", by_name).alias("first_of_name"),
+    )
+    no_day, no_name = F.grouping("order_date") == 1, F.grouping("pizza_name") == 1
+    orders = (
+        F.when(no_day & no_name, F.count_if("first")).when(no_name, F.count_if("first_of_day"))
+        .when(no_day, F.count_if("first_of_name")).otherwise(F.count(F.lit(1)))
+    )
+    return marked.cube(*levels).agg(
+        F.sum("pizzas").alias("pizzas"), orders.alias("orders"), F.sum("takings").cast("bigint").alias("revenue")
     )
 
 

@@ -98,3 +98,9 @@ def test_recommendations_are_scored_where_customers_lie(spark, data_root):
 def test_references_meet_their_targets_without_joins(spark, data_root):
     tables = {name: read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in schemas.ALL_TABLES}
     assert "Join" not in _plan(quality.broken_values(tables))
+
+
+def test_cube_levels_hold_no_order_ids(spark, data_root):
+    plan = _plan(pricing.revenue_cube_job(spark, os.path.join(data_root, "sf0.001")))
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("order_id" in line for line in expanded)
