@@ -492,27 +492,33 @@ def new_pizza_ideas(items: DataFrame, recipes: DataFrame, toppings: DataFrame, n
     """The ``n`` topping combinations that most pizzas were changed into and that no recipe offers.
 
     A combination is the set of known toppings on a pizza, worked out once per
-    distinct configuration. Ties go to the smaller list of ids.
+    distinct configuration. Ties go to the smaller list of ids. Customers are
+    told apart only for the combinations that are returned.
     """
     keys = ["pizza_id", "exclusions", "extras"]
     topping = F.struct("topping_id", "topping_name")
+    configurations = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("pizzas")).join(recipes, "pizza_id", "left_semi")
     built = (
-        ingredient_bag_recipe_part(items.select(*keys).distinct().join(recipes, "pizza_id", "left_semi"), recipes)
-        .select(*keys, F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
-        .join(toppings, "topping_id").groupBy(*keys).agg(F.array_sort(F.collect_set(topping)).alias("toppings"))
+        ingredient_bag_recipe_part(configurations, recipes)
+        .select(*keys, "pizzas", F.explode(F.concat("remaining", C.id_list("extras"))).alias("topping_id"))
+        .join(toppings, "topping_id").groupBy(*keys, "pizzas").agg(F.array_sort(F.collect_set(topping)).alias("toppings"))
     )
     offered = (
         recipe_sets(recipes).select("pizza_id", F.explode("recipe").alias("topping_id")).join(toppings, "topping_id")
         .groupBy("pizza_id").agg(F.array_sort(F.collect_set(topping)).alias("toppings"))
     )
+    order = [F.col("pizzas").desc(), F.col("toppings.topping_id")]
     best = (
-        _join_null_safe(items, built.join(offered, "toppings", "left_anti"), keys).where("toppings is not null")
-        .groupBy("toppings").agg(F.count(F.lit(1)).alias("pizzas"), F.count_distinct("customer_id").alias("customers"))
-        .select(F.col("toppings.topping_id").alias("topping_ids"), F.col("toppings.topping_name").alias("topping_names"), "pizzas", "customers")
-        .orderBy(F.col("pizzas").desc(), "topping_ids").limit(n)
+        built.join(offered, "toppings", "left_anti").groupBy("toppings").agg(F.sum("pizzas").alias("pizzas"))
+        .orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    )
+    chosen = built.drop("pizzas").join(F.broadcast(best), "toppings")
+    return (
+        _join_null_safe(items.select(*keys, "customer_id"), F.broadcast(chosen), keys, "inner")
+        .groupBy("rank", "toppings", "pizzas").agg(F.count_distinct("customer_id").alias("customers"))
+        .select("rank", F.col("toppings.topping_id").alias("topping_ids"), F.col("toppings.topping_name").alias("topping_names"), "pizzas", "customers")
+        .orderBy("rank")
     )
-    rank = F.row_number().over(Window.orderBy(F.col("pizzas").desc(), "topping_ids"))
-    return best.select(rank.alias("rank"), "topping_ids", "topping_names", "pizzas", "customers")
 
 
 NEW_PIZZA_IDEAS_SQL = f"""WITH {ITEMS_CTE}, {_item_ids_cte()}, {_bag_sql('ii')},

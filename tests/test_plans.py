@@ -104,3 +104,9 @@ def test_cube_levels_hold_no_order_ids(spark, data_root):
     plan = _plan(pricing.revenue_cube_job(spark, os.path.join(data_root, "sf0.001")))
     expanded = [line for line in plan.splitlines() if "Expand" in line]
     assert expanded and not any("order_id" in line for line in expanded)
+
+
+def test_customers_are_told_apart_only_for_the_best_ideas(spark, data_root):
+    plan = _plan(ingredients.new_pizza_ideas_job(spark, os.path.join(data_root, "sf0.001")))
+    apart = re.findall(r"keys=\[(.*?customer_id#\d+.*?)\]", plan)
+    assert apart and all("rank#" in keys for keys in apart)
