@@ -82,6 +82,26 @@ def test_token_files_keep_order_and_ids(spark, odd_docs, no_docs, tmp_path):
     assert token_files.read(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_texts_encoded_together_have_the_ids_of_the_library(monkeypatch):
+    contents = token_files.read_tokenizer()
+    tokenizer, encode = token_files.load(contents), token_files.TextEncoder(contents)
+    some = ["", *texts(3000), "don't 'sa x'll\tÉté,\n\nß. a\x1cb \x7f \xa0c"]
+    monkeypatch.setattr(token_files, "CHUNKS_KEPT", 500)
+    for part in (some, some[::-1], some[:1]):
+        ids, lengths = encode(part)
+        for text, found in zip(part, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+            assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_equal_words_reach_the_library_once(monkeypatch):
+    encode, sent = token_files.TextEncoder(token_files.read_tokenizer()), []
+    pieces = encode._pieces
+    monkeypatch.setattr(encode, "_pieces", lambda new: sent.extend(new) or pieces(new))
+    encode(["one two, two", "three two"])
+    encode(["four two one"])
+    assert len(sent) == len(set(sent)) and {" one", " two", ","} < set(sent)
+
+
 def test_unigram_counts_agree_with_tokenizers(odd_docs, no_docs):
     file = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE))
     pieces = [(file.id_to_piece(i), file.get_score(i)) for i in range(len(file))]
